@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -50,42 +49,37 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def _by_frequency(frequency: Column, weekly: Column, by_months: Callable[[int], Column]) -> Column:
-    return (
-        F.when(frequency == "W", weekly)
-        .when(frequency == "M", by_months(1))
-        .when(frequency == "Q", by_months(3))
-    )
+def _months_per_period(frequency: Column) -> Column:
+    return F.when(frequency == "M", 1).when(frequency == "Q", 3)
 
 
 def shift_periods(day: Column, frequency: Column, periods: Column) -> Column:
     """Move a day by whole periods, clipping to month end. Null for an unsupported frequency."""
-    return _by_frequency(
-        frequency, F.date_add(day, periods * 7), lambda months: F.add_months(day, periods * months)
-    )
+    by_months = F.add_months(day, periods * _months_per_period(frequency))
+    return F.when(frequency == "W", F.date_add(day, periods * 7)).otherwise(by_months)
 
 
 def periods_since(origin: Column, day: Column, frequency: Column) -> Column:
     """The number of the week, month or quarter that holds ``day``, that of ``origin`` being 0."""
-    months_apart = month_number(day) - month_number(origin)
-    periods = _by_frequency(frequency, F.datediff(day, origin) / 7, lambda months: months_apart / months)
-    return F.floor(periods).cast("int")
+    by_months = (month_number(day) - month_number(origin)) / _months_per_period(frequency)
+    return F.floor(F.when(frequency == "W", F.datediff(day, origin) / 7).otherwise(by_months)).cast("int")
 
 
-def days_to_next_periods(day: Column, frequency: Column) -> Column:
-    """The distances, in days, to all dates whose prior period is ``day``; null if there is none.
+def own_and_next_periods(day: Column, frequency: Column) -> Column:
+    """An array of ``day`` followed by every date whose prior period it is.
 
-    This inverts a shift by one period back. Because that shift clips to month end, 28 February is
-    prior to 28 to 31 March, while 30 January is prior to nothing.
+    That is usually one date. But a shift back clips to month end, so 28 February is prior to 28 to
+    31 March, while 30 January is prior to nothing. Nor is any day of an unsupported frequency.
     """
-
-    def by_months(months: int) -> Column:
-        nearest = F.add_months(day, months)
-        farthest = F.when(day == F.last_day(day), F.last_day(nearest)).otherwise(nearest)
-        distances = F.sequence(F.datediff(nearest, day), F.datediff(farthest, day))
-        return F.when(F.dayofmonth(nearest) == F.dayofmonth(day), distances)
-
-    return _by_frequency(frequency, F.array(F.lit(7)), by_months)
+    nearest = F.add_months(day, _months_per_period(frequency))
+    slack = F.when(day == F.last_day(day), F.datediff(F.last_day(nearest), nearest)).otherwise(0)
+    month_end = F.slice(F.array(day, *[F.date_add(nearest, days) for days in range(4)]), 1, slack + 2)
+    return (
+        F.when(frequency == "W", F.array(day, F.date_add(day, 7)))
+        .when(frequency.isin("M", "Q") & (F.dayofmonth(day) < 28), F.array(day, nearest))
+        .when(F.dayofmonth(nearest) == F.dayofmonth(day), month_end)
+        .otherwise(F.array(day))
+    )
 
 
 def periods_per_year(frequency: Column) -> Column:

@@ -44,6 +44,15 @@ def to_value(name: str) -> Column:
     return F.when(F.col(name) != GAP_MARK, F.col(name).try_cast("double"))
 
 
+def parsed_once(**columns: Column) -> Column:
+    """Generates the named columns, for use in a ``select``, evaluating each exactly once per row.
+
+    The optimizer copies an ordinary column's expression into every filter on it, and pushes those
+    filters below joins. That is a loss for parsing, which costs more than the join that thins the rows.
+    """
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
 def all_valid(tests: Mapping[str, Column]) -> Column:
     """Whether a row passes the test of every column."""
     return reduce(and_, tests.values())

@@ -25,8 +25,8 @@ def sign_flip_risk(spark: SparkSession, folder: str, lake: Lake | None = None) -
 
 def realtime_forecast_backtest(spark: SparkSession, folder: str, fitted_on: date = AS_OF_DAYS[0]) -> DataFrame:
     """The same forecast backtested on real-time and on revised data."""
-    models = Models.of(spark, folder)
-    return backtest.forecast_backtest(models.versions, models.tracked, fitted_on)
+    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    return backtest.forecast_backtest(versions, tracked, fitted_on)
 
 
 def revision_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,5 +47,4 @@ def realtime_nowcast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _settled_releases(spark: SparkSession, folder: str) -> DataFrame:
-    models = Models.of(spark, folder)
-    return mature_revisions(models.compared, models.maturity)
+    return mature_revisions(*Models.of(spark, folder).prepare("compared", "maturity"))

@@ -18,8 +18,8 @@ MATURE_AFTER_YEARS = 3
 
 def tracked_series(catalog: DataFrame) -> Dimension:
     """The series whose revisions are tracked: those with both metadata and a measure."""
-    tracked = catalog.where("has_measure")
-    return Dimension(tracked.select("series_id", "measure", "frequency"), "series_id")
+    tracked = catalog.where("has_measure").select("series_id", "label", "measure", "revision_units", "frequency")
+    return Dimension(tracked, "series_id")
 
 
 def compare_releases(versions: DataFrame, tracked: Dimension, **days: Column) -> DataFrame:
@@ -96,7 +96,7 @@ def mature_revisions(revisions: DataFrame, maturity: Dimension) -> DataFrame:
     return dated.where(F.col("first_release_date") <= F.col("mature_through")).drop("mature_through")
 
 
-def revision_summary(mature: DataFrame, catalog: DataFrame) -> DataFrame:
+def revision_summary(mature: DataFrame, tracked: Dimension) -> DataFrame:
     """How often, how far and which way each series was revised.
 
     The exact median holds one number per period of a series, which the calendar bounds.
@@ -116,4 +116,4 @@ def revision_summary(mature: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max_by(revision, earliest_of_largest).alias("largest_revision"),
         F.avg("versions").alias("mean_versions"),
     )
-    return catalog.select("series_id", "label", "measure", "revision_units").join(statistics, "series_id")
+    return tracked.rows.drop("frequency").join(statistics, "series_id")

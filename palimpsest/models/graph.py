@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from palimpsest.concurrency import run_together
 from palimpsest.models import gold, staging
 from palimpsest.operators.joins import Dimension
 from palimpsest.operators.snapshots import flag_newest, newest_stamps
 from palimpsest.operators.versions import number_versions, one_per_start
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.schemas import OBSERVATIONS, VINTAGE_DATES
+from palimpsest.sources.workspace import stage
 
 
 class Models:
@@ -30,6 +32,15 @@ class Models:
         """The models over a folder of input tables."""
         return cls(Inputs(spark, folder))
 
+    def prepare(self, *names: str) -> list:
+        """Derive models that don't depend on each other side by side, since most run a small job first."""
+        return run_together(self.inputs.spark, [partial(getattr, self, name) for name in names])
+
+    def stage_versions(self) -> DataFrame:
+        """Compute the versions into scratch space, for callers that read them more than once."""
+        self.versions = stage(self.versions)
+        return self.versions
+
     @cached_property
     def stamps(self) -> Dimension:
         """What marks each series' newest observation snapshot."""
@@ -94,7 +105,7 @@ class Models:
     @cached_property
     def compared(self) -> DataFrame:
         """Each observation's first and latest reading, with those of its prior period."""
-        return gold.compare_releases(self.versions, self.tracked)
+        return gold.compare_releases(*self.prepare("versions", "tracked"))
 
     @cached_property
     def revisions(self) -> DataFrame:
@@ -104,9 +115,9 @@ class Models:
     @cached_property
     def mature(self) -> DataFrame:
         """The revisions that have had time to settle."""
-        return gold.mature_revisions(self.revisions, self.maturity)
+        return gold.mature_revisions(*self.prepare("revisions", "maturity"))
 
     @cached_property
     def summary(self) -> DataFrame:
         """Gold: revision statistics per series."""
-        return gold.revision_summary(self.mature, self.catalog)
+        return gold.revision_summary(self.mature, self.tracked)

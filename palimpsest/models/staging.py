@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import open_end
-from palimpsest.functions.parsing import all_valid, first_invalid, is_date, is_value, parse_date, to_value
+from palimpsest.functions.parsing import all_valid, first_invalid, is_date, is_value, parse_date, parsed_once, to_value
+from palimpsest.operators.snapshots import is_full_pull
 from palimpsest.operators.versions import keep_greatest
 
+_OBSERVATION_DATES = {"date": "observation_date", "realtime_start": "valid_from", "realtime_end": "valid_to"}
 _METADATA_DATES = ["observation_start", "observation_end"]
 _MEASURE_FIELDS = ["measure", "label", "revision_units"]
 
@@ -19,13 +21,16 @@ def _observation_tests() -> dict[str, Column]:
         "realtime_start": is_date("realtime_start"),
         "realtime_end": is_date("realtime_end"),
         "value": is_value("value"),
-        "_as_of": F.col("_as_of").isNull() | is_date("_as_of"),
+        "_as_of": is_full_pull() | is_date("_as_of"),
     }
 
 
 def well_formed(observations: DataFrame) -> DataFrame:
-    """The raw observation rows that can be typed, still as text."""
-    return observations.where(all_valid(_observation_tests()))
+    """The raw observation rows that can be typed, as text, with their three dates added."""
+    tests = _observation_tests()
+    dates = {typed: parse_date(raw) for raw, typed in _OBSERVATION_DATES.items()}
+    parsed = observations.select("*", parsed_once(**dates, _rest_valid=tests["value"] & tests["_as_of"]))
+    return parsed.where("_rest_valid").dropna(subset=list(dates)).drop("_rest_valid")
 
 
 def typed_snapshots(observations: DataFrame) -> DataFrame:
@@ -33,13 +38,13 @@ def typed_snapshots(observations: DataFrame) -> DataFrame:
     return well_formed(observations).select(
         "series_id",
         F.col("vintage_through").alias("snapshot_vintage_through"),
-        F.coalesce(F.col("_as_of").try_cast("date"), open_end()).alias("snapshot_as_of"),
+        F.when(is_full_pull(), open_end()).otherwise(F.col("_as_of").try_cast("date")).alias("snapshot_as_of"),
         F.col("_content_sha256").alias("snapshot_sha256"),
         F.col("_ingested_at").alias("snapshot_ingested_at"),
-        F.col("date").try_cast("date").alias("observation_date"),
+        "observation_date",
         to_value("value").alias("value"),
-        F.col("realtime_start").try_cast("date").alias("valid_from"),
-        F.col("realtime_end").try_cast("date").alias("valid_to"),
+        "valid_from",
+        "valid_to",
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from palimpsest.functions.calendar import days_to_next_periods, open_end
+from palimpsest.functions.calendar import open_end, own_and_next_periods
 from palimpsest.sources.schemas import OBSERVATION_KEY, VERSION_KEY
 
 _SPAN_FIELDS = ("version_number", "value", "valid_from")
@@ -71,12 +71,10 @@ def with_prior_rows(rows: DataFrame) -> DataFrame:
     self-joins that comparing neighbours would take. Needs a ``frequency`` column. The next period
     may not exist, so callers drop groups that have no own row.
     """
-    own = F.array(F.lit(0))
-    onward = days_to_next_periods(F.col("observation_date"), F.col("frequency"))
-    moved = rows.withColumn("_days", F.explode(F.coalesce(F.concat(own, onward), own)))
-    return moved.withColumns(
-        {"observation_date": F.date_add("observation_date", "_days"), "own": F.col("_days") == 0}
-    ).drop("_days")
+    periods = own_and_next_periods(F.col("observation_date"), F.col("frequency"))
+    filed = rows.select("*", F.posexplode(periods).alias("_place", "_period"))
+    moved = filed.withColumns({"observation_date": F.col("_period"), "own": F.col("_place") == 0})
+    return moved.drop("_place", "_period")
 
 
 def known_spans(versions: DataFrame) -> DataFrame:

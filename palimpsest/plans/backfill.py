@@ -61,7 +61,7 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     lines = union_all(snapshots.digest_lines(rows, dataset, *_REBUILD) for dataset, rows in rebuilt.items())
     vintages = calendars.groupBy(*_REBUILD).agg(F.max(F.col("vintage_date").cast("date")).alias("vintage_through"))
     digests = content_digests(lines, [*_REBUILD, "dataset"]).join(vintages, _REBUILD)
-    offered = checkpoint(snapshots.flag_new(digests, stored, "as_of"))
+    offered = snapshots.flag_new(digests, stored, "as_of")
     _append_new(lake, rebuilt, offered)
 
     asked = models.stamps.rows.select("series_id", _each_day(days))
@@ -77,18 +77,20 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
 
 def _append_new(lake: Lake, rebuilt: dict[Dataset, DataFrame], offered: DataFrame) -> None:
     """Append the new observation snapshots, each after its calendar unless that is stored already."""
-    started = datetime.now(UTC)
     run = {
         "run_id": F.lit(f"{_ORIGIN}-{uuid.uuid4().hex[:12]}"),
-        "requested_at": instant_literal(started),
+        "requested_at": instant_literal(datetime.now(UTC)),
     }
     new = offered.where("is_new")
     wanted = new.join(new.where(F.col("dataset") == OBSERVATIONS.name), _REBUILD, "left_semi")
     to_write = Dimension(wanted.select("as_of", *snapshots.IDENTITY), *_REBUILD)
+
+    def new_rows(dataset: Dataset) -> DataFrame:
+        chosen = to_write.join(rebuilt[dataset], spread_by=dataset.fields[:1]).where(F.col("dataset") == dataset.name)
+        return snapshots.with_lineage(chosen.withColumns(run), dataset, _ORIGIN)
+
     if to_write.count:
-        for dataset, rows in rebuilt.items():
-            chosen = to_write.join(rows, spread_by=dataset.fields[:1]).where(F.col("dataset") == dataset.name)
-            lake.bronze(dataset).append(snapshots.with_lineage(chosen.withColumns(run), dataset, _ORIGIN))
+        lake.add_snapshots({dataset: new_rows(dataset) for dataset in rebuilt})
 
 
 def _each_day(days: Sequence[date]) -> Column:

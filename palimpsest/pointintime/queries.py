@@ -70,11 +70,11 @@ def month_end_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def headline_as_of(spark: SparkSession, folder: str, day: date = AS_OF_DAYS[0]) -> DataFrame:
     """Every headline as it read on one day, next to how it reads now."""
-    models = Models.of(spark, folder)
-    return headlines.headline_as_of(models.versions, models.tracked, day)
+    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    return headlines.headline_as_of(versions, tracked, day)
 
 
 def headline_history(spark: SparkSession, folder: str) -> DataFrame:
     """The version history of the headlines themselves."""
-    models = Models.of(spark, folder)
-    return headlines.headline_history(models.versions, models.tracked)
+    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    return headlines.headline_history(versions, tracked)

@@ -16,7 +16,7 @@ from palimpsest.models.graph import Models
 from palimpsest.quality import audits, checks, freshness, history, suite
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
-from palimpsest.sources.workspace import checkpoint, stage
+from palimpsest.sources.workspace import checkpoint
 
 FRESHNESS_CHECKS = (
     datetime(2026, 9, 21, tzinfo=UTC),
@@ -28,8 +28,7 @@ FRESHNESS_CHECKS = (
 def data_test_suite(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Every data test with its number of violations. The report adds examples."""
     lake, models = lake or Lake.scratch(spark), Models.of(spark, folder)
-    models.versions = stage(models.versions)
-    suite.run_suite(lake, models)
+    suite.run_suite(lake, models, models.stage_versions)
     return lake.report("data_tests").read().select("check_name", "violations", "passed")
 
 
@@ -81,7 +80,7 @@ def check_vintages_start_versions(spark: SparkSession, folder: str) -> DataFrame
 def check_gold_tables(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Observations that gold lacks or dates wrongly. The report counts both layers' observations."""
     models = Models.of(spark, folder)
-    models.versions = stage(models.versions)
+    models.stage_versions()
     coverage = checkpoint(checks.gold_coverage(models))
     silver, gold = coverage.agg(F.count("*"), F.count("in_gold")).first()
     faults = checks.coverage_faults(coverage)

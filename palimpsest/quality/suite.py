@@ -20,13 +20,19 @@ log = logging.getLogger(__name__)
 
 EXAMPLES = 3
 
-SUITE: dict[str, Callable[[Models], DataFrame]] = {
+Check = Callable[[Models], DataFrame]
+
+# These read only the inputs, so a build runs them while it writes its tables.
+INPUT_CHECKS: dict[str, Check] = {
     "check_duplicate_keys": checks.duplicate_keys,
-    "history_rewrites": lambda models: history.history_rewrites(models.older, models.versions),
-    "rejected_rows": lambda models: models.rejected,
     "check_required_fields": checks.required_fields,
     "check_reference_data": checks.reference_data,
     "check_snapshot_partitions": lambda models: checks.misfiled_partitions(checks.stored_partitions(models)),
+}
+
+TABLE_CHECKS: dict[str, Check] = {
+    "history_rewrites": lambda models: history.history_rewrites(models.older, models.versions),
+    "rejected_rows": lambda models: models.rejected,
     "check_gold_tables": lambda models: checks.coverage_faults(checks.gold_coverage(models)),
     "check_version_dates": checks.version_dates,
     "check_contiguous_versions": checks.contiguous_versions,
@@ -85,12 +91,24 @@ def record(lake: Lake, report_name: str, outcomes: Iterable[Outcome]) -> DataFra
     return lake.report(report_name).replace(report)
 
 
-def run_suite(lake: Lake, models: Models) -> dict[str, Outcome]:
+def run_suite(lake: Lake, models: Models, write_tables: Callable[[], object]) -> dict[str, Outcome]:
     """Run every check to its end, whatever the others find, and write the report ``data_tests``.
 
-    Many checks read the silver table, so the models should hold a written one.
+    ``write_tables`` is called before the checks of the tables, and should at least store the versions.
     """
-    steps = [partial(judge, check_name, check(models)) for check_name, check in SUITE.items()]
-    outcomes = run_together(lake.spark, steps)
-    record(lake, "data_tests", outcomes)
-    return dict(zip(SUITE, outcomes))
+
+    def run(group: dict[str, Check]) -> list[Outcome]:
+        return run_together(lake.spark, [partial(_check, name, check, models) for name, check in group.items()])
+
+    def write_and_run() -> list[Outcome]:
+        write_tables()
+        return run(TABLE_CHECKS)
+
+    models.prepare("newest", "calendar", "tracked")
+    of_inputs, of_tables = run_together(lake.spark, [partial(run, INPUT_CHECKS), write_and_run])
+    record(lake, "data_tests", of_inputs + of_tables)
+    return {outcome.check_name: outcome for outcome in of_inputs + of_tables}
+
+
+def _check(name: str, check: Check, models: Models) -> Outcome:
+    return judge(name, check(models))

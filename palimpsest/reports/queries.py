@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from palimpsest.models.graph import Models
 from palimpsest.reports import archive, histories, rebasing, revisions
 from palimpsest.sources.inputs import Inputs
-from palimpsest.sources.workspace import stage
 
 
 def bronze_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +71,7 @@ def rebasing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebased_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Old versions restated on today's base, so that levels compare across vintages."""
-    return rebasing.rebased_versions(stage(Models.of(spark, folder).versions))
+    return rebasing.rebased_versions(Models.of(spark, folder).stage_versions())
 
 
 def revision_vs_rebasing(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +96,8 @@ def sign_flips(spark: SparkSession, folder: str) -> DataFrame:
 
 def revision_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
     """How revisions build up over a month, a quarter, a year and three years."""
-    models = Models.of(spark, folder)
-    return revisions.revision_by_horizon(models.versions, models.tracked)
+    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    return revisions.revision_by_horizon(versions, tracked)
 
 
 def approx_revision_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Snapshots compress about fifty times, so a split holds far more rows than its bytes suggest.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "256k",
+    # For the same reason, broadcast on measured sizes and hardly ever on a file's size.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
+    # A build generates several hundred classes, which a stream or a scheduler's session reuses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip a join's sorts once every partition of one side is measured to be this small.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from palimpsest.functions.calendar import day_literal
 from palimpsest.sources import schemas
 from palimpsest.sources.inputs import Inputs
-from palimpsest.sources.schemas import DATASETS, METADATA, OBSERVATION_KEY, VERSION_KEY, Dataset
-from palimpsest.sources.tables import LakeTable
+from palimpsest.sources.schemas import DATASETS, METADATA, OBSERVATION_KEY, SNAPSHOT_KEY, VERSION_KEY, Dataset
+from palimpsest.sources.tables import LakeTable, append_in_order
 from palimpsest.sources.workspace import fresh_folder
 
 
@@ -46,25 +49,49 @@ class Lake:
     def bronze(self, dataset: Dataset) -> LakeTable:
         """The snapshots that have been ingested into this lake.
 
-        There is a folder per vintage, and its rows are sorted by series, so a reader reaches one
-        snapshot through partition pruning and Parquet statistics. A folder per series would mean
-        millions of tiny files. Metadata fields without a column of their own go to ``other_fields``.
+        There is a folder per vintage month with its rows sorted by series, so :meth:`snapshots`
+        gets by on partition pruning and Parquet statistics. A folder per snapshot would mean millions
+        of tiny files. Metadata fields without a column of their own go to ``other_fields``.
         """
-        schema = dataset.schema + (", other_fields map<string,string>" if dataset is METADATA else "")
-        order_by = ("vintage_through", "series_id", "_content_sha256", dataset.fields[0])
-        return LakeTable(self.spark, f"{self.root}/bronze/{dataset.name}", schema, order_by, order_by[:1])
+        other_fields = ", other_fields map<string,string>" if dataset is METADATA else ""
+        return LakeTable(
+            self.spark,
+            f"{self.root}/bronze/{dataset.name}",
+            f"{dataset.schema}{other_fields}, vintage_month date",
+            order_by=["vintage_month", *SNAPSHOT_KEY, dataset.fields[0]],
+            partition_by=["vintage_month"],
+        )
+
+    def snapshots(self, dataset: Dataset, series_id: str, vintage: date) -> DataFrame:
+        """The ingested rows of one series and vintage."""
+        return self.bronze(dataset).read().where(
+            (F.col("vintage_month") == day_literal(vintage.replace(day=1)))
+            & (F.col("series_id") == series_id)
+            & (F.col("vintage_through") == day_literal(vintage))
+        )
+
+    def add_snapshots(self, snapshots: Mapping[Dataset, DataFrame]) -> None:
+        """Append raw rows to bronze so that observations appear only after their metadata and calendar.
+
+        If the job stops in between, the series still looks out of date and is taken in again.
+        """
+        month = F.trunc("vintage_through", "month")
+        append_in_order(
+            [(self.bronze(each), snapshots[each].withColumn("vintage_month", month)) for each in DATASETS if each in snapshots]
+        )
 
     def extend(self, inputs: Inputs) -> Inputs:
         """The inputs together with the snapshots, build marks and measures that this lake has gained.
 
         A raw table that the input folder lacks counts as empty, so a lake can start from nothing.
         """
-        gained = {dataset.table: self.bronze(dataset) for dataset in DATASETS}
-        gained["build_marks"] = self.build_marks
-        tables = {"series_measures": self.measures.read()} if self.measures.exists() else {}
-        for name, table in gained.items():
-            if name not in inputs:
-                tables[name] = table.read()
-            elif table.exists():
-                tables[name] = inputs[name].unionByName(table.read(), allowMissingColumns=True)
+        gained = {dataset.table: self.bronze(dataset) for dataset in DATASETS} | {"build_marks": self.build_marks}
+        tables = {
+            name: inputs.or_empty(name).unionByName(table.read().drop("vintage_month", "other_fields"))
+            if table.exists()
+            else inputs.or_empty(name)
+            for name, table in gained.items()
+        }
+        if self.measures.exists():
+            tables["series_measures"] = self.measures.read()
         return inputs.replacing(**tables)

@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from palimpsest.concurrency import run_together
 from palimpsest.operators.joins import Dimension
 from palimpsest.sources import files
 from palimpsest.sources.schemas import no_rows
@@ -156,3 +158,10 @@ class LakeTable:
             .where(F.col("write") >= F.coalesce("replaced_by", F.lit(0)))
             .drop("replaced_by")
         )
+
+
+def append_in_order(appends: Sequence[tuple[LakeTable, DataFrame]]) -> None:
+    """Append to several tables. Their files are written side by side and then made to count in order."""
+    numbers = run_together(appends[0][0].spark, [partial(table._write, rows) for table, rows in appends])
+    for (table, _), number in zip(appends, numbers):
+        table._complete(_Write(number, "append", "all"))

@@ -13,7 +13,6 @@ from palimpsest.models.graph import Models
 from palimpsest.quality.queries import FRESHNESS_CHECKS
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
-from palimpsest.sources.workspace import stage
 from palimpsest.streaming import feed, pages, snapshots
 
 
@@ -57,6 +56,6 @@ def stream_release_activity(spark: SparkSession, folder: str, lake: Lake | None
 def stream_rewrite_alerts(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The feed's messages that contradict the stored history."""
     lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
-    versions = stage(Models(lake.extend(inputs)).versions)
+    versions = Models(lake.extend(inputs)).stage_versions()
     feed.start_rewrite_alerts(lake, inputs.stream("release_feed"), versions).awaitTermination()
     return feed.rewrite_alerts(lake).read()
