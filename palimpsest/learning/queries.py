@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.learning import backtest, clusters, co_revision, nowcast, revision_models
-from palimpsest.models.gold import mature_revisions
 from palimpsest.models.graph import Models
 from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.sources.lake import Lake
@@ -15,12 +14,12 @@ from palimpsest.sources.lake import Lake
 
 def revision_forecast(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Predicted and true revisions of held-out first releases."""
-    return revision_models.forecast_revisions(lake or Lake.scratch(spark), _settled_releases(spark, folder))
+    return revision_models.forecast_revisions(lake or Lake.scratch(spark), Models.of(spark, folder).settled)
 
 
 def sign_flip_risk(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """The chance that each held-out first release had the wrong sign, and whether it did."""
-    return revision_models.estimate_flip_risk(lake or Lake.scratch(spark), _settled_releases(spark, folder))
+    return revision_models.estimate_flip_risk(lake or Lake.scratch(spark), Models.of(spark, folder).settled)
 
 
 def realtime_forecast_backtest(spark: SparkSession, folder: str, fitted_on: date = AS_OF_DAYS[0]) -> DataFrame:
@@ -44,7 +43,3 @@ def realtime_nowcast(spark: SparkSession, folder: str) -> DataFrame:
     """Each quarterly series' awaited quarter, estimated day by day from the faster series of its list."""
     models = Models.of(spark, folder)
     return nowcast.nowcast(models.versions, models.tracked, models.inputs["series_lists"])
-
-
-def _settled_releases(spark: SparkSession, folder: str) -> DataFrame:
-    return mature_revisions(*Models.of(spark, folder).prepare("compared", "maturity"))

@@ -165,4 +165,5 @@ def _keep(lake: Lake, name: str, model: RevisionModel | None, scored: DataFrame,
     path = f"{lake.root}/models/{name}/{uuid.uuid4().hex}"
     model.save(path)
     figures = {"model_path": F.lit(path), "fitted_at": F.current_timestamp(), "test_rows": F.count("*"), **quality}
-    lake.report(name).append(scored.agg(*[figure.alias(label) for label, figure in figures.items()]))
+    report = lake.report(name).append(scored.agg(*[figure.alias(label) for label, figure in figures.items()]))
+    log.info("%s: %s", name, report.first().asDict())

@@ -12,6 +12,7 @@ from palimpsest.operators.joins import Dimension
 from palimpsest.operators.snapshots import flag_newest, newest_stamps
 from palimpsest.operators.versions import number_versions, one_per_start
 from palimpsest.sources.inputs import Inputs
+from palimpsest.sources.lake import Lake
 from palimpsest.sources.schemas import OBSERVATIONS, VINTAGE_DATES
 from palimpsest.sources.workspace import stage
 
@@ -32,6 +33,32 @@ class Models:
         """The models over a folder of input tables."""
         return cls(Inputs(spark, folder))
 
+    @classmethod
+    def published(cls, lake: Lake, inputs: Inputs) -> Models:
+        """The models of a lake: its written silver and gold tables, and the rest derived from bronze."""
+        models = cls(lake.extend(inputs))
+        for name in ("versions", "revisions", "summary"):
+            table = getattr(lake, name)
+            if table.exists():
+                setattr(models, name, table.read())
+        return models
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The staged, silver and gold models by their table names."""
+        return {
+            "typed_snapshots": self.typed,
+            "newest_vintage_dates": self.calendar,
+            "series_catalog": self.catalog,
+            "observation_versions": self.versions,
+            "release_revisions": self.revisions,
+            "series_revision_summary": self.summary,
+        }
+
+    def register_views(self) -> None:
+        """Make the :meth:`tables` available to ``spark.sql``."""
+        for name, rows in self.tables().items():
+            rows.createOrReplaceTempView(name)
+
     def prepare(self, *names: str) -> list:
         """Derive models that don't depend on each other side by side, since most run a small job first."""
         return run_together(self.inputs.spark, [partial(getattr, self, name) for name in names])
@@ -117,6 +144,11 @@ class Models:
         """The revisions that have had time to settle."""
         return gold.mature_revisions(*self.prepare("revisions", "maturity"))
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        """The same observations as :attr:`mature`, with all the columns of :attr:`compared`."""
+        return gold.mature_revisions(*self.prepare("compared", "maturity"))
+
     @cached_property
     def summary(self) -> DataFrame:
         """Gold: revision statistics per series."""

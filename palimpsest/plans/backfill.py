@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from palimpsest.concurrency import run_together
 from palimpsest.functions.calendar import day_literal, instant_literal
 from palimpsest.ingest import snapshots
 from palimpsest.models.graph import Models
@@ -19,10 +18,10 @@ from palimpsest.operators.joins import Dimension, union_all
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 from palimpsest.sources.schemas import OBSERVATIONS, VINTAGE_DATES, Dataset
-from palimpsest.sources.workspace import checkpoint, stage
+from palimpsest.sources.workspace import stage
 
 _ORIGIN = "backfill"
-_REBUILD = ["series_id", "as_of"]
+_PULL = ["series_id", "as_of"]
 
 
 def rebuild_as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -40,6 +39,11 @@ def rebuild_as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
     )
 
 
+def release_days(observations: DataFrame, *key: str) -> DataFrame:
+    """The calendar that goes with raw observation rows: each ``vintage_date`` on which one starts."""
+    return observations.select(*key, F.col("realtime_start").alias("vintage_date")).distinct()
+
+
 def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     """Store each series as of each day, and return whether that was ``new``, ``unchanged`` or ``failed``.
 
@@ -51,23 +55,20 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     # Rebuilding from its own output would make every rerun find something new.
     pulled = bronze[OBSERVATIONS.table].where(~F.col("_source").startswith(f"{_ORIGIN}/"))
     models = Models(bronze.replacing(raw_observations=pulled))
-    newest = well_formed(models.observations.where("in_newest")).select("series_id", *OBSERVATIONS.fields)
-    held = snapshots.stored_snapshots({each: bronze[each.table] for each in (VINTAGE_DATES, OBSERVATIONS)})
-    history, stored = run_together(lake.spark, [lambda: stage(newest), lambda: checkpoint(held)])
-    release_days = history.select("series_id", F.col("realtime_start").alias("vintage_date")).distinct()
-    calendars = release_days.select("*", _each_day(days)).where(F.col("vintage_date") <= F.col("as_of_text"))
-    rebuilt = {VINTAGE_DATES: calendars, OBSERVATIONS: rebuild_as_of(history, days)}
-
-    lines = union_all(snapshots.digest_lines(rows, dataset, *_REBUILD) for dataset, rows in rebuilt.items())
-    vintages = calendars.groupBy(*_REBUILD).agg(F.max(F.col("vintage_date").cast("date")).alias("vintage_through"))
-    digests = content_digests(lines, [*_REBUILD, "dataset"]).join(vintages, _REBUILD)
-    offered = snapshots.flag_new(digests, stored, "as_of")
-    _append_new(lake, rebuilt, offered)
+    newest = well_formed(models.observations.where("in_newest"))
+    history = stage(newest.select("series_id", *OBSERVATIONS.fields))
+
+    calendars = release_days(history, "series_id").select("*", _each_day(days))
+    rebuilt = {
+        VINTAGE_DATES: calendars.where(F.col("vintage_date") <= F.col("as_of_text")),
+        OBSERVATIONS: rebuild_as_of(history, days),
+    }
+    offered = store_snapshots(lake, bronze, rebuilt, _ORIGIN).where(F.col("dataset") == OBSERVATIONS.name)
 
     asked = models.stamps.rows.select("series_id", _each_day(days))
     status = F.when(F.col("is_new"), "new").when(~F.col("is_new"), "unchanged").otherwise("failed")
-    return asked.join(offered.where(F.col("dataset") == OBSERVATIONS.name), _REBUILD, "left").select(
-        *_REBUILD,
+    return asked.join(offered, _PULL, "left").select(
+        *_PULL,
         status.alias("status"),
         "vintage_through",
         F.coalesce("row_count", F.lit(0)).alias("row_count"),
@@ -75,22 +76,35 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     )
 
 
-def _append_new(lake: Lake, rebuilt: dict[Dataset, DataFrame], offered: DataFrame) -> None:
-    """Append the new observation snapshots, each after its calendar unless that is stored already."""
+def store_snapshots(lake: Lake, bronze: Inputs, rows: Mapping[Dataset, DataFrame], origin: str) -> DataFrame:
+    """Store raw rows as one snapshot per dataset, ``series_id`` and ``as_of``, unless ``bronze`` has it.
+
+    A calendar or metadata is stored only along with new observations. Returns every snapshot that was
+    offered, with ``is_new``.
+    """
+    lines = union_all(snapshots.digest_lines(rows[dataset], dataset, *_PULL) for dataset in rows)
+    newest_release = F.max(F.col("vintage_date").cast("date")).alias("vintage_through")
+    digests = content_digests(lines, [*_PULL, "dataset"]).join(
+        rows[VINTAGE_DATES].groupBy(*_PULL).agg(newest_release), _PULL
+    )
+    stored = snapshots.stored_snapshots({dataset: bronze[dataset.table] for dataset in rows})
+    offered = snapshots.flag_new(digests, stored, "as_of")
+
+    new = offered.where("is_new")
+    wanted = new.join(new.where(F.col("dataset") == OBSERVATIONS.name), _PULL, "left_semi")
+    to_write = Dimension(wanted.select("as_of", *snapshots.IDENTITY), *_PULL)
     run = {
-        "run_id": F.lit(f"{_ORIGIN}-{uuid.uuid4().hex[:12]}"),
+        "run_id": F.lit(f"{origin}-{uuid.uuid4().hex[:12]}"),
         "requested_at": instant_literal(datetime.now(UTC)),
     }
-    new = offered.where("is_new")
-    wanted = new.join(new.where(F.col("dataset") == OBSERVATIONS.name), _REBUILD, "left_semi")
-    to_write = Dimension(wanted.select("as_of", *snapshots.IDENTITY), *_REBUILD)
 
     def new_rows(dataset: Dataset) -> DataFrame:
-        chosen = to_write.join(rebuilt[dataset], spread_by=dataset.fields[:1]).where(F.col("dataset") == dataset.name)
-        return snapshots.with_lineage(chosen.withColumns(run), dataset, _ORIGIN)
+        labelled = to_write.join(rows[dataset], spread_by=dataset.fields[:1]).withColumns(run)
+        return snapshots.with_lineage(labelled.where(F.col("dataset") == dataset.name), dataset, origin)
 
     if to_write.count:
-        lake.add_snapshots({dataset: new_rows(dataset) for dataset in rebuilt})
+        lake.add_snapshots({dataset: new_rows(dataset) for dataset in rows})
+    return offered
 
 
 def _each_day(days: Sequence[date]) -> Column:

@@ -22,15 +22,16 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str, **given: DataFrame) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._escaped = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.folder)
         self._given = given
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self._given:
             return self._given[table]
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self._path(table))
+        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self._escaped}/{table}.parquet")
 
     def __contains__(self, table: str) -> bool:
-        return table in self._given or files.exists(self.spark, self._path(table))
+        return table in self._given or files.exists(self.spark, f"{self.folder}/{table}.parquet")
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, or no rows if the folder lacks it."""
@@ -42,10 +43,6 @@ class Inputs:
 
     def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The folder's table as a stream: its files now, and those that are added later."""
-        # A file stream takes a plain path for a folder, whereas a pattern may also match one file.
-        folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.folder)
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{{{table}}}.parquet")
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        # A file stream takes a plain path for a folder, whereas a pattern may also match a single file.
+        return reader.parquet(f"{self._escaped}/{{{table}}}.parquet")

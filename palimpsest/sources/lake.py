@@ -83,15 +83,14 @@ class Lake:
     def extend(self, inputs: Inputs) -> Inputs:
         """The inputs together with the snapshots, build marks and measures that this lake has gained.
 
-        A raw table that the input folder lacks counts as empty, so a lake can start from nothing.
+        The input folder may lack the raw tables, marks and lists, so a lake can start from nothing.
         """
-        gained = {dataset.table: self.bronze(dataset) for dataset in DATASETS} | {"build_marks": self.build_marks}
-        tables = {
-            name: inputs.or_empty(name).unionByName(table.read().drop("vintage_month", "other_fields"))
-            if table.exists()
-            else inputs.or_empty(name)
-            for name, table in gained.items()
-        }
+        gained = {dataset.table: self.bronze(dataset) for dataset in DATASETS}
+        gained["build_marks"] = self.build_marks
+        tables = {name: inputs.or_empty(name) for name in (*gained, "series_lists")}
+        for name, table in gained.items():
+            if table.exists():
+                tables[name] = tables[name].union(table.read().select(*tables[name].columns))
         if self.measures.exists():
             tables["series_measures"] = self.measures.read()
         return inputs.replacing(**tables)
