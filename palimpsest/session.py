@@ -19,6 +19,8 @@ SETTINGS = {
     # For the same reason, broadcast on measured sizes and hardly ever on a file's size.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
+    # Many stages handle one row per series, and would spend their time clearing 64 MB memory pages.
+    "spark.buffer.pageSize": "4m",
     # A build generates several hundred classes, which a stream or a scheduler's session reuses.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even when that costs a later shuffle.
