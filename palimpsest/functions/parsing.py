@@ -1,7 +1,7 @@
 """Strict readers for raw text.
 
 Spark's casts are generous: they take ``'2019'`` for a date and ``'12.5d'`` for a number. Every cast
-here therefore sits behind a pattern. None of them raises, whether or not ANSI mode is on.
+here therefore sits behind a test of the text. None of them raises, whether or not ANSI mode is on.
 """
 
 from __future__ import annotations
@@ -13,20 +13,31 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The source's formats: its mark for "nothing published", a calendar day and a decimal number.
+# The source's formats: its mark for "nothing published", and a decimal number.
 GAP_MARK = "."
-DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]{1,2})?\z"
 
 
+def _has_date_shape(name: str) -> Column:
+    """Among the texts that cast to a date, whether it is written yyyy-MM-dd, from the year 1 on.
+
+    Every raw row has three dates, and looking at a few bytes is several times faster than a pattern.
+    """
+    fifth, eighth, last = (f"substring(binary(`{name}`), {place}, 1)" for place in (5, 8, 10))
+    return F.expr(
+        f"octet_length(`{name}`) = 10 AND `{name}` >= '0001' AND {fifth} = binary('-') AND {eighth} = binary('-')"
+        f" AND {last} >= binary('0') AND {last} <= binary('9')"
+    )
+
+
 def is_date(name: str) -> Column:
     """Whether the column is a real day written yyyy-MM-dd. False, not null, for null."""
-    return F.col(name).rlike(DATE_PATTERN) & F.col(name).try_cast("date").isNotNull()
+    return _has_date_shape(name) & F.col(name).try_cast("date").isNotNull()
 
 
 def parse_date(name: str) -> Column:
     """The column as a date, or null unless :func:`is_date` holds."""
-    return F.when(F.col(name).rlike(DATE_PATTERN), F.col(name).try_cast("date"))
+    return F.when(_has_date_shape(name), F.col(name).try_cast("date"))
 
 
 def is_gap(name: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import open_end
-from palimpsest.functions.parsing import all_valid, first_invalid, is_date, is_value, parse_date, parsed_once, to_value
+from palimpsest.functions.parsing import first_invalid, is_date, is_value, parse_date, parsed_once, to_value
 from palimpsest.operators.snapshots import is_full_pull
 from palimpsest.operators.versions import keep_greatest
 
@@ -66,8 +66,8 @@ def older_observations(flagged: DataFrame) -> DataFrame:
 
 def malformed_observations(observations: DataFrame) -> DataFrame:
     """The raw observation rows that can't be typed, with the first ``bad_column``."""
-    tests = _observation_tests()
-    return observations.where(~all_valid(tests)).withColumn("bad_column", first_invalid(tests))
+    tested = observations.select("*", parsed_once(bad_column=first_invalid(_observation_tests())))
+    return tested.where(F.col("bad_column").isNotNull())
 
 
 def rejected_rows(flagged: DataFrame) -> DataFrame:

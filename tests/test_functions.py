@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def test_only_real_days_in_full_iso_form_are_dates(spark):
     assert evaluate(spark, texts, parsing.parse_date("text")) == {t: day(t) if t in valid else None for t in texts}
 
 
+def test_no_corruption_of_three_characters_gets_past_the_date_test(spark):
+    corrupted = set()
+    for places, characters in product(combinations(range(10), 3), product("01-+ T\t\x7f", repeat=3)):
+        changes = dict(zip(places, characters))
+        corrupted.add("".join(changes.get(place, original) for place, original in enumerate("2021-11-21")))
+    by_pattern = F.col("text").rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z") & F.col("text").try_cast("date").isNotNull()
+    texts = frame(spark, "text string", [(text,) for text in corrupted])
+    assert texts.where(parsing.is_date("text") != by_pattern).isEmpty()
+
+
 def test_only_decimal_numbers_and_gaps_are_values(spark):
     valid = {None: None, ".": None, "0": 0.0, "+1.50": 1.5, "-2e-03": -0.002, "007": 7.0}
     invalid = ["", " 7.25", "1,204.5", "12.5d", "1.0f", "NaN", "Infinity", "1_000", "..", "1.", ".5", "1e100", "7\n"]
