@@ -124,9 +124,9 @@ def _export(lake: Lake, inputs: Inputs, options: Namespace) -> None:
 def _test(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
     """Test the tables as they are published. Fails if a test failed."""
     models = Models.published(lake, inputs)
-    outcomes = suite.run_suite(lake, models, write_tables=lambda: None)
-    structure = suite.judge("check_table_structure", checks.table_structure(models).where("violations > 0"))
-    return not all(outcome.passed for outcome in (*outcomes.values(), structure))
+    outcomes = suite.run_suite(lake, models)
+    structure = suite.evaluate("check_table_structure", checks.table_structure(models).where("violations > 0"))
+    return not all(outcome.passed for outcome in (*outcomes, structure))
 
 
 def _freshness(lake: Lake, inputs: Inputs, options: Namespace) -> bool:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,11 +14,23 @@ T = TypeVar("T")
 _JOBS_AT_ONCE = 8
 
 
+class Background(ThreadPoolExecutor):
+    """Threads whose Spark jobs belong to the caller's job group. Leaving its ``with`` block waits for them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(_JOBS_AT_ONCE)
+        self._spark = spark
+
+    def start(self, steps: Iterable[Callable[[], T]]) -> list[Future[T]]:
+        """Begin the steps and return at once."""
+        return [self.submit(inheritable_thread_target(self._spark)(step)) for step in steps]
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run the steps side by side and return their results in order.
 
-    The steps inherit the caller's job group. If one fails, the rest finish before the error is raised.
+    If one fails, the rest finish before its error is raised, so no write is left running.
     """
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with Background(spark) as background:
+        running = background.start(steps)
     return [step.result() for step in running]

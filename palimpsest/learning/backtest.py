@@ -26,7 +26,7 @@ def forecast_backtest(versions: DataFrame, tracked: Dimension, fitted_on: date)
     figures. Both are tested on the periods that were first released later.
     """
     day = day_literal(fitted_on)
-    pairs = checkpoint(_with_prior_headlines(compare_releases(versions, tracked, then=day)))
+    pairs = checkpoint(_with_prior_headlines(compare_releases(versions, tracked, {"then": day})))
 
     fits = (
         pairs.dropna(subset=["y_then", "x_then", "y_latest", "x_latest"])

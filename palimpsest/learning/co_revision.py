@@ -1,4 +1,4 @@
-"""Groups of series whose revisions move together, which hints at a shared survey or method."""
+"""Groups of series whose revisions move together, which hints at a shared source or method."""
 
 from __future__ import annotations
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,9 @@ def tracked_series(catalog: DataFrame) -> Dimension:
     return Dimension(tracked, "series_id")
 
 
-def compare_releases(versions: DataFrame, tracked: Dimension, **days: Column) -> DataFrame:
+def compare_releases(
+    versions: DataFrame, tracked: Dimension, days: Mapping[str, Column] | None = None, in_order: bool = False
+) -> DataFrame:
     """One row per tracked observation, as it read on its first release, today, and on further ``days``.
 
     For ``first``, ``latest`` and each name in ``days`` there are the columns ``<name>_release_date``
@@ -30,21 +34,23 @@ def compare_releases(versions: DataFrame, tracked: Dimension, **days: Column) ->
     the same day, and ``<name>_headline``. A day may be an expression of ``first_release_date``.
     ``last_changed`` is the day on which the observation's last version started.
 
-    All of it takes one shuffle: each version is also filed under the following period.
+    All of it takes one shuffle, since each version is also filed under the following period. With
+    ``in_order`` that shuffle is by range, so that writing the result sorted takes no other.
     """
-    own, valid_from = F.col("own"), F.col("valid_from")
-    first_day = F.col("first_release_date")
+    days = {"latest": open_end(), **(days or {})}
+    own, valid_from, first_day = F.col("own"), F.col("valid_from"), F.col("first_release_date")
+    rows = with_prior_rows(tracked.join(versions, spread_by=["observation_date"]))
+    if in_order:
+        rows = rows.repartitionByRange(*OBSERVATION_KEY)
     published_on = F.when(own & F.col("value").isNotNull(), valid_from)
-    rows = with_prior_rows(tracked.join(versions, spread_by=["observation_date"])).withColumn(
-        "first_release_date", F.min(published_on).over(Window.partitionBy(*OBSERVATION_KEY))
-    )
+    rows = rows.withColumn("first_release_date", F.min(published_on).over(Window.partitionBy(*OBSERVATION_KEY)))
 
     # The first release is a version by its place, even if its interval is broken; the rest by their day.
     readings = [
         F.max(F.when(own & (valid_from == first_day), F.col("value"))).alias("first_value"),
         known_on(first_day, among=~own).alias("first_prior"),
     ]
-    for name, day in {"latest": open_end(), **days}.items():
+    for name, day in days.items():
         readings += [
             known_on(day, "valid_from", among=own).alias(f"{name}_release_date"),
             known_on(day, among=own).alias(f"{name}_value"),
@@ -52,7 +58,7 @@ def compare_releases(versions: DataFrame, tracked: Dimension, **days: Column) ->
         ]
     headlines = {
         f"{name}_headline": headline(F.col("measure"), F.col(f"{name}_value"), F.col(f"{name}_prior"))
-        for name in ("first", "latest", *days)
+        for name in ("first", *days)
     }
     return (
         rows.groupBy(*OBSERVATION_KEY, "measure", "frequency", "first_release_date")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from pyspark.sql.types import AtomicType, StringType
 from palimpsest.sources.workspace import checkpoint
 
 # A dimension is broadcast only if its measured size in memory is at most this.
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Beyond that, the facts of every key are dealt out over this many shuffle keys.
 SALTS = 32
 
+_KEYS_IN_A_FILTER = 100
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -35,14 +36,16 @@ class Dimension:
         self.keys = list(keys)
         self.count: int = size.get["rows"]
         self.bytes: int = size.get["bytes"] or 0
+        self.fits_a_broadcast = self.bytes <= BROADCAST_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner", *, spread_by: Sequence[str] = ()) -> DataFrame:
         """Join the facts, on the left, with this table: inner, left, semi or anti.
 
         ``spread_by`` names fact columns that vary within a key and serve as the salt. It can be left
-        out where a key has few facts.
+        out where a key has few facts, or only copies of one: since this table is read from its
+        checkpoint, both sides are plain shuffles, which Spark's adaptive execution splits if skewed.
         """
-        if self.bytes <= BROADCAST_BYTES:
+        if self.fits_a_broadcast:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if not spread_by:
             return facts.join(self.rows.hint("merge"), self.keys, how)
@@ -51,11 +54,16 @@ class Dimension:
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def narrow(self, facts: DataFrame) -> DataFrame:
-        """The facts within this table's range of keys: a filter with which Parquet scans skip the rest."""
-        for key in self.keys:
-            lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
-            facts = facts.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-        return facts
+        """Filter the facts on the first key, so that a Parquet scan skips what can't match anyway."""
+        return facts.where(self._may_match)
+
+    @cached_property
+    def _may_match(self) -> Column:
+        key = F.col(self.keys[0])
+        if self.count <= _KEYS_IN_A_FILTER:
+            return key.isin([value for (value,) in self.rows.select(key).collect()])
+        lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
+        return key.between(F.lit(lowest), F.lit(highest))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

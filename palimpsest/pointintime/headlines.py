@@ -19,7 +19,7 @@ def headline_as_of(versions: DataFrame, tracked: Dimension, day: date) -> DataFr
     """The headline of every observation known on the day, at an annual rate too, beside today's."""
     value, prior = F.col("then_value"), F.col("then_prior")
     annual_rate = F.when(F.col("measure") == PERCENT_CHANGE, annualized(value, prior, F.col("frequency")))
-    compared = compare_releases(versions, tracked, then=day_literal(day))
+    compared = compare_releases(versions, tracked, {"then": day_literal(day)})
     return compared.where(F.col("then_release_date").isNotNull()).select(
         *OBSERVATION_KEY,
         "measure",

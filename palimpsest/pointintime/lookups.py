@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from palimpsest.functions.calendar import month_number, open_end
 from palimpsest.functions.headline import is_revised
 from palimpsest.operators.as_of import join_known_version
+from palimpsest.operators.joins import Dimension
 from palimpsest.operators.latest_periods import latest_periods
 from palimpsest.operators.versions import current_values, known_spans, published
 from palimpsest.sources.schemas import OBSERVATION_KEY
@@ -74,7 +75,7 @@ def trailing_features(lookups: DataFrame, versions: DataFrame, periods: int = TR
             (F.max_by("value", "observation_date") - F.min_by("value", "observation_date")).alias("net_change"),
         )
     )
-    answered = lookups.select("lookup_id", *_QUESTION).join(features, _QUESTION, "left")
+    answered = Dimension(features, *_QUESTION).join(lookups.select("lookup_id", *_QUESTION), "left")
     return answered.drop(*_QUESTION).fillna({"periods": 0})
 
 

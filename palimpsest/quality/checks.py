@@ -9,7 +9,7 @@ from palimpsest.functions.calendar import FREQUENCIES
 from palimpsest.functions.headline import MEASURES
 from palimpsest.functions.parsing import parse_date
 from palimpsest.models.graph import Models
-from palimpsest.operators.joins import union_all
+from palimpsest.operators.joins import Dimension, union_all
 from palimpsest.operators.snapshots import flag_newest
 from palimpsest.operators.versions import in_version_order, repeats_previous
 from palimpsest.quality import rules
@@ -102,9 +102,11 @@ def versions_on_vintages(models: Models) -> DataFrame:
 
 
 def vintages_start_versions(models: Models) -> DataFrame:
-    """Release days on which no version of the series starts."""
+    """Release days on which no version of the series starts, each as often as it is listed."""
     start_days = models.versions.withColumnRenamed("valid_from", "vintage_date")
-    return rules.orphans(models.calendar, start_days, "series_id", "vintage_date")
+    key = ["series_id", "vintage_date"]
+    idle_days = rules.orphans(models.calendar.distinct(), start_days, *key)
+    return Dimension(idle_days, *key).join(models.calendar)
 
 
 def gold_coverage(models: Models) -> DataFrame:

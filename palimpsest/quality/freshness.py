@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palimpsest.functions.calendar import days_elapsed, instant_literal
+from palimpsest.functions.calendar import day_literal, days_elapsed, instant_literal
 from palimpsest.operators.joins import union_all
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.schemas import DATASETS
@@ -38,3 +38,21 @@ def source_freshness(inputs: Inputs, checked_at: Iterable[datetime]) -> DataFram
         .withColumn("age_days", days_elapsed("last_ingested_at", "checked_at"))
         .withColumn("status", freshness_status(F.col("age_days")))
     )
+
+
+def overdue_releases(calendar: DataFrame, day: date) -> DataFrame:
+    """The series that, on the day, had been silent for more than twice their median pause between releases.
+
+    One limit can't suit weekly and quarterly series alike, so each is held to its own rhythm.
+    """
+    today = day_literal(day)
+    previous = F.lag("vintage_date").over(Window.partitionBy("series_id").orderBy("vintage_date"))
+    return (
+        calendar.where(F.col("vintage_date") <= today)
+        .distinct()
+        .withColumn("pause", F.datediff("vintage_date", previous))
+        .groupBy("series_id")
+        .agg(F.max("vintage_date").alias("last_release"), F.median("pause").alias("usual_pause_days"))
+        .withColumn("silent_days", F.datediff(today, "last_release"))
+        .where(F.col("silent_days") > 2 * F.col("usual_pause_days"))
+    )

@@ -6,7 +6,7 @@ Functions that take a lake also leave a report in it; without one they use a scr
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,9 @@ FRESHNESS_CHECKS = (
 def data_test_suite(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Every data test with its number of violations. The report adds examples."""
     lake, models = lake or Lake.scratch(spark), Models.of(spark, folder)
-    suite.run_suite(lake, models, models.stage_versions)
-    return lake.report("data_tests").read().select("check_name", "violations", "passed")
+    models.stage_versions()
+    suite.run_suite(lake, models)
+    return lake.report(suite.REPORT).read().select("check_name", "violations", "passed")
 
 
 def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,9 +98,7 @@ def check_snapshot_partitions(spark: SparkSession, folder: str, lake: Lake | Non
 def check_table_structure(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and repeated keys in the silver and gold tables, as written and read back."""
     lake, models = Lake.scratch(spark), Models.of(spark, folder)
-    publish.publish_silver(lake, models)
-    publish.publish_revisions(lake, models)
-    publish.publish_summary(lake, models)
+    publish.publish_tables(lake, models)
     return checks.table_structure(models)
 
 
@@ -148,7 +147,12 @@ def source_freshness(
     return freshness.source_freshness(Inputs(spark, folder), checked_at)
 
 
+def overdue_releases(spark: SparkSession, folder: str, day: date = FRESHNESS_CHECKS[0].date()) -> DataFrame:
+    """Series that have gone quiet by the standard of their own release calendar."""
+    return freshness.overdue_releases(Models.of(spark, folder).calendar, day)
+
+
 def _reported(lake: Lake | None, check_name: str, violations: DataFrame, **figures: int) -> DataFrame:
-    outcome = suite.judge(check_name, violations, **figures)
+    outcome = suite.evaluate(check_name, violations, **figures)
     suite.record(lake or Lake.scratch(violations.sparkSession), check_name, [outcome])
     return outcome.rows

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,18 +22,16 @@ EXAMPLES = 3
 
 Check = Callable[[Models], DataFrame]
 
-# These read only the inputs, so a build runs them while it writes its tables.
+# The suite, by the last layer that a check reads. A build starts each group as soon as that layer is written.
 INPUT_CHECKS: dict[str, Check] = {
     "check_duplicate_keys": checks.duplicate_keys,
     "check_required_fields": checks.required_fields,
     "check_reference_data": checks.reference_data,
     "check_snapshot_partitions": lambda models: checks.misfiled_partitions(checks.stored_partitions(models)),
 }
-
-TABLE_CHECKS: dict[str, Check] = {
+SILVER_CHECKS: dict[str, Check] = {
     "history_rewrites": lambda models: history.history_rewrites(models.older, models.versions),
     "rejected_rows": lambda models: models.rejected,
-    "check_gold_tables": lambda models: checks.coverage_faults(checks.gold_coverage(models)),
     "check_version_dates": checks.version_dates,
     "check_contiguous_versions": checks.contiguous_versions,
     "check_one_current_version": checks.one_current_version,
@@ -41,6 +39,11 @@ TABLE_CHECKS: dict[str, Check] = {
     "check_versions_on_vintages": checks.versions_on_vintages,
     "check_vintages_start_versions": checks.vintages_start_versions,
 }
+GOLD_CHECKS: dict[str, Check] = {
+    "check_gold_tables": lambda models: checks.coverage_faults(checks.gold_coverage(models)),
+}
+
+REPORT = "data_tests"
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,7 @@ class Outcome:
         return self.violations == 0
 
 
-def judge(check_name: str, violations: DataFrame, **figures: int) -> Outcome:
+def evaluate(check_name: str, violations: DataFrame, **figures: int) -> Outcome:
     """Compute a check's violations, and log how it went."""
     counted = Observation()
     rows = checkpoint(violations.observe(counted, F.count("*").alias("rows")))
@@ -91,24 +94,21 @@ def record(lake: Lake, report_name: str, outcomes: Iterable[Outcome]) -> DataFra
     return lake.report(report_name).replace(report)
 
 
-def run_suite(lake: Lake, models: Models, write_tables: Callable[[], object]) -> dict[str, Outcome]:
-    """Run every check to its end, whatever the others find, and write the report ``data_tests``.
-
-    ``write_tables`` is called before the checks of the tables, and should at least store the versions.
-    """
+def steps(models: Models, group: Mapping[str, Check]) -> list[Callable[[], Outcome]]:
+    """One call per check, to be run in any order or side by side."""
 
-    def run(group: dict[str, Check]) -> list[Outcome]:
-        return run_together(lake.spark, [partial(_check, name, check, models) for name, check in group.items()])
+    def run(check_name: str) -> Outcome:
+        return evaluate(check_name, group[check_name](models))
 
-    def write_and_run() -> list[Outcome]:
-        write_tables()
-        return run(TABLE_CHECKS)
+    return [partial(run, check_name) for check_name in group]
 
-    models.prepare("newest", "calendar", "tracked")
-    of_inputs, of_tables = run_together(lake.spark, [partial(run, INPUT_CHECKS), write_and_run])
-    record(lake, "data_tests", of_inputs + of_tables)
-    return {outcome.check_name: outcome for outcome in of_inputs + of_tables}
 
+def run_suite(lake: Lake, models: Models) -> list[Outcome]:
+    """Run every check to its end, whatever the others find, and write the report.
 
-def _check(name: str, check: Check, models: Models) -> Outcome:
-    return judge(name, check(models))
+    Many checks read the versions, so the models should hold them as a written table.
+    """
+    models.prepare("newest", "calendar", "catalog")
+    outcomes = run_together(lake.spark, steps(models, GOLD_CHECKS | INPUT_CHECKS | SILVER_CHECKS))
+    record(lake, REPORT, outcomes)
+    return outcomes

@@ -108,3 +108,8 @@ def approx_revision_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def robust_revision_bias(spark: SparkSession, folder: str) -> DataFrame:
     """An outlier-proof estimate of how high or low each series' first releases run."""
     return revisions.robust_revision_bias(Models.of(spark, folder).mature)
+
+
+def news_or_noise(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each series' first figures can be taken at face value, or foretell their own revision."""
+    return revisions.news_or_noise(Models.of(spark, folder).mature)

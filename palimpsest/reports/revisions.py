@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from palimpsest.functions.headline import PERCENT_CHANGE, is_revised, share
+from palimpsest.functions.headline import PERCENT_CHANGE, TOLERANCE, is_revised, share
 from palimpsest.models.gold import compare_releases, has_both_headlines
 from palimpsest.operators.huber import huber_location
 from palimpsest.operators.joins import Dimension
 
 LARGEST_PER_SERIES = 5
+MIN_OBSERVATIONS = 12
 HORIZON_DAYS = (30, 90, 365, 1095)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -83,7 +84,7 @@ def revision_by_horizon(
     ]
     move = F.col("move")
     return (
-        compare_releases(versions, tracked, **days)
+        compare_releases(versions, tracked, days)
         .withColumn("last_release", F.max("last_changed").over(Window.partitionBy("series_id")))
         .select("series_id", "first_release_date", "last_release", F.inline(F.array(*moves)))
         .where(move.isNotNull() & (F.date_add("first_release_date", "horizon_days") <= F.col("last_release")))
@@ -115,7 +116,29 @@ def revision_quantiles(compared: DataFrame) -> DataFrame:
     )
 
 
-def robust_revision_bias(mature: DataFrame, min_observations: int = 12) -> DataFrame:
+def news_or_noise(mature: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
+    """Whether each series' revisions add information or take out error (Mankiw and Shapiro, 1986).
+
+    A first figure that is the truth plus ``noise`` foretells its own revision, and should be
+    discounted. One that is the best guess of its day doesn't, and the revision is ``news`` that goes with
+    the final figure. A slope counts if it is more than two standard errors from zero.
+    """
+    n = F.col("observations")
+    noise, news = (F.col(explained) * (n + 2) > 4 for explained in ("by_first", "by_latest"))
+    kind = F.when(noise & news, "both").when(noise, "noise").when(news, "news").otherwise("neither")
+    fits = mature.groupBy("series_id").agg(
+        F.count("*").alias("observations"),
+        F.least(*map(F.stddev_pop, ("revision", "first_headline", "latest_headline"))).alias("spread"),
+        F.regr_slope("revision", "first_headline").alias("slope_on_first"),
+        F.regr_slope("revision", "latest_headline").alias("slope_on_latest"),
+        F.regr_r2("revision", "first_headline").alias("by_first"),
+        F.regr_r2("revision", "latest_headline").alias("by_latest"),
+    )
+    testable = fits.where((n >= min_observations) & (F.col("spread") > TOLERANCE))
+    return testable.select("series_id", n, "slope_on_first", "slope_on_latest", kind.alias("kind"))
+
+
+def robust_revision_bias(mature: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
     """Whether each series' first releases run low (positive) or high, unswayed by a few huge revisions."""
     located = huber_location(mature, "series_id", "revision").where(F.col("count") >= min_observations)
     return located.withColumnsRenamed(

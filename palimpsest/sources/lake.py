@@ -58,7 +58,8 @@ class Lake:
             self.spark,
             f"{self.root}/bronze/{dataset.name}",
             f"{dataset.schema}{other_fields}, vintage_month date",
-            order_by=["vintage_month", *SNAPSHOT_KEY, dataset.fields[0]],
+            # The last two split a large snapshot, and a mass of equal rows, among writers.
+            order_by=["vintage_month", *SNAPSHOT_KEY, dataset.fields[0], F.spark_partition_id()],
             partition_by=["vintage_month"],
         )
 
@@ -76,9 +77,8 @@ class Lake:
         If the job stops in between, the series still looks out of date and is taken in again.
         """
         month = F.trunc("vintage_through", "month")
-        append_in_order(
-            [(self.bronze(each), snapshots[each].withColumn("vintage_month", month)) for each in DATASETS if each in snapshots]
-        )
+        in_order = sorted(snapshots, key=DATASETS.index)
+        append_in_order([(self.bronze(each), snapshots[each].withColumn("vintage_month", month)) for each in in_order])
 
     def extend(self, inputs: Inputs) -> Inputs:
         """The inputs together with the snapshots, build marks and measures that this lake has gained.

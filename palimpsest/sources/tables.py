@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,7 +51,7 @@ class LakeTable:
     spark: SparkSession
     path: str
     schema: str | None = None
-    order_by: Sequence[str] = ()
+    order_by: Sequence[str | Column] = ()
     partition_by: Sequence[str] = ()
 
     def exists(self) -> bool:

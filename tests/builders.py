@@ -111,14 +111,14 @@ def measure(series_id: str, kind: str = "value") -> dict:
     return {"series_measures": [entry]}
 
 
-def page(pull_id: int, number: int, endpoint: str, body: dict | str | None, offset: int = 0, status: int | None = 200) -> dict:
+def page(pull_id: int, number: int, endpoint: str, body: dict | str | None, offset: int = 0) -> dict:
     return {
         "page_id": pull_id * 1000 + number,
         "pull_id": pull_id,
         "endpoint": endpoint,
         "page_offset": offset,
         "fetched_at": instant("2026-09-21"),
-        "http_status": status,
+        "http_status": 200,
         "body": json.dumps(body) if isinstance(body, dict) else body,
     }
 

@@ -42,7 +42,7 @@ def small() -> str:
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    """Sample tables with enough series to judge sketches and fitted models on."""
+    """Sample tables with enough series to assess sketches and fitted models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

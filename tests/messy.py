@@ -89,7 +89,8 @@ def _history(random: Random, name: str, frequency: str, _: str | None, day_of_mo
                 end = random.choice([OPEN, str(start), str(start + timedelta(random.randint(-30, 900)))])
             items.append(item(str(period), str(start), end, value))
             if fault():
-                items.append(item(str(period), str(start), random.choice([end, OPEN]), random.choice([value, "5", "."])))
+                rival_end, rival_value = random.choice([end, OPEN]), random.choice([value, "5", "."])
+                items.append(item(str(period), str(start), rival_end, rival_value))
             if fault() and fault():
                 field = random.choice(["date", "realtime_start", "realtime_end", "value"])
                 items[-1] = {**items[-1], field: random.choice(_BAD_VALUES if field == "value" else _BAD_DATES)}
@@ -124,7 +125,8 @@ def _archive(random: Random, name: str, frequency: str, items: list[dict]) -> di
     if name == "SHADOWED":
         pulls.append((_as_seen_on(items, "2026-09-16", "2026-09-16"), "2026-09-18", "2026-09-16"))
     if name == "TIED":
-        pulls.append(([{**each, "value": "120"} if random.random() < 0.2 else each for each in items], "2026-09-16", OPEN))
+        rival = [{**each, "value": "120"} if random.random() < 0.2 else each for each in items]
+        pulls.append((rival, "2026-09-16", OPEN))
         pulls.append((items[:9], "2026-04-01", "some day"))
 
     parts = []
@@ -153,16 +155,19 @@ def _lists(random: Random, names: list[str]) -> dict:
     measures += [(name, "percent_change") for name in ("TWIN", "TWIN2", "COUSIN", "NOWHERE", None)]
     measures += [("7", "value"), ("7", None), ("STARTED", "Value ")]
     lists = [(name, "all") for name in names if name != "TWIN2"]
-    lists += [("TWIN", "pair"), ("TWIN2", "pair"), ("TWIN2", "pair"), ("007", "also"), ("TWIN", "also"), ("NEW", "also")]
+    lists += [("TWIN", "pair"), ("TWIN2", "pair"), ("TWIN2", "pair")]
+    lists += [("007", "also"), ("TWIN", "also"), ("NEW", "also")]
+    labels = ["", None, 'a "b",\n\\c ']
+    builds = [instant("2026-07-01"), instant("2026-08-01")]
     marks = [None, "none", "2025-12-31", "2026-06-30", "2031-01-01"]
     return {
         "series_measures": [
-            {"series_id": name, "measure": kind, "label": random.choice(["", None, 'a "b",\n\\c ']), "revision_units": kind}
+            {"series_id": name, "measure": kind, "label": random.choice(labels), "revision_units": kind}
             for name, kind in measures
         ],
         "series_lists": [{"series_id": name, "list_name": list_name} for name, list_name in lists],
         "build_marks": [
-            {"series_id": name, "built_at": instant(f"2026-0{random.randint(7, 8)}-01"), "data_version": random.choice(marks)}
+            {"series_id": name, "built_at": random.choice(builds), "data_version": random.choice(marks)}
             for name in names[1:] * 2
         ],
     }
@@ -200,7 +205,8 @@ def _damage(random: Random, pages: list[dict]) -> None:
     def spoiled(sound: dict) -> dict:
         body = sound["body"]
         bodies = [None, "<html>", body[:-2], f"{body} x", f"[{body}]", "{}", body.replace('"count": ', '"count": 1')]
-        changes = [{"body": each} for each in bodies] + [{"http_status": 500}, {"http_status": None}, {"page_offset": 7}]
+        changes = [{"body": each} for each in bodies]
+        changes += [{"http_status": 500}, {"http_status": None}, {"page_offset": 7}]
         return {**sound, **random.choice(changes)}
 
     retried, repeated = random.choice(pages), random.choice(pages)

@@ -133,7 +133,8 @@ def test_the_feed_closes_versions_and_can_be_applied_again(lake, inputs):
     assert merge_feed(lake, inputs["release_feed"]).isEmpty()
     merged = lake.versions.read()
     assert merged.count() == 5
-    assert rows_of(merged.exceptAll(untouched), "version_number", "value", "previous_value", "valid_to", "is_current") == [
+    changed = merged.exceptAll(untouched)
+    assert rows_of(changed, "version_number", "value", "previous_value", "valid_to", "is_current") == [
         (1, 5.0, None, "2023-03-31", False),
         (2, 6.0, 5.0, OPEN, True),
     ]

@@ -49,7 +49,8 @@ def test_sketched_quantiles_are_within_one_percent_in_rank(spark, folder):
         sizes, n = exact[row.frequency, row.release_year], row.observations
         assert (n, row.max_abs_revision) == (len(sizes), sizes[-1])
         for q, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert sizes[max(math.floor((q - 0.01) * n) - 1, 0)] <= estimate <= sizes[min(math.ceil((q + 0.01) * n), n - 1)]
+            lowest, highest = max(math.floor((q - 0.01) * n) - 1, 0), min(math.ceil((q + 0.01) * n), n - 1)
+            assert sizes[lowest] <= estimate <= sizes[highest]
 
 
 def test_the_robust_bias_balances_each_series_clipped_revisions(spark, folder):
@@ -71,7 +72,8 @@ def test_forecasts_beat_predicting_no_revision_and_the_saved_model_repeats_them(
     held_out = run_sql(definition("held_out_revisions"), medium).select([*KEY, "revision", "scale"])
     assert_same_rows(forecasts.drop("predicted_revision"), held_out)
     rows = forecasts.toPandas()
-    ratio = (((rows.revision - rows.predicted_revision) / rows.scale) ** 2).sum() / ((rows.revision / rows.scale) ** 2).sum()
+    actual, predicted = rows.revision / rows.scale, rows.predicted_revision / rows.scale
+    ratio = ((actual - predicted) ** 2).sum() / (actual**2).sum()
     report = lake.report("revision_forecast").read().first()
     assert ratio <= 0.85 and report.error_ratio == pytest.approx(ratio)
 

@@ -23,7 +23,8 @@ def evaluate(spark, texts, expression):
 def test_only_real_days_in_full_iso_form_are_dates(spark):
     valid = ["2024-02-29", "9999-12-31", "0001-01-01", "1582-10-10"]
     invalid = [None, "", "2019", "2022-1-5", "2023-02-29", "2020-13-01", "0000-01-01", "2021-06-01 ", "2021-06-1 "]
-    invalid += ["2021-06-01\n", "2021-06-01T00", "+2021-6-01", "2021-06-1T", "02021-6-01", "2021-06-1\x7f", "２０２１-06-01"]
+    invalid += ["2021-06-01\n", "2021-06-01T00", "+2021-6-01", "2021-06-1T", "02021-6-01", "2021-06-1\x7f"]
+    invalid += ["２０２１-06-01"]
     texts = valid + invalid
     assert evaluate(spark, texts, parsing.is_date("text")) == {text: text in valid for text in texts}
     assert evaluate(spark, texts, parsing.parse_date("text")) == {t: day(t) if t in valid else None for t in texts}

@@ -63,9 +63,9 @@ def test_only_one_whole_json_object_is_a_usable_body(spark, tmp_path):
     whole = '{"count": 0, "observations": []}'
     usable = [whole, f" \n{whole}\t", "{}", '{"count": 0, "observations": "none", "closed": false}']
     broken = [None, "", "null", "5", "<html>", whole[:-1], f"[{whole}]", whole * 2, f"{whole}}}", f"{whole} x"]
-    broken += ["{'count': 0}", '{"count": NaN}', '{"count": 0,}', '{"notes": "a\nb"}', f'{whole},"x":1', f"{whole},{whole}"]
+    broken += ["{'count': 0}", '{"count": NaN}', '{"count": 0,}', '{"notes": "a\nb"}']
     broken += ['{"observations": [{"date": "a"', '{"observations": [{"date": "a"}', '{"observations": [{"date": }]}']
-    broken += [f"{whole},5", f"{whole}]", f"{whole}]}}"]
+    broken += [f'{whole},"x":1', f"{whole},{whole}", f"{whole},5", f"{whole}]", f"{whole}]}}"]
     pages = [page(number, 1, "observations", body) for number, body in enumerate(usable + broken)]
     found = queries.page_reconciliation(spark, write_tables(tmp_path, api_pages=pages))
     assert [count for _, count in rows_of(found, "pull_id", "pages")] == [1] * len(usable) + [0] * len(broken)

@@ -50,8 +50,8 @@ FAULTS = {
 def test_the_suite_fails_exactly_the_checks_that_a_fault_concerns(spark, lake, tmp_path, fault):
     tables, expected = FAULTS[fault]
     models = Models.of(spark, write_tables(tmp_path, **tables))
-    outcomes = suite.run_suite(lake, models, models.stage_versions)
-    assert {name for name, outcome in outcomes.items() if not outcome.passed} == expected
+    models.stage_versions()
+    assert {outcome.check_name for outcome in suite.run_suite(lake, models) if not outcome.passed} == expected
     report = lake.report("data_tests").read().collect()
     assert len(report) == 13
     assert {row.check_name for row in report if row.examples} == expected
@@ -73,7 +73,8 @@ WITNESSES = [
 def test_a_rewrite_is_told_from_a_later_revision(spark, lake, tmp_path):
     raw = []
     for number, (vintage, as_of, row, _) in enumerate(WITNESSES):
-        raw += snapshot(f"S{number}", "2024-02-08", [FIRST, SECOND]) + snapshot(f"S{number}", vintage, [row], as_of=as_of)
+        raw += snapshot(f"S{number}", "2024-02-08", [FIRST, SECOND])
+        raw += snapshot(f"S{number}", vintage, [row], as_of=as_of)
     rewrites = queries.history_rewrites(spark, write_tables(tmp_path, raw_observations=raw), lake)
     expected = [(f"S{number}", witness[-1]) for number, witness in enumerate(WITNESSES) if witness[-1]]
     assert rows_of(rewrites, "series_id", "problem") == expected
@@ -85,17 +86,20 @@ def test_a_rewrite_is_told_from_a_later_revision(spark, lake, tmp_path):
 def test_a_late_as_of_pull_shadows_the_full_one_without_being_a_rewrite(spark, tmp_path):
     rebuilt = snapshot("A", "2024-02-08", [FIRST, {**SECOND, "realtime_end": "2024-03-01"}], "2024-04-01", "2024-03-01")
     folder = write_tables(tmp_path, **lake_with(FIRST, SECOND, {"raw_observations": rebuilt}))
-    assert rows_of(queries.shadowed_full_pulls(spark, folder), "as_of", "full_vintage") == [("2024-03-01", "2024-02-08")]
+    shadowed = queries.shadowed_full_pulls(spark, folder)
+    assert rows_of(shadowed, "as_of", "full_vintage") == [("2024-03-01", "2024-02-08")]
     assert rows_of(queries.check_one_current_version(spark, folder), "current_versions") == [(0,)]
     assert rows_of(queries.check_gold_tables(spark, folder), "rule") == [("release_order",)]
     assert queries.history_rewrites(spark, folder).isEmpty()
 
 
 def test_reports_carry_the_figures_behind_a_check(spark, lake, tmp_path):
-    folder = write_tables(tmp_path, **lake_with(FIRST, SECOND, {"raw_observations": snapshot("B", "2024-03-01", [SECOND])}))
+    misfiled = {"raw_observations": snapshot("B", "2024-03-01", [SECOND])}
+    folder = write_tables(tmp_path, **lake_with(FIRST, SECOND, misfiled))
     queries.check_gold_tables(spark, folder, lake)
     queries.check_snapshot_partitions(spark, folder, lake)
-    coverage, partitions = (lake.report(f"check_{name}").read().first() for name in ("gold_tables", "snapshot_partitions"))
+    coverage = lake.report("check_gold_tables").read().first()
+    partitions = lake.report("check_snapshot_partitions").read().first()
     assert coverage.figures == {"silver_observations": 2, "gold_observations": 1}
     assert (partitions.figures, partitions.violations) == ({"partitions_checked": 2}, 1)
 
