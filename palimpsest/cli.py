@@ -49,8 +49,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 1 if failed else 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every ready-made query of a session and an input folder, by name."""
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query of a session and a source, by name."""
     modules = [import_module(f"palimpsest.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: function
@@ -177,8 +177,14 @@ def _sql(lake: Lake, inputs: Inputs, options: Namespace) -> None:
 
 
 def _query(lake: Lake, inputs: Inputs, options: Namespace) -> None:
-    """Run a ready-made query over the input folder, leaving the lake as it is."""
-    _deliver(named_queries()[options.name](lake.spark, inputs.folder), options)
+    """Run a ready-made query over the inputs and the lake's tables, leaving the lake as it is."""
+    query = named_queries()[options.name]
+    _deliver(query(lake.spark, Models.published(lake, inputs), **dict(options.parameters)), options)
+
+
+def _parameter(assignment: str) -> tuple[str, int | date]:
+    name, value = assignment.split("=")
+    return name, int(value) if value.isdigit() else date.fromisoformat(value)
 
 
 def _show(rows: DataFrame) -> None:
@@ -236,5 +242,6 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, [("name", {"choices": _STREAMS}), ("--interval", {"help": "such as '1 minute'"})])
     add("as-of", _as_of, [("day", day), series, output])
     add("sql", _sql, [("statement", {}), output])
-    add("query", _query, [("name", {"choices": sorted(named_queries()), "metavar": "name"}), output])
+    parameters = ("parameters", {"nargs": "*", "type": _parameter, "help": "such as day=2020-03-01 or periods=6"})
+    add("query", _query, [("name", {"choices": sorted(named_queries()), "metavar": "name"}), parameters, output])
     return parser

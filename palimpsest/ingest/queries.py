@@ -1,4 +1,4 @@
-"""What a folder's landed responses hold, and what an ingest would make of them."""
+"""What the landed responses hold, and what an ingest would make of them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.ingest import pages, snapshots, verdicts
+from palimpsest.models.graph import Source, inputs_of
 from palimpsest.operators.snapshots import stored_vintages
 from palimpsest.quality.rules import duplicate_keys
 from palimpsest.sources.inputs import Inputs
@@ -14,34 +15,34 @@ from palimpsest.sources.schemas import METADATA, OBSERVATIONS
 from palimpsest.sources.workspace import checkpoint, stage
 
 
-def page_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def page_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the pages of each paged request add up to the total that the source reported."""
-    counting = pages.counting_pages(_parse(Inputs(spark, folder), *pages.PAGED))
+    counting = pages.counting_pages(_parse(inputs_of(spark, source), *pages.PAGED))
     return pages.reconcile(counting).drop("newest", "front")
 
 
-def landed_observations(spark: SparkSession, folder: str) -> DataFrame:
+def landed_observations(spark: SparkSession, source: Source) -> DataFrame:
     """The observation rows of all complete responses, as text and in the order sent."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, source)
     return pages.landed_observations(inputs["pulls"], stage(_parse(inputs, OBSERVATIONS.name)))
 
 
-def landed_metadata(spark: SparkSession, folder: str) -> DataFrame:
+def landed_metadata(spark: SparkSession, source: Source) -> DataFrame:
     """Every metadata field of every pull, as text."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, source)
     return pages.landed_metadata(inputs["pulls"], _parse(inputs, METADATA.name))
 
 
-def pull_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def pull_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each pull is current, refused, failed or accepted, and why."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, source)
     judged = _judge(inputs, pages.counting_pages(pages.parse_pages(inputs["api_pages"])))
     return judged.select("pull_id", "series_id", "verdict", "reason", "newest_vintage")
 
 
-def pull_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def pull_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     """The digest and address of each accepted pull's metadata, calendar and observations."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, source)
     parsed = stage(pages.parse_pages(inputs["api_pages"]))
     counting = pages.counting_pages(parsed)
     judged = checkpoint(_judge(inputs, counting))
@@ -57,9 +58,9 @@ def pull_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def download_plan(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def download_plan(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Which listed series have a release that isn't stored. Ids listed twice go to a report."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, source)
     lists = inputs["series_lists"]
     report = (lake or Lake.scratch(spark)).report("duplicate_list_entries")
     duplicates = report.replace(duplicate_keys(lists, "list_name", "series_id"))

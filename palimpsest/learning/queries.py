@@ -1,4 +1,4 @@
-"""The models fitted to a folder of inputs. Those that take a lake save themselves and their quality in it."""
+"""Ready-made fits. Those that take a lake save their model and its quality in it."""
 
 from __future__ import annotations
 
@@ -7,39 +7,39 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.learning import backtest, clusters, co_revision, nowcast, revision_models
-from palimpsest.models.graph import Models
+from palimpsest.models.graph import Models, Source
 from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.sources.lake import Lake
 
 
-def revision_forecast(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def revision_forecast(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Predicted and true revisions of held-out first releases."""
-    return revision_models.forecast_revisions(lake or Lake.scratch(spark), Models.of(spark, folder).settled)
+    return revision_models.forecast_revisions(lake or Lake.scratch(spark), Models.of(spark, source).settled)
 
 
-def sign_flip_risk(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def sign_flip_risk(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The chance that each held-out first release had the wrong sign, and whether it did."""
-    return revision_models.estimate_flip_risk(lake or Lake.scratch(spark), Models.of(spark, folder).settled)
+    return revision_models.estimate_flip_risk(lake or Lake.scratch(spark), Models.of(spark, source).settled)
 
 
-def realtime_forecast_backtest(spark: SparkSession, folder: str, fitted_on: date = AS_OF_DAYS[0]) -> DataFrame:
+def realtime_forecast_backtest(spark: SparkSession, source: Source, fitted_on: date = AS_OF_DAYS[0]) -> DataFrame:
     """The same forecast backtested on real-time and on revised data."""
-    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    versions, tracked = Models.of(spark, source).prepare("versions", "tracked")
     return backtest.forecast_backtest(versions, tracked, fitted_on)
 
 
-def revision_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def revision_profile_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Series sorted into four kinds by how they are revised."""
-    return clusters.profile_clusters(Models.of(spark, folder).summary)
+    return clusters.profile_clusters(Models.of(spark, source).summary)
 
 
-def co_revision_groups(spark: SparkSession, folder: str) -> DataFrame:
+def co_revision_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Series grouped by revisions that move together, directly or through others."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return co_revision.co_revision_groups(models.compared, models.inputs["series_lists"])
 
 
-def realtime_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+def realtime_nowcast(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarterly series' awaited quarter, estimated day by day from the faster series of its list."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return nowcast.nowcast(models.versions, models.tracked, models.inputs["series_lists"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,27 +21,30 @@ from palimpsest.sources.workspace import stage
 class Models:
     """The staged, silver and gold models over one set of inputs, each derived on first use.
 
-    Assign a written table to a model, as in ``models.versions = table``, and everything derived
+    Assign a written table to a model, as in ``models.revisions = table``, and everything derived
     afterwards reads that table.
     """
 
     def __init__(self, inputs: Inputs, mature_after_years: int = gold.MATURE_AFTER_YEARS) -> None:
         self.inputs = inputs
         self.mature_after_years = mature_after_years
+        self.versions_are_written = False
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Models:
-        """The models over a folder of input tables."""
-        return cls(Inputs(spark, folder))
+    def of(cls, spark: SparkSession, source: Source) -> Models:
+        """The models over a folder of input tables, or a copy of the given ones for the caller to change."""
+        return copy(source) if isinstance(source, Models) else cls(Inputs(spark, source))
 
     @classmethod
     def published(cls, lake: Lake, inputs: Inputs) -> Models:
         """The models of a lake: its written silver and gold tables, and the rest derived from bronze."""
         models = cls(lake.extend(inputs))
-        for name in ("versions", "revisions", "summary"):
-            table = getattr(lake, name)
-            if table.exists():
-                setattr(models, name, table.read())
+        if lake.versions.exists():
+            models.use_versions(lake.versions.read())
+        if lake.revisions.exists():
+            models.revisions = lake.revisions.read()
+        if lake.summary.exists():
+            models.summary = lake.summary.read()
         return models
 
     def tables(self) -> dict[str, DataFrame]:
@@ -64,10 +68,16 @@ class Models:
         return run_together(self.inputs.spark, [partial(getattr, self, name) for name in names])
 
     def stage_versions(self) -> DataFrame:
-        """Compute the versions into scratch space, for callers that read them more than once."""
-        self.versions = stage(self.versions)
+        """The versions as a written table, in scratch space if need be, for callers that read them twice."""
+        if not self.versions_are_written:
+            self.use_versions(stage(self.versions))
         return self.versions
 
+    def use_versions(self, table: DataFrame) -> None:
+        """Derive everything further from a written silver table."""
+        self.versions = table
+        self.versions_are_written = True
+
     @cached_property
     def stamps(self) -> Dimension:
         """What marks each series' newest observation snapshot."""
@@ -153,3 +163,12 @@ class Models:
     def summary(self) -> DataFrame:
         """Gold: revision statistics per series."""
         return gold.revision_summary(self.mature, self.tracked)
+
+
+# What a ready-made query runs on: a folder of input tables, or models such as a lake's published ones.
+Source = str | Models
+
+
+def inputs_of(spark: SparkSession, source: Source) -> Inputs:
+    """The input tables of a source."""
+    return Models.of(spark, source).inputs

@@ -1,4 +1,4 @@
-"""The staged, silver and gold tables of a folder of inputs.
+"""The staged, silver and gold tables, derived from the raw snapshots.
 
 Each function also writes what belongs to its table, to the given lake or else to a scratch lake.
 """
@@ -9,55 +9,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.models import publish
 from palimpsest.models.gold import MATURE_AFTER_YEARS
-from palimpsest.models.graph import Models
-from palimpsest.sources.inputs import Inputs
+from palimpsest.models.graph import Models, Source, inputs_of
 from palimpsest.sources.lake import Lake
 
 
-def typed_snapshots(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def typed_snapshots(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Every stored observation row that can be typed strictly; the others are quarantined."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     publish.quarantine_observations(lake or Lake.scratch(spark), models)
     return models.typed
 
 
-def rejected_rows(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def rejected_rows(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The quarantine: stored rows that fail strict typing, and the column at fault."""
-    return publish.quarantine_observations(lake or Lake.scratch(spark), Models.of(spark, folder))
+    return publish.quarantine_observations(lake or Lake.scratch(spark), Models.of(spark, source))
 
 
-def newest_observations(spark: SparkSession, folder: str) -> DataFrame:
+def newest_observations(spark: SparkSession, source: Source) -> DataFrame:
     """The typed rows of each series' newest snapshot, before conflicts among them are settled."""
-    return Models.of(spark, folder).newest.drop("snapshot_as_of", "snapshot_ingested_at")
+    return Models.of(spark, source).newest.drop("snapshot_as_of", "snapshot_ingested_at")
 
 
-def newest_vintage_dates(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def newest_vintage_dates(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Each series' release calendar, from its newest snapshot; malformed days are quarantined."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     publish.quarantine_release_days(lake or Lake.scratch(spark), models)
     return models.calendar
 
 
-def series_catalog(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def series_catalog(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Each series' newest metadata and its measure; unreadable dates are reported."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     publish.report_metadata_dates(lake or Lake.scratch(spark), models)
     return models.catalog
 
 
-def observation_versions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def observation_versions(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The silver table: every published version of every observation and the days it was known."""
-    return publish.publish_silver(lake or Lake.scratch(spark), Models.of(spark, folder))
+    return publish.publish_silver(lake or Lake.scratch(spark), Models.of(spark, source))
 
 
-def release_revisions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def release_revisions(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The first gold table: each observation's headline as first released and as it stands now."""
-    return publish.publish_revisions(lake or Lake.scratch(spark), Models.of(spark, folder))
+    return publish.publish_revisions(lake or Lake.scratch(spark), Models.of(spark, source))
 
 
 def series_revision_summary(
-    spark: SparkSession, folder: str, lake: Lake | None = None, mature_after_years: int = MATURE_AFTER_YEARS
+    spark: SparkSession, source: Source, lake: Lake | None = None, mature_after_years: int = MATURE_AFTER_YEARS
 ) -> DataFrame:
     """The second gold table: how each series' mature observations were revised."""
-    models = Models(Inputs(spark, folder), mature_after_years)
+    models = Models(inputs_of(spark, source), mature_after_years)
     return publish.publish_summary(lake or Lake.scratch(spark), models)

@@ -102,7 +102,9 @@ def known_spans(versions: DataFrame) -> DataFrame:
 
     # A version's turn lasts until the next one starts. What it leaves of its turn falls to the
     # hidden versions, youngest first, each taking over where all younger ones have ended.
-    claims = turns.withColumn("claims", F.concat(F.array(version), F.reverse("hidden"))).select(
+    leaves_days = F.col("sound") & (F.col("valid_to") < F.col("turn_ends"))
+    claimants = F.when(leaves_days, F.concat(F.array(version), F.reverse("hidden"))).otherwise(F.array(version))
+    claims = turns.withColumn("claims", claimants).select(
         *OBSERVATION_KEY,
         "sound",
         "turn_ends",

@@ -1,4 +1,4 @@
-"""The batch jobs over a folder of inputs. They write to the given lake, or else to a scratch lake."""
+"""The batch jobs as queries. They write to the given lake, or else, as a dry run, to a scratch lake."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palimpsest.models.graph import Models
+from palimpsest.models.graph import Models, Source, inputs_of
 from palimpsest.models.publish import publish_silver
 from palimpsest.plans import marks
 from palimpsest.plans.backfill import backfill
@@ -17,53 +17,52 @@ from palimpsest.plans.ingest import ingest, run_summary
 from palimpsest.plans.merge import merge_feed
 from palimpsest.plans.refresh import refresh_released
 from palimpsest.pointintime.queries import AS_OF_DAYS
-from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 
 
-def ingest_bronze(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def ingest_bronze(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Store the landed responses as snapshots, and tell what became of each pull."""
-    return ingest(lake or Lake.scratch(spark), Inputs(spark, folder)).drop("run_id", "reason", "logged_at")
+    return ingest(lake or Lake.scratch(spark), inputs_of(spark, source)).drop("run_id", "reason", "logged_at")
 
 
-def ingest_run_summary(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def ingest_run_summary(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Run the ingest, and total it by the run that made the pulls."""
-    inputs = Inputs(spark, folder)
+    inputs = inputs_of(spark, source)
     return run_summary(ingest(lake or Lake.scratch(spark), inputs), inputs["api_pages"])
 
 
 def as_of_backfill(
-    spark: SparkSession, folder: str, lake: Lake | None = None, days: Sequence[date] = AS_OF_DAYS
+    spark: SparkSession, source: Source, lake: Lake | None = None, days: Sequence[date] = AS_OF_DAYS
 ) -> DataFrame:
     """Store every series as it stood on past days, where the archive lacks that snapshot."""
-    return backfill(lake or Lake.scratch(spark), Inputs(spark, folder), days)
+    return backfill(lake or Lake.scratch(spark), inputs_of(spark, source), days)
 
 
-def build_lake(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def build_lake(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Build and test all tables, and give the size of each model."""
-    return build(lake or Lake.scratch(spark), Inputs(spark, folder)).sizes()
+    return build(lake or Lake.scratch(spark), inputs_of(spark, source)).sizes()
 
 
-def changed_series(spark: SparkSession, folder: str) -> DataFrame:
+def changed_series(spark: SparkSession, source: Source) -> DataFrame:
     """The series that a refresh would rebuild."""
-    return marks.changed_series(Inputs(spark, folder))
+    return marks.changed_series(inputs_of(spark, source))
 
 
-def ingest_and_refresh(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def ingest_and_refresh(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The morning job: ingest, then rebuild silver and gold for the series that brought a release."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     ingest(lake, inputs)
     return refresh_released(lake, inputs)
 
 
-def merge_release_feed(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def merge_release_feed(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Upsert the feed's new values into silver, which is built first if the lake has none."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     if not lake.versions.exists():
         publish_silver(lake, Models(lake.extend(inputs)))
     return merge_feed(lake, inputs["release_feed"])
 
 
-def bronze_compaction(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def bronze_compaction(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Write each distinct raw row of the archive once."""
-    return compact(lake or Lake.scratch(spark), Inputs(spark, folder))
+    return compact(lake or Lake.scratch(spark), inputs_of(spark, source))

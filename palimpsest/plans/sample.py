@@ -68,7 +68,7 @@ def _versions(series: DataFrame) -> DataFrame:
         .withColumn("valid_from", F.date_add(shift_periods(origin, frequency, period + 1), "lag"))
         .where((F.col("valid_from") <= last) & ((estimate == 0) | (_draw("revised", estimate) < 0.5)))
     )
-    correction = (0.1 + _draw("size")) * F.signum(_draw("direction") - 0.4005)
+    correction = (0.1 + _draw("size")) * F.when(_draw("upwards") < 0.6, 1).otherwise(-1)
     level = 100 + 0.2 * period + _draw("noise") + estimate * correction
     withdrawn = (estimate == 1) & (_draw("withdrawn") < 0.05)
     valid_to = F.coalesce(F.date_sub(F.lead("valid_from").over(in_version_order()), 1), open_end())

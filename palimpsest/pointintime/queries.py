@@ -1,4 +1,4 @@
-"""Point-in-time questions to a folder of inputs."""
+"""Ready-made point-in-time questions."""
 
 from __future__ import annotations
 
@@ -7,74 +7,73 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palimpsest.models.graph import Models
+from palimpsest.models.graph import Models, Source
 from palimpsest.pointintime import headlines, lookups, views
 
 # The past days that are looked at when a caller names none.
 AS_OF_DAYS = (date(2024, 6, 28), date(2025, 1, 31), date(2025, 6, 30), date(2026, 1, 30))
 
 
-def as_of_view(spark: SparkSession, folder: str, day: date = AS_OF_DAYS[0]) -> DataFrame:
+def as_of_view(spark: SparkSession, source: Source, day: date = AS_OF_DAYS[0]) -> DataFrame:
     """The whole lake as it was known on one day."""
-    return views.as_of(Models.of(spark, folder).versions, day)
+    return views.as_of(Models.of(spark, source).versions, day)
 
 
-def vintage_matrix(spark: SparkSession, folder: str, days: Iterable[date] = AS_OF_DAYS) -> DataFrame:
+def vintage_matrix(spark: SparkSession, source: Source, days: Iterable[date] = AS_OF_DAYS) -> DataFrame:
     """One row per observation and one column per day on which it is read."""
-    return views.vintage_matrix(Models.of(spark, folder).versions, days)
+    return views.vintage_matrix(Models.of(spark, source).versions, days)
 
 
 def vintage_diff(
-    spark: SparkSession, folder: str, first_day: date = AS_OF_DAYS[-2], second_day: date = AS_OF_DAYS[-1]
+    spark: SparkSession, source: Source, first_day: date = AS_OF_DAYS[-2], second_day: date = AS_OF_DAYS[-1]
 ) -> DataFrame:
     """Everything that the lake knew differently on the second day than on the first."""
-    return views.vintage_diff(Models.of(spark, folder).versions, first_day, second_day)
+    return views.vintage_diff(Models.of(spark, source).versions, first_day, second_day)
 
 
-def earlier_full_pull(spark: SparkSession, folder: str) -> DataFrame:
+def earlier_full_pull(spark: SparkSession, source: Source) -> DataFrame:
     """Every series rolled back by one release."""
-    models = Models.of(spark, folder)
-    return views.earlier_full_pull(models.versions, models.newest)
+    return views.earlier_full_pull(Models.of(spark, source).stage_versions())
 
 
-def as_of_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def as_of_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """For every lookup, the value of its observation on its day."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return lookups.as_of_lookups(models.inputs["asof_lookups"], models.versions)
 
 
-def latest_known_lookups(spark: SparkSession, folder: str) -> DataFrame:
+def latest_known_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """For every lookup, the newest figure of its series that anyone could have known."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return lookups.latest_known(models.inputs["asof_lookups"], models.versions)
 
 
 def trailing_features_as_of(
-    spark: SparkSession, folder: str, periods: int = lookups.TRAILING_PERIODS
+    spark: SparkSession, source: Source, periods: int = lookups.TRAILING_PERIODS
 ) -> DataFrame:
     """For every lookup, features over the last periods of its series as they were known."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return lookups.trailing_features(models.inputs["asof_lookups"], models.versions, periods)
 
 
-def lookahead_bias(spark: SparkSession, folder: str) -> DataFrame:
+def lookahead_bias(spark: SparkSession, source: Source) -> DataFrame:
     """How far today's numbers would mislead each backtest."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return lookups.lookahead_bias(models.inputs["asof_lookups"], models.versions)
 
 
-def month_end_panel(spark: SparkSession, folder: str) -> DataFrame:
+def month_end_panel(spark: SparkSession, source: Source) -> DataFrame:
     """A real-time panel: each series' newest figure at every month end."""
-    return lookups.month_end_panel(Models.of(spark, folder).versions)
+    return lookups.month_end_panel(Models.of(spark, source).versions)
 
 
-def headline_as_of(spark: SparkSession, folder: str, day: date = AS_OF_DAYS[0]) -> DataFrame:
+def headline_as_of(spark: SparkSession, source: Source, day: date = AS_OF_DAYS[0]) -> DataFrame:
     """Every headline as it read on one day, next to how it reads now."""
-    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    versions, tracked = Models.of(spark, source).prepare("versions", "tracked")
     return headlines.headline_as_of(versions, tracked, day)
 
 
-def headline_history(spark: SparkSession, folder: str) -> DataFrame:
+def headline_history(spark: SparkSession, source: Source) -> DataFrame:
     """The version history of the headlines themselves."""
-    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    versions, tracked = Models.of(spark, source).prepare("versions", "tracked")
     return headlines.headline_history(versions, tracked)

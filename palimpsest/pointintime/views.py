@@ -28,7 +28,9 @@ def vintage_matrix(versions: DataFrame, days: Iterable[date]) -> DataFrame:
     """Every observation with a column ``value_yyyymmdd`` for each day, and ``value_now``."""
     columns = {f"value_{day:%Y%m%d}": day_literal(day) for day in days} | {"value_now": open_end()}
     values = versions.groupBy(*OBSERVATION_KEY).agg(*[known_on(on).alias(name) for name, on in columns.items()])
-    return values.withColumn("distinct_values", F.size(F.array_distinct(F.array_compact(F.array(*columns)))))
+    # Array functions tell -0.0 from 0.0, unless zero is added first.
+    numbers = F.array_compact(F.array(*[F.col(name) + 0.0 for name in columns]))
+    return values.withColumn("distinct_values", F.size(F.array_distinct(numbers)))
 
 
 def vintage_diff(versions: DataFrame, first_day: date, second_day: date) -> DataFrame:
@@ -51,14 +53,11 @@ def vintage_diff(versions: DataFrame, first_day: date, second_day: date) -> Data
     )
 
 
-def earlier_full_pull(versions: DataFrame, release_days: DataFrame) -> DataFrame:
-    """Every series as a full pull would have shown it on the eve of its newest release.
-
-    ``release_days`` holds the ``series_id, valid_from`` of all versions, repeats allowed.
-    """
+def earlier_full_pull(versions: DataFrame) -> DataFrame:
+    """Every series as a full pull would have shown it on the eve of its newest release. Reads ``versions`` twice."""
     newest_first = Window.partitionBy("series_id").orderBy(F.desc("valid_from"))
     last_two = (
-        release_days.select("series_id", "valid_from")
+        versions.select("series_id", "valid_from")
         .distinct()
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") <= 2)

@@ -67,7 +67,10 @@ def shadowed_full_pulls(observations: DataFrame) -> DataFrame:
 
 
 def missing_periods(versions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The periods that a series skips. They are generated from each step between stored neighbours."""
+    """The periods that a series skips, generated from each step between two stored neighbours.
+
+    The window holds a series' distinct periods, which the calendar bounds.
+    """
     supported = catalog.where(F.col("frequency").isin(*FREQUENCIES)).select("series_id", "frequency")
     periods = Dimension(supported, "series_id").join(versions.select(*OBSERVATION_KEY).distinct())
     calendar = Window.partitionBy("series_id").orderBy("observation_date")

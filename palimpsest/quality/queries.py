@@ -1,4 +1,4 @@
-"""The data tests and audits of a folder of inputs, one at a time or as a suite.
+"""The data tests and audits, one at a time or as a suite.
 
 Functions that take a lake also leave a report in it; without one they use a scratch lake.
 """
@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.models import publish
-from palimpsest.models.graph import Models
+from palimpsest.models.graph import Models, Source, inputs_of
 from palimpsest.quality import audits, checks, freshness, history, suite
-from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 from palimpsest.sources.workspace import checkpoint
 
@@ -25,62 +24,62 @@ FRESHNESS_CHECKS = (
 )
 
 
-def data_test_suite(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def data_test_suite(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Every data test with its number of violations. The report adds examples."""
-    lake, models = lake or Lake.scratch(spark), Models.of(spark, folder)
+    lake, models = lake or Lake.scratch(spark), Models.of(spark, source)
     models.stage_versions()
     suite.run_suite(lake, models)
     return lake.report(suite.REPORT).read().select("check_name", "violations", "passed")
 
 
-def check_required_fields(spark: SparkSession, folder: str) -> DataFrame:
+def check_required_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in input columns that must be filled."""
-    return checks.required_fields(Models.of(spark, folder))
+    return checks.required_fields(Models.of(spark, source))
 
 
-def check_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def check_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that occur twice in snapshots, calendars, metadata or the hand-kept lists."""
-    return checks.duplicate_keys(Models.of(spark, folder))
+    return checks.duplicate_keys(Models.of(spark, source))
 
 
-def check_reference_data(spark: SparkSession, folder: str) -> DataFrame:
+def check_reference_data(spark: SparkSession, source: Source) -> DataFrame:
     """Unsupported frequencies and measures, and series without a measure."""
-    return checks.reference_data(Models.of(spark, folder))
+    return checks.reference_data(Models.of(spark, source))
 
 
-def check_version_dates(spark: SparkSession, folder: str) -> DataFrame:
+def check_version_dates(spark: SparkSession, source: Source) -> DataFrame:
     """Versions that end before they start or predate their period."""
-    return checks.version_dates(Models.of(spark, folder))
+    return checks.version_dates(Models.of(spark, source))
 
 
-def check_contiguous_versions(spark: SparkSession, folder: str) -> DataFrame:
+def check_contiguous_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Overlaps and holes between an observation's versions."""
-    return checks.contiguous_versions(Models.of(spark, folder))
+    return checks.contiguous_versions(Models.of(spark, source))
 
 
-def check_one_current_version(spark: SparkSession, folder: str) -> DataFrame:
+def check_one_current_version(spark: SparkSession, source: Source) -> DataFrame:
     """Observations without exactly one open version."""
-    return checks.one_current_version(Models.of(spark, folder))
+    return checks.one_current_version(Models.of(spark, source))
 
 
-def check_versions_differ(spark: SparkSession, folder: str) -> DataFrame:
+def check_versions_differ(spark: SparkSession, source: Source) -> DataFrame:
     """Versions that revise nothing."""
-    return checks.versions_differ(Models.of(spark, folder))
+    return checks.versions_differ(Models.of(spark, source))
 
 
-def check_versions_on_vintages(spark: SparkSession, folder: str) -> DataFrame:
+def check_versions_on_vintages(spark: SparkSession, source: Source) -> DataFrame:
     """Versions that start off their series' release calendar."""
-    return checks.versions_on_vintages(Models.of(spark, folder))
+    return checks.versions_on_vintages(Models.of(spark, source))
 
 
-def check_vintages_start_versions(spark: SparkSession, folder: str) -> DataFrame:
+def check_vintages_start_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Release days that brought no version."""
-    return checks.vintages_start_versions(Models.of(spark, folder))
+    return checks.vintages_start_versions(Models.of(spark, source))
 
 
-def check_gold_tables(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def check_gold_tables(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Observations that gold lacks or dates wrongly. The report counts both layers' observations."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     models.stage_versions()
     coverage = checkpoint(checks.gold_coverage(models))
     silver, gold = coverage.agg(F.count("*"), F.count("in_gold")).first()
@@ -88,68 +87,68 @@ def check_gold_tables(spark: SparkSession, folder: str, lake: Lake | None = None
     return _reported(lake, "check_gold_tables", faults, silver_observations=silver, gold_observations=gold)
 
 
-def check_snapshot_partitions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def check_snapshot_partitions(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Snapshots filed under the wrong vintage. The report tells how many were checked."""
-    partitions = checkpoint(checks.stored_partitions(Models.of(spark, folder)))
+    partitions = checkpoint(checks.stored_partitions(Models.of(spark, source)))
     misfiled = checks.misfiled_partitions(partitions)
     return _reported(lake, "check_snapshot_partitions", misfiled, partitions_checked=partitions.count())
 
 
-def check_table_structure(spark: SparkSession, folder: str) -> DataFrame:
+def check_table_structure(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls and repeated keys in the silver and gold tables, as written and read back."""
-    lake, models = Lake.scratch(spark), Models.of(spark, folder)
+    lake, models = Lake.scratch(spark), Models.of(spark, source)
     publish.publish_tables(lake, models)
     return checks.table_structure(models)
 
 
-def history_rewrites(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def history_rewrites(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Where the source now tells its past differently than an older snapshot did."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return _reported(lake, "history_rewrites", history.history_rewrites(models.older, models.versions))
 
 
-def backdated_versions(spark: SparkSession, folder: str) -> DataFrame:
+def backdated_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Versions that were slipped into the past after a snapshot of it had been taken."""
-    models = Models.of(spark, folder)
+    models = Models.of(spark, source)
     return history.backdated_versions(models.older, models.versions)
 
 
-def audit_snapshot_digests(spark: SparkSession, folder: str) -> DataFrame:
+def audit_snapshot_digests(spark: SparkSession, source: Source) -> DataFrame:
     """Snapshots that have lost, gained or changed a row since they were written."""
-    return audits.altered_snapshots(Inputs(spark, folder))
+    return audits.altered_snapshots(inputs_of(spark, source))
 
 
-def interrupted_writes(spark: SparkSession, folder: str) -> DataFrame:
+def interrupted_writes(spark: SparkSession, source: Source) -> DataFrame:
     """Series whose metadata, calendar and observations are out of step."""
-    return audits.interrupted_writes(Inputs(spark, folder))
+    return audits.interrupted_writes(inputs_of(spark, source))
 
 
-def shadowed_full_pulls(spark: SparkSession, folder: str) -> DataFrame:
+def shadowed_full_pulls(spark: SparkSession, source: Source) -> DataFrame:
     """Series in which a rebuilt past snapshot outranks the full pull."""
-    return audits.shadowed_full_pulls(Inputs(spark, folder)["raw_observations"])
+    return audits.shadowed_full_pulls(inputs_of(spark, source)["raw_observations"])
 
 
-def missing_periods(spark: SparkSession, folder: str) -> DataFrame:
+def missing_periods(spark: SparkSession, source: Source) -> DataFrame:
     """Weeks, months and quarters that a series skips."""
-    models = Models.of(spark, folder)
-    return audits.missing_periods(models.newest, models.catalog)
+    models = Models.of(spark, source)
+    return audits.missing_periods(models.versions, models.catalog)
 
 
-def identical_series(spark: SparkSession, folder: str) -> DataFrame:
+def identical_series(spark: SparkSession, source: Source) -> DataFrame:
     """Series that are stored under more than one id."""
-    return audits.identical_series(Models.of(spark, folder).versions)
+    return audits.identical_series(Models.of(spark, source).stage_versions())
 
 
 def source_freshness(
-    spark: SparkSession, folder: str, checked_at: Iterable[datetime] = FRESHNESS_CHECKS
+    spark: SparkSession, source: Source, checked_at: Iterable[datetime] = FRESHNESS_CHECKS
 ) -> DataFrame:
     """How stale each raw table is at the given instants."""
-    return freshness.source_freshness(Inputs(spark, folder), checked_at)
+    return freshness.source_freshness(inputs_of(spark, source), checked_at)
 
 
-def overdue_releases(spark: SparkSession, folder: str, day: date = FRESHNESS_CHECKS[0].date()) -> DataFrame:
+def overdue_releases(spark: SparkSession, source: Source, day: date = FRESHNESS_CHECKS[0].date()) -> DataFrame:
     """Series that have gone quiet by the standard of their own release calendar."""
-    return freshness.overdue_releases(Models.of(spark, folder).calendar, day)
+    return freshness.overdue_releases(Models.of(spark, source).calendar, day)
 
 
 def _reported(lake: Lake | None, check_name: str, violations: DataFrame, **figures: int) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The life of observations, read off the silver table."""
+"""The life of observations, read off the silver table.
+
+Versions are reduced by observation or by release day first. A window over a series comes only after
+that, when the calendar bounds its rows.
+"""
 
 from __future__ import annotations
 

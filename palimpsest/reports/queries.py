@@ -1,115 +1,114 @@
-"""Reports on a folder of inputs."""
+"""Ready-made reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palimpsest.models.graph import Models
+from palimpsest.models.graph import Models, Source, inputs_of
 from palimpsest.reports import archive, histories, rebasing, revisions
-from palimpsest.sources.inputs import Inputs
 
 
-def bronze_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Snapshots, rows and vintages that the archive holds for each table and series."""
-    return archive.bronze_inventory(Inputs(spark, folder))
+    return archive.bronze_inventory(inputs_of(spark, source))
 
 
-def approx_lake_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_lake_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of how much distinct content lies in the ever-repeating snapshots."""
-    return archive.approximate_counts(Inputs(spark, folder)["raw_observations"])
+    return archive.approximate_counts(inputs_of(spark, source)["raw_observations"])
 
 
-def snapshot_deltas(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_deltas(spark: SparkSession, source: Source) -> DataFrame:
     """What each full pull changed against the one before."""
-    return archive.snapshot_deltas(Models.of(spark, folder).typed)
+    return archive.snapshot_deltas(Models.of(spark, source).typed)
 
 
-def metadata_changes(spark: SparkSession, folder: str) -> DataFrame:
+def metadata_changes(spark: SparkSession, source: Source) -> DataFrame:
     """When series were renamed or changed their units, frequency or adjustment."""
-    return archive.metadata_changes(Inputs(spark, folder)["raw_series"])
+    return archive.metadata_changes(inputs_of(spark, source)["raw_series"])
 
 
-def silver_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def silver_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """Versions, observations and release days, per series and in all."""
-    return histories.silver_inventory(Models.of(spark, folder).versions)
+    return histories.silver_inventory(Models.of(spark, source).versions)
 
 
-def observation_histories(spark: SparkSession, folder: str) -> DataFrame:
+def observation_histories(spark: SparkSession, source: Source) -> DataFrame:
     """Each observation's versions in order, in one row."""
-    return histories.observation_histories(Models.of(spark, folder).versions)
+    return histories.observation_histories(Models.of(spark, source).versions)
 
 
-def successive_estimates(spark: SparkSession, folder: str) -> DataFrame:
+def successive_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """The first, second and third estimate of each observation, and today's."""
-    return histories.successive_estimates(Models.of(spark, folder).versions)
+    return histories.successive_estimates(Models.of(spark, source).versions)
 
 
-def withdrawn_spells(spark: SparkSession, folder: str) -> DataFrame:
+def withdrawn_spells(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which an observation had no published value."""
-    return histories.withdrawn_spells(Models.of(spark, folder).versions)
+    return histories.withdrawn_spells(Models.of(spark, source).versions)
 
 
-def repair_version_history(spark: SparkSession, folder: str) -> DataFrame:
+def repair_version_history(spark: SparkSession, source: Source) -> DataFrame:
     """A version history without overlaps, holes and repeats."""
-    return histories.repaired_history(Models.of(spark, folder).versions)
+    return histories.repaired_history(Models.of(spark, source).versions)
 
 
-def release_contents(spark: SparkSession, folder: str) -> DataFrame:
+def release_contents(spark: SparkSession, source: Source) -> DataFrame:
     """The new periods, revisions and withdrawals of every release."""
-    return histories.release_contents(Models.of(spark, folder).versions)
+    return histories.release_contents(Models.of(spark, source).versions)
 
 
-def publication_lags(spark: SparkSession, folder: str) -> DataFrame:
+def publication_lags(spark: SparkSession, source: Source) -> DataFrame:
     """How long first figures take to appear."""
-    return histories.publication_lags(Models.of(spark, folder).versions)
+    return histories.publication_lags(Models.of(spark, source).versions)
 
 
-def rebasing_events(spark: SparkSession, folder: str) -> DataFrame:
+def rebasing_events(spark: SparkSession, source: Source) -> DataFrame:
     """Releases that moved nearly a whole history by one factor."""
-    return rebasing.rebasing_events(Models.of(spark, folder).versions)
+    return rebasing.rebasing_events(Models.of(spark, source).versions)
 
 
-def rebased_versions(spark: SparkSession, folder: str) -> DataFrame:
+def rebased_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Old versions restated on today's base, so that levels compare across vintages."""
-    return rebasing.rebased_versions(Models.of(spark, folder).stage_versions())
+    return rebasing.rebased_versions(Models.of(spark, source).stage_versions())
 
 
-def revision_vs_rebasing(spark: SparkSession, folder: str) -> DataFrame:
+def revision_vs_rebasing(spark: SparkSession, source: Source) -> DataFrame:
     """The change in each level beside the revision of its growth."""
-    return rebasing.revision_vs_rebasing(Models.of(spark, folder).compared)
+    return rebasing.revision_vs_rebasing(Models.of(spark, source).compared)
 
 
-def revision_overview(spark: SparkSession, folder: str) -> DataFrame:
+def revision_overview(spark: SparkSession, source: Source) -> DataFrame:
     """Series compared by measure: which always revise, which never, which most often."""
-    return revisions.revision_overview(Models.of(spark, folder).summary)
+    return revisions.revision_overview(Models.of(spark, source).summary)
 
 
-def largest_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def largest_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """The five largest revisions among each series' mature observations."""
-    return revisions.largest_revisions(Models.of(spark, folder).mature)
+    return revisions.largest_revisions(Models.of(spark, source).mature)
 
 
-def sign_flips(spark: SparkSession, folder: str) -> DataFrame:
+def sign_flips(spark: SparkSession, source: Source) -> DataFrame:
     """How often first releases had the wrong sign."""
-    return revisions.sign_flips(Models.of(spark, folder).revisions)
+    return revisions.sign_flips(Models.of(spark, source).revisions)
 
 
-def revision_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
+def revision_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
     """How revisions build up over a month, a quarter, a year and three years."""
-    versions, tracked = Models.of(spark, folder).prepare("versions", "tracked")
+    versions, tracked = Models.of(spark, source).prepare("versions", "tracked")
     return revisions.revision_by_horizon(versions, tracked)
 
 
-def approx_revision_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_revision_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of growth revisions across the lake, by frequency and year."""
-    return revisions.revision_quantiles(Models.of(spark, folder).compared)
+    return revisions.revision_quantiles(Models.of(spark, source).compared)
 
 
-def robust_revision_bias(spark: SparkSession, folder: str) -> DataFrame:
+def robust_revision_bias(spark: SparkSession, source: Source) -> DataFrame:
     """An outlier-proof estimate of how high or low each series' first releases run."""
-    return revisions.robust_revision_bias(Models.of(spark, folder).mature)
+    return revisions.robust_revision_bias(Models.of(spark, source).mature)
 
 
-def news_or_noise(spark: SparkSession, folder: str) -> DataFrame:
+def news_or_noise(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each series' first figures can be taken at face value, or foretell their own revision."""
-    return revisions.news_or_noise(Models.of(spark, folder).mature)
+    return revisions.news_or_noise(Models.of(spark, source).mature)

@@ -1,4 +1,8 @@
-"""Telling a change of base, which moves every level by one factor, from real revision."""
+"""Telling a change of base, which moves every level by one factor, from real revision.
+
+A release holds at most one version per period and a series at most one release per day, so the
+calendar bounds the medians and windows here.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Reports on the gold tables: how large, how dangerous and how slow revisions are."""
+"""Reports on the gold tables: how large, how dangerous and how slow revisions are.
+
+Gold has one row per period, so the calendar bounds every group that spans one series.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The three file operations that DataFrames don't offer, on any file system that Spark can reach."""
+"""The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)

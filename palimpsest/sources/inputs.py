@@ -31,7 +31,7 @@ class Inputs:
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self._escaped}/{table}.parquet")
 
     def __contains__(self, table: str) -> bool:
-        return table in self._given or files.exists(self.spark, f"{self.folder}/{table}.parquet")
+        return table in self._given or files.exists(self.spark, self._path(table))
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, or no rows if the folder lacks it."""
@@ -44,5 +44,10 @@ class Inputs:
     def stream(self, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The folder's table as a stream: its files now, and those that are added later."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        if files.is_folder(self.spark, self._path(table)):
+            reader = reader.option("basePath", self._path(table))
         # A file stream takes a plain path for a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{self._escaped}/{{{table}}}.parquet")
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"

@@ -26,6 +26,7 @@ from palimpsest.concurrency import run_together
 from palimpsest.operators.joins import Dimension
 from palimpsest.sources import files
 from palimpsest.sources.schemas import no_rows
+from palimpsest.sources.workspace import row_group_options
 
 # Readers pay for every upsert since the last full write; at this many the table is written anew.
 UPSERTS_BEFORE_REWRITE = 32
@@ -106,7 +107,7 @@ class LakeTable:
         return written
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded and abandoned writes, which a retention job may expire."""
+        """Folders of superseded and abandoned writes, which may be expired while no job uses the table."""
         used = {f"write={write.number}" for write in self._in_force()}
         return [
             f"{self.path}/{part}/{name}"
@@ -124,7 +125,8 @@ class LakeTable:
         rows = self._conform(rows)
         ordered = rows.orderBy(*self.order_by) if self.order_by else rows
         folder = f"{self.path}/rows/write={number}"
-        ordered.write.parquet(folder, partitionBy=list(self.partition_by), compression="zstd")
+        writer = ordered.write.options(**row_group_options(rows))
+        writer.parquet(folder, partitionBy=list(self.partition_by), compression="zstd")
         return number
 
     def _read_back(self, number: int, rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType
 
 _SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
@@ -45,5 +46,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now into Parquet. Suits large results whose readers each need a part."""
     path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**row_group_options(rows)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def row_group_options(rows: DataFrame) -> dict[str, int]:
+    """Parquet options that keep row groups small where one row may hold a large array.
+
+    A reader unpacks thousands of rows at a time, but never more than a row group.
+    """
+    if not any(isinstance(field.dataType, ArrayType) for field in rows.schema):
+        return {}
+    return {
+        "parquet.block.size": 8 * 1024 * 1024,
+        "parquet.page.size.row.check.min": 1,
+        "parquet.page.size.row.check.max": 16,
+    }

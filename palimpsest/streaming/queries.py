@@ -9,53 +9,52 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palimpsest.models.graph import Models
+from palimpsest.models.graph import Models, Source, inputs_of
 from palimpsest.quality.queries import FRESHNESS_CHECKS
-from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 from palimpsest.streaming import feed, pages, snapshots
 
 
-def stream_ingest_pages(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The snapshots that streaming the landed responses adds to bronze."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     pages.start_ingest(lake, inputs.stream("api_pages"), inputs).awaitTermination()
     return pages.ingested_snapshots(lake)
 
 
-def stream_silver_refresh(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def stream_silver_refresh(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The silver table, maintained from a stream of raw snapshots."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     snapshots.start_silver_refresh(lake, inputs.stream("raw_observations")).awaitTermination()
     return lake.versions.read()
 
 
 def stream_series_freshness(
-    spark: SparkSession, folder: str, lake: Lake | None = None, checked_at: datetime = FRESHNESS_CHECKS[0]
+    spark: SparkSession, source: Source, lake: Lake | None = None, checked_at: datetime = FRESHNESS_CHECKS[0]
 ) -> DataFrame:
     """Every series' newest release and last full pull, and whether it has stalled."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     snapshots.start_series_freshness(lake, inputs.stream("raw_observations")).awaitTermination()
     return snapshots.series_freshness(lake, checked_at)
 
 
-def stream_feed_revisions(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def stream_feed_revisions(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Each observation's first and latest value according to the feed."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     feed.start_feed_revisions(lake, inputs.stream("release_feed")).awaitTermination()
     return feed.feed_revisions(lake).read()
 
 
-def stream_release_activity(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def stream_release_activity(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The feed's volume, late arrivals, withdrawals and malformed messages, day by day."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     feed.start_release_activity(lake, inputs.stream("release_feed")).awaitTermination()
     return feed.release_activity(lake).read()
 
 
-def stream_rewrite_alerts(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+def stream_rewrite_alerts(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The feed's messages that contradict the stored history."""
-    lake, inputs = lake or Lake.scratch(spark), Inputs(spark, folder)
+    lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     versions = Models(lake.extend(inputs)).stage_versions()
     feed.start_rewrite_alerts(lake, inputs.stream("release_feed"), versions).awaitTermination()
     return feed.rewrite_alerts(lake).read()

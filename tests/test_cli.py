@@ -4,6 +4,7 @@ import pytest
 
 from palimpsest.cli import main
 from palimpsest.sources.inputs import Inputs
+from palimpsest.streaming.queries import stream_silver_refresh
 from tests.builders import OPEN, full_pull, item, landed_pull, measure, rows_of, together, write_tables
 from tests.comparing import assert_same_rows
 
@@ -34,12 +35,14 @@ def test_a_lake_grows_from_nothing_and_passes_its_tests(spark, lake, run, tmp_pa
     view = spark.read.parquet(str(tmp_path / "view"))
     assert view.count() == 61
     assert_same_rows(spark.read.parquet(str(tmp_path / "sql")), view)
+    assert run("query", "as_of_view", "day=2020-03-01", "--output", tmp_path / "query") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "query")).where("series_id = 'SAMPLE1'"), view)
 
+    built = lake.versions.read()
     assert run("export", tmp_path / "export") == 0
-    assert run("--inputs", tmp_path / "export", "query", "observation_versions", "--output", tmp_path / "silver") == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "silver")), lake.versions.read())
+    assert_same_rows(stream_silver_refresh(spark, str(tmp_path / "export")), built)
     assert run("merge-snapshots", tmp_path / "export/raw_observations.parquet") == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "silver")), lake.versions.read())
+    assert_same_rows(lake.versions.read(), built)
 
     assert run("compact") == 0
     assert run("train") == 0

@@ -37,6 +37,12 @@ def test_views_take_any_days(spark):
     assert rows_of(then, "headline", "headline_now") == [(None, None), (25.0, 50.0)]
 
 
+def test_a_negative_zero_is_no_other_value_than_zero(spark):
+    history = [("2023-11-01", "2023-12-10", "2024-01-31", -0.0), ("2023-11-01", "2024-02-01", OPEN, 0.0)]
+    matrix = views.vintage_matrix(versions_of(spark, history), [day("2024-01-01")])
+    assert rows_of(matrix, "distinct_values") == [(1,)]
+
+
 def test_a_headline_moves_when_either_period_is_revised(spark):
     history = headlines.headline_history(versions_of(spark, HISTORY), tracked_as(spark, "change"))
     assert rows_of(history, "valid_from", "valid_to", "headline") == [
