@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.ingest import pages, snapshots, verdicts
 from palimpsest.models.graph import Source, inputs_of
+from palimpsest.operators.joins import Dimension
 from palimpsest.operators.snapshots import stored_vintages
 from palimpsest.quality.rules import duplicate_keys
 from palimpsest.sources.inputs import Inputs
@@ -36,7 +37,7 @@ def landed_metadata(spark: SparkSession, source: Source) -> DataFrame:
 def pull_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each pull is current, refused, failed or accepted, and why."""
     inputs = inputs_of(spark, source)
-    judged = _judge(inputs, pages.counting_pages(pages.parse_pages(inputs["api_pages"])))
+    judged = _decide(inputs, pages.counting_pages(pages.parse_pages(inputs["api_pages"])))
     return judged.select("pull_id", "series_id", "verdict", "reason", "newest_vintage")
 
 
@@ -45,7 +46,7 @@ def pull_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     inputs = inputs_of(spark, source)
     parsed = stage(pages.parse_pages(inputs["api_pages"]))
     counting = pages.counting_pages(parsed)
-    judged = checkpoint(_judge(inputs, counting))
+    judged = checkpoint(_decide(inputs, counting))
     offered = snapshots.offered_snapshots(parsed, snapshots.accepted_pages(judged, counting), judged)
     return offered.select(
         "pull_id",
@@ -72,5 +73,6 @@ def _parse(inputs: Inputs, *endpoints: str) -> DataFrame:
     return pages.parse_pages(inputs["api_pages"].where(F.col("endpoint").isin(*endpoints)))
 
 
-def _judge(inputs: Inputs, counting: DataFrame) -> DataFrame:
-    return verdicts.pull_verdicts(inputs["pulls"], counting, stored_vintages(inputs[OBSERVATIONS.table]))
+def _decide(inputs: Inputs, counting: DataFrame) -> DataFrame:
+    stored = Dimension(stored_vintages(inputs[OBSERVATIONS.table]), "series_id")
+    return verdicts.pull_verdicts(inputs["pulls"], counting, stored)

@@ -14,6 +14,7 @@ from palimpsest.sources.workspace import checkpoint
 
 KINDS = 4
 
+_MIN_TASKS = 8
 _SERIES_PER_TASK = 1_000_000
 
 
@@ -35,6 +36,7 @@ def profile_clusters(summary: DataFrame, kinds: int = KINDS) -> DataFrame:
     points = VectorAssembler(inputCols=list(traits), outputCol="features").transform(profiles.withColumns(scores))
 
     # The starting centres are drawn by position, so equal input needs a layout that is always the same.
-    laid_out = points.repartition(math.ceil(count / _SERIES_PER_TASK), "series_id").sortWithinPartitions("series_id")
+    tasks = max(_MIN_TASKS, math.ceil(count / _SERIES_PER_TASK))
+    laid_out = points.repartition(tasks, "series_id").sortWithinPartitions("series_id")
     model = KMeans(k=kinds, seed=1, maxIter=300, tol=1e-6, predictionCol="cluster").fit(laid_out)
     return model.transform(points).drop("features")

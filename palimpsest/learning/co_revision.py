@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from palimpsest.operators.components import component_roots
 from palimpsest.operators.correlation import correlation_links
 from palimpsest.operators.joins import Dimension
-from palimpsest.sources.workspace import checkpoint, stage
+from palimpsest.sources.workspace import stage
 
 MIN_SHARED_PERIODS = 24
 MIN_CORRELATION = 0.6
@@ -20,28 +20,22 @@ def co_revision_groups(compared: DataFrame, lists: DataFrame) -> DataFrame:
     Two series are linked if they are on one list, have one frequency, and their revisions correlate.
     A group is everything that chains of links connect, across lists too.
     """
-    point = F.struct(F.unix_date("observation_date").alias("day"), "revision")
-    # One element per period of a series, so the calendar bounds the array.
-    paths = compared.groupBy("series_id", "frequency").agg(
-        F.collect_list(F.when(F.col("revision").isNotNull(), point)).alias("points")
-    )
-    memberships = lists.groupBy("series_id").agg(F.collect_set("list_name").alias("lists"))
-    groups = F.transform("lists", lambda name: F.to_json(F.array(name, F.col("frequency"))))
-    members = stage(
-        paths.join(memberships, "series_id", "left").select(
-            F.col("series_id").alias("member"),
-            F.when(F.col("frequency").isNotNull(), groups).alias("groups"),
-            F.col("points.day").alias("days"),
-            F.col("points.revision").alias("values"),
-        )
+    point = F.when(F.col("revision").isNotNull(), F.struct(F.unix_date("observation_date").alias("day"), "revision"))
+    # One element per period of a series, so the calendar bounds the arrays.
+    paths = stage(
+        compared.groupBy(F.col("series_id").alias("member"), "frequency")
+        .agg(F.collect_list(point).alias("points"))
+        .select("member", "frequency", F.col("points.day").alias("days"), F.col("points.revision").alias("values"))
     )
+    entries = lists.distinct().withColumnRenamed("series_id", "member").join(paths.dropna(subset="frequency"), "member")
+    memberships = entries.select("member", F.to_json(F.array("list_name", "frequency")).alias("group"))
 
-    found = checkpoint(correlation_links(members, MIN_SHARED_PERIODS, MIN_CORRELATION))
+    found = correlation_links(paths, memberships, MIN_SHARED_PERIODS, MIN_CORRELATION)
     links = found.groupBy(F.col("member").alias("series_id")).agg(F.sum("links").alias("links"))
     roots = component_roots(found, "member", "connected_to").toDF("series_id", "group_id")
     sizes = Dimension(roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")), "group_id")
     grouped = (
-        members.select(F.col("member").alias("series_id"))
+        paths.select(F.col("member").alias("series_id"))
         .join(roots, "series_id", "left")
         .join(links, "series_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "series_id"))

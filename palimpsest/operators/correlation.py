@@ -4,117 +4,159 @@ A group is cut into blocks, and each pair of blocks is a tile that one task work
 products. So a very large group spreads over many tasks of bounded size. A tile reports no pairs either,
 since a group of near copies has quadratically many: for each member it gives the number of its links
 and the smallest member that it is connected to.
+
+Two members may share several groups, and their link counts in the first of them. To tell which that
+is, a member carries the names of its first groups along. In the groups beyond those, the links of such
+a rare member are reported one by one and their repeats are dropped afterwards.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.functions.headline import TOLERANCE
 from palimpsest.operators.joins import Dimension
+from palimpsest.sources.workspace import checkpoint
 
 BLOCK_SIZE = 512
+GROUPS_CARRIED = 32
+
+# Tasks bring this module's functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def correlation_links(members: DataFrame, min_shared: int, min_correlation: float) -> DataFrame:
+def correlation_links(paths: DataFrame, memberships: DataFrame, min_shared: int, min_correlation: float) -> DataFrame:
     """Summaries ``member, links, connected_to`` of the links within groups, several per member.
 
-    ``members`` has one row per ``member`` (text), with the text array ``groups`` and the equally
-    long arrays ``days`` (int) and ``values``; it is read twice. Two members are linked if they share
-    a group and ``min_shared`` days on which both vary and correlate by at least ``min_correlation``.
-    A member's ``links`` add up to its distinct partners, and the pairs of ``member`` and
-    ``connected_to`` have the same connected components as the links.
+    ``paths`` has one row per ``member`` (text) with the equally long arrays ``days`` and ``values``, and
+    ``memberships`` has distinct pairs of ``member`` and ``group`` (text). Two members are linked if they
+    share a group and ``min_shared`` days on which both vary and correlate by at least ``min_correlation``.
+    A member's ``links`` add up to its distinct partners, and the pairs of ``member`` and ``connected_to``
+    have the same connected components as the links.
     """
 
-    # The tile's steps are closures, so that executors don't need this package installed.
-    def as_matrix(tile: pd.DataFrame) -> np.ndarray:
-        days, columns = np.unique(np.concatenate(tile["days"].to_list()), return_inverse=True)
-        matrix = np.full((len(tile), len(days)), np.nan)
-        rows = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-        matrix[rows, columns] = np.concatenate(tile["values"].to_list())
-        return matrix
-
-    def exact_links(one: np.ndarray, others: np.ndarray) -> np.ndarray:
-        shared = ~np.isnan(one) & ~np.isnan(others)
-        x, y = np.where(shared, one, np.nan), np.where(shared, others, np.nan)
-        x, y = x - np.nanmean(x, axis=1, keepdims=True), y - np.nanmean(y, axis=1, keepdims=True)
-        spread_x, spread_y = np.sqrt(np.nanmean(x * x, axis=1)), np.sqrt(np.nanmean(y * y, axis=1))
-        together = np.nanmean(x * y, axis=1) >= min_correlation * spread_x * spread_y
-        return (spread_x > TOLERANCE) & (spread_y > TOLERANCE) & together
-
-    def links_between(left: np.ndarray, right: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        x, y = np.nan_to_num(left), np.nan_to_num(right).T
-        has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right).T
-        shared = has_x @ has_y
-        days = np.maximum(shared, 1)
-        mean_x, mean_y = x @ has_y / days, has_x @ y / days
-        square_x, square_y = x**2 @ has_y / days, has_x @ y**2 / days
-        allowed = allowed & (shared >= min_shared) & (np.minimum(square_x, square_y) > TOLERANCE**2)
-        var_x, var_y = square_x - mean_x**2, square_y - mean_y**2
-        spread = np.sqrt(np.abs(var_x * var_y))
-        excess = x @ y / days - mean_x * mean_y - min_correlation * spread
-        # Sums of squares lose digits where a member hardly varies. Those pairs, and the close
-        # calls, are decided again on centred values.
-        steady = (var_x < 1e-6 * square_x + 2 * TOLERANCE**2) | (var_y < 1e-6 * square_y + 2 * TOLERANCE**2)
-        doubtful = allowed & (steady | ~(np.abs(excess) > 1e-6 * spread))
-        linked = allowed & (excess >= 0)
-        for row in np.flatnonzero(doubtful.any(axis=1)):
-            linked[row, doubtful[row]] = exact_links(left[row], right[doubtful[row]])
-        return linked
-
-    def met_before(tile: pd.DataFrame, group: str) -> np.ndarray:
-        """The pairs that share a group which sorts before this one, and are counted there."""
-        met = np.zeros((len(tile), len(tile)), dtype=bool)
-        memberships = tile["groups"].explode()
-        earlier = memberships[memberships < group]
-        for rows in earlier.index.groupby(earlier.to_numpy()).values():
-            met[np.ix_(rows, rows)] = True
-        return met
-
-    def first_connected(linked: np.ndarray) -> np.ndarray:
-        firsts = np.arange(len(linked))
-        while True:
-            lowered = np.minimum(firsts, np.where(linked, firsts, len(linked)).min(axis=1))
-            if (lowered == firsts).all():
-                return firsts
-            firsts = lowered[lowered]
-
-    def summarise_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        group, low, high = key
-        tile = tile.sort_values("member", ignore_index=True)
-        matrix = as_matrix(tile)
-        left, right = np.flatnonzero(tile["block"] == low), np.flatnonzero(tile["block"] == high)
-        allowed = ~met_before(tile, group)[np.ix_(left, right)]
-        linked = np.zeros((len(tile), len(tile)), dtype=bool)
-        linked[np.ix_(left, right)] = links_between(
-            matrix[left], matrix[right], np.triu(allowed, 1) if low == high else allowed
-        )
-        linked = linked | linked.T
-        names = tile["member"].to_numpy()
-        summary = pd.DataFrame(
-            {"member": names, "links": linked.sum(axis=1), "connected_to": names[first_connected(linked)]}
-        )
-        return summary[summary["links"] > 0]
-
-    tiles = _tiles(members.where(F.size("days") >= min_shared))
-    return tiles.groupBy("group", "low", "high").applyInPandas(
-        summarise_tile, "member string, links bigint, connected_to string"
-    )
+    def summarise(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        return _summarise_tile(tile.sort_values("member", ignore_index=True), *key, min_shared, min_correlation)
+
+    tiles = _tiles(paths.where(F.size("days") >= min_shared), checkpoint(memberships))
+    columns = "member string, links bigint, connected_to string, may_repeat boolean"
+    found = checkpoint(tiles.groupBy("group", "low", "high").applyInPandas(summarise, columns))
+    return found.where("not may_repeat").union(found.where("may_repeat").distinct()).drop("may_repeat")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(paths: DataFrame, memberships: DataFrame) -> DataFrame:
     """Each member once for every tile ``group, low, high`` that its block takes part in."""
-    entries = members.withColumn("group", F.explode("groups"))
-    sizes = entries.groupBy("group").count().where(F.col("count") > 1)
-    blocks = sizes.select("group", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks"))
+    carried = (
+        memberships.withColumn("place", F.row_number().over(Window.partitionBy("member").orderBy("group")))
+        .where(F.col("place") <= GROUPS_CARRIED)
+        .groupBy("member")
+        .agg(F.collect_list("group").alias("first_groups"))
+    )
+    sizes = memberships.groupBy("group").count().where(F.col("count") > 1)
+    blocks = Dimension(sizes.select("group", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks")), "group")
     return (
-        Dimension(blocks, "group")
-        .join(entries, spread_by=["member"])
+        blocks.join(memberships, spread_by=["member"])
+        .join(paths.join(carried, "member"), "member")
         .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("blocks", "partner")
     )
+
+
+def _summarise_tile(
+    tile: pd.DataFrame, group: str, low: int, high: int, min_shared: int, min_correlation: float
+) -> pd.DataFrame:
+    matrix = _as_matrix(tile)
+    left, right = np.flatnonzero(tile["block"] == low), np.flatnonzero(tile["block"] == high)
+    unmet = ~_met_before(tile, group)[np.ix_(left, right)]
+    wanted = np.triu(unmet, 1) if low == high else unmet
+    linked = np.zeros((len(tile), len(tile)), dtype=bool)
+    linked[np.ix_(left, right)] = _links(matrix[left], matrix[right], wanted, min_shared, min_correlation)
+    linked = linked | linked.T
+
+    names = tile["member"].to_numpy()
+    carries_group = np.array([group in groups for groups in tile["first_groups"]])
+    surely_first = np.outer(carries_group, carries_group)
+    counted = pd.DataFrame(
+        {
+            "member": names,
+            "links": (linked & surely_first).sum(axis=1),
+            "connected_to": names[_first_connected(linked)],
+            "may_repeat": False,
+        }
+    )
+    one, other = np.nonzero(linked & ~surely_first)
+    listed = pd.DataFrame({"member": names[one], "links": 1, "connected_to": names[other], "may_repeat": True})
+    return pd.concat([counted[linked.any(axis=1)], listed])
+
+
+def _as_matrix(tile: pd.DataFrame) -> np.ndarray:
+    """A row per member and a column per day that at least two members have, NaN where one has no value."""
+    days = np.concatenate(tile["days"].to_list())
+    distinct, counts = np.unique(days, return_counts=True)
+    columns = distinct[counts > 1]
+    rows, kept = np.repeat(np.arange(len(tile)), tile["days"].map(len)), np.isin(days, columns)
+    matrix = np.full((len(tile), len(columns)), np.nan)
+    matrix[rows[kept], np.searchsorted(columns, days[kept])] = np.concatenate(tile["values"].to_list())[kept]
+    return matrix
+
+
+def _met_before(tile: pd.DataFrame, group: str) -> np.ndarray:
+    """The pairs that both carry a group which sorts before this one."""
+    met = np.zeros((len(tile), len(tile)), dtype=bool)
+    carried = tile["first_groups"].explode()
+    earlier = carried[carried < group]
+    for rows in earlier.index.groupby(earlier.to_numpy()).values():
+        met[np.ix_(rows, rows)] = True
+    return met
+
+
+def _links(
+    left: np.ndarray, right: np.ndarray, wanted: np.ndarray, min_shared: int, min_correlation: float
+) -> np.ndarray:
+    """Which of the wanted pairs of rows are linked, each pair over the days that both have."""
+    x, y = np.nan_to_num(left), np.nan_to_num(right).T
+    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right).T
+    shared = has_x @ has_y
+    days = np.maximum(shared, 1)
+    mean_x, mean_y = x @ has_y / days, has_x @ y / days
+    square_x, square_y = x**2 @ has_y / days, has_x @ y**2 / days
+    var_x, var_y = square_x - mean_x**2, square_y - mean_y**2
+    spread = np.sqrt(np.abs(var_x * var_y))
+    excess = x @ y / days - mean_x * mean_y - min_correlation * spread
+    comparable = wanted & (shared >= min_shared) & (np.minimum(square_x, square_y) > TOLERANCE**2)
+    linked = comparable & (excess >= 0)
+
+    # Sums of squares lose digits where a member hardly varies. Those pairs, and the close calls, are
+    # decided again on centred values.
+    steady = (var_x < 1e-6 * square_x + 2 * TOLERANCE**2) | (var_y < 1e-6 * square_y + 2 * TOLERANCE**2)
+    doubtful = comparable & (steady | ~(np.abs(excess) > 1e-6 * spread))
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        linked[row, doubtful[row]] = _centred_links(left[row], right[doubtful[row]], min_correlation)
+    return linked
+
+
+def _centred_links(one: np.ndarray, others: np.ndarray, min_correlation: float) -> np.ndarray:
+    shared = ~np.isnan(one) & ~np.isnan(others)
+    x, y = np.where(shared, one, np.nan), np.where(shared, others, np.nan)
+    x, y = x - np.nanmean(x, axis=1, keepdims=True), y - np.nanmean(y, axis=1, keepdims=True)
+    spread_x, spread_y = np.sqrt(np.nanmean(x * x, axis=1)), np.sqrt(np.nanmean(y * y, axis=1))
+    together = np.nanmean(x * y, axis=1) >= min_correlation * spread_x * spread_y
+    return (spread_x > TOLERANCE) & (spread_y > TOLERANCE) & together
+
+
+def _first_connected(linked: np.ndarray) -> np.ndarray:
+    """For each member, the first one that a chain of links in this tile leads to."""
+    firsts = np.arange(len(linked))
+    while True:
+        lowered = np.minimum(firsts, np.where(linked, firsts, len(linked)).min(axis=1))
+        if (lowered == firsts).all():
+            return firsts
+        firsts = lowered[lowered]

@@ -105,7 +105,8 @@ def snapshot_deltas(typed: DataFrame) -> DataFrame:
 def metadata_changes(metadata: DataFrame) -> DataFrame:
     """Each change of a series' title, frequency, units or seasonal adjustment.
 
-    Rebuilt snapshots are ignored: they file the metadata of their own day under an old vintage.
+    Rebuilt snapshots are ignored: they file the metadata of their own day under an old vintage. The
+    window holds one row per snapshot, and a series gains one only with a release or a changed text.
     """
     pulls = Window.partitionBy("series_id").orderBy("vintage_through", "_ingested_at", "_content_sha256")
     changes = [

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from palimpsest.ingest.pages import counting_pages, parse_pages
-from palimpsest.ingest.snapshots import stored_snapshots
+from palimpsest.ingest.snapshots import newest_stored, stored_snapshots
 from palimpsest.ingest.verdicts import pull_verdicts
 from palimpsest.operators.joins import Dimension, union_all
-from palimpsest.operators.snapshots import stored_vintages
 from palimpsest.plans.ingest import store_accepted
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
-from palimpsest.sources.schemas import DATASETS, OBSERVATIONS
+from palimpsest.sources.schemas import DATASETS
 from palimpsest.sources.workspace import checkpoint
 from palimpsest.streaming.runner import start
 
@@ -28,7 +26,7 @@ def start_ingest(lake: Lake, pages: DataFrame, inputs: Inputs, interval: str | N
     """
     waiting = lake.table("landing/parsed_pages")
     archived = checkpoint(stored_snapshots({dataset: inputs.or_empty(dataset.table) for dataset in DATASETS}))
-    vintages = stored_vintages(archived.where(F.col("dataset") == OBSERVATIONS.name))
+    vintages = newest_stored(archived)
 
     def take_in(landed: DataFrame, batch: str) -> None:
         arrived = waiting.append(parse_pages(landed), once=batch)

@@ -1,6 +1,7 @@
 """Sketches against exact counts, and fitted models against held-out rows."""
 
 import math
+from random import Random
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from tests.builders import frame, rows_of
 from tests.comparing import assert_same_rows, run_sql
 
 KEY = ["series_id", "observation_date"]
+PROFILE = "series_id string, share_revised double, share_sign_flipped double, mean_versions double"
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +108,40 @@ def test_predictions_ignore_row_order_and_what_became_of_the_test_rows(lake, set
     assert_same_rows(one.select(*KEY, one.columns[-1]), other.select(*KEY, one.columns[-1]))
 
 
+def test_a_planted_pattern_is_learnt_and_odd_series_are_scored_or_left_out(spark, lake):
+    random = Random(8)
+    rows = []
+    for name, bias, unit, months in [("LOW", 1, 1, 120), ("HIGH", -1, 1e6, 120), ("SHORT", 1, 1, 30)]:
+        for month in range(120 - months, 120):
+            truth, error = random.gauss(0, 1), random.gauss(0, 1)
+            rows.append((name, month, "change", unit * (truth + error - bias), unit * truth))
+    rows += [("UNREVISED", month, "change", 1.0 * month, 1.0 * month) for month in range(120)]
+    rows += [("ALWAYS ZERO", month, "change", 0.0, random.gauss(0, 1)) for month in range(120)]
+    rows += [("NO PRIOR", month, "value", 50.0, random.gauss(50, 1)) for month in range(120)]
+    schema = "series_id string, month int, measure string, first double, latest double"
+    releases = frame(spark, schema, rows).selectExpr(
+        "series_id",
+        "measure",
+        "add_months(date '2014-01-01', month) as observation_date",
+        "observation_date as first_release_date",
+        "first as first_value",
+        "double(null) as first_prior",
+        "first as first_headline",
+        "latest as latest_headline",
+        "latest - first as revision",
+    )
+
+    forecasts = forecast_revisions(lake, releases).toPandas().set_index("series_id")
+    assert set(forecasts.index) == {"LOW", "HIGH", "ALWAYS ZERO", "NO PRIOR"}
+    assert np.isfinite(forecasts.predicted_revision).all()
+    for name in ("LOW", "HIGH"):
+        actual, predicted = forecasts.revision[name], forecasts.predicted_revision[name]
+        assert ((actual - predicted) ** 2).sum() < 0.6 * (actual**2).sum()
+
+    risks = estimate_flip_risk(lake, releases).toPandas().groupby("series_id").flip_probability.mean()
+    assert risks["ALWAYS ZERO"] == 0 < risks["NO PRIOR"] < 0.05 < min(risks["LOW"], risks["HIGH"])
+
+
 def test_series_that_never_flip_get_a_negligible_risk(lake, settled):
     steady = settled.where("first_headline * latest_headline > 0")
     assert estimate_flip_risk(lake, steady).agg(F.max("flip_probability")).first()[0] < 0.01
@@ -127,7 +163,17 @@ def test_clusters_are_tight_settled_and_repeatable(spark, medium):
     assert_same_rows(profile_clusters(spark.createDataFrame(summary).repartition(7)), clustered)
 
 
+def test_four_planted_kinds_are_found_however_unequal_their_sizes(spark):
+    kinds = {"a": (60, 0.0, 0.0, 1.0), "b": (20, 1.0, 0.0, 2.0), "c": (5, 1.0, 0.5, 2.0), "d": (2, 0.5, 0.1, 90.0)}
+    rows = [
+        (f"{kind}{n}", revised, flipped, versions + n % 2 / 100)
+        for kind, (size, revised, flipped, versions) in kinds.items()
+        for n in range(size)
+    ]
+    found = {(row.series_id[0], row.cluster) for row in profile_clusters(frame(spark, PROFILE, rows)).collect()}
+    assert sorted(cluster for _, cluster in found) == [0, 1, 2, 3]
+
+
 def test_series_that_are_all_alike_form_one_cluster(spark):
-    schema = "series_id string, share_revised double, share_sign_flipped double, mean_versions double"
-    clustered = profile_clusters(frame(spark, schema, [(name, 0.1, 0.0, 3.0) for name in "abc"]))
+    clustered = profile_clusters(frame(spark, PROFILE, [(name, 0.1, 0.0, 3.0) for name in "abc"]))
     assert rows_of(clustered.drop("series_id")) == [(0.0, 0.0, 0.0, 0)] * 3

@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
+from palimpsest.definitions import definition
+from palimpsest.reports.archive import partition_inventory
 from palimpsest.sources import folders, tables, workspace
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.measures import load_measures
 from palimpsest.sources.schemas import OBSERVATIONS
 from tests.builders import add_file, frame, rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
 
 SCHEMA = "series_id string, part int, value double"
 
@@ -73,7 +75,9 @@ def test_folders_of_other_writers_are_read_by_name_with_text_ids(spark, tmp_path
 def test_an_export_reads_back_whole_and_never_lands_on_an_existing_path(spark, messy, tmp_path):
     raw, path = Inputs(spark, messy)[OBSERVATIONS.table], str(tmp_path / "export")
     parts = [raw.where("_as_of is not null"), raw.where("_as_of is null").drop("_as_of")]
-    assert_same_rows(folders.export_folders(parts, path, OBSERVATIONS).select(*raw.columns), raw)
+    read_back = folders.export_folders(parts, path, OBSERVATIONS)
+    assert_same_rows(read_back.select(*raw.columns), raw)
+    assert_same_rows(partition_inventory(read_back), run_sql(definition("partition_inventory"), messy))
     with pytest.raises(FileExistsError):
         folders.export_folders(parts, path, OBSERVATIONS)
 
