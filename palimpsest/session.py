@@ -9,31 +9,41 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
+    # Many stages handle one row per series, and would spend their time clearing 64 MB memory pages.
+    "spark.buffer.pageSize": "4m",
+    # A build generates several hundred classes, which a stream or a scheduler's session reuses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or spark-submit says otherwise.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.ui.explainMode": "simple",
     # Snapshots compress about fifty times, so a split holds far more rows than its bytes suggest.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     # For the same reason, broadcast on measured sizes and hardly ever on a file's size.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
-    # Many stages handle one row per series, and would spend their time clearing 64 MB memory pages.
-    "spark.buffer.pageSize": "4m",
-    # A build generates several hundred classes, which a stream or a scheduler's session reuses.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip a join's sorts once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; without ``master`` the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("palimpsest").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("palimpsest").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.conf.getAll
+    for name, value in DEFAULT_SETTINGS.items():
+        if name not in chosen:
+            spark.conf.set(name, value)
+    return spark
