@@ -27,6 +27,7 @@ from palimpsest.pointintime import views
 from palimpsest.quality import checks, suite
 from palimpsest.quality.freshness import source_freshness
 from palimpsest.session import build_session
+from palimpsest.sources import files
 from palimpsest.sources.folders import export_folders, read_folders
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
@@ -40,10 +41,13 @@ _STREAMS = ("ingest", "silver", "freshness", "feed-revisions", "release-activity
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("palimpsest").setLevel(logging.INFO)
     spark = spark or build_session()
+    if options.inputs and not files.is_folder(spark, options.inputs):
+        parser.error(f"there is no folder {options.inputs}")
     inputs = Inputs(spark, options.inputs or f"{options.lake}/inputs")
     failed = options.run(Lake(spark, options.lake), inputs, options)
     return 1 if failed else 0

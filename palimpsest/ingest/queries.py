@@ -37,8 +37,8 @@ def landed_metadata(spark: SparkSession, source: Source) -> DataFrame:
 def pull_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each pull is current, refused, failed or accepted, and why."""
     inputs = inputs_of(spark, source)
-    judged = _decide(inputs, pages.counting_pages(pages.parse_pages(inputs["api_pages"])))
-    return judged.select("pull_id", "series_id", "verdict", "reason", "newest_vintage")
+    decided = _decide(inputs, pages.counting_pages(pages.parse_pages(inputs["api_pages"])))
+    return decided.select("pull_id", "series_id", "verdict", "reason", "newest_vintage")
 
 
 def pull_snapshots(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,8 +46,8 @@ def pull_snapshots(spark: SparkSession, source: Source) -> DataFrame:
     inputs = inputs_of(spark, source)
     parsed = stage(pages.parse_pages(inputs["api_pages"]))
     counting = pages.counting_pages(parsed)
-    judged = checkpoint(_decide(inputs, counting))
-    offered = snapshots.offered_snapshots(parsed, snapshots.accepted_pages(judged, counting), judged)
+    decided = checkpoint(_decide(inputs, counting))
+    offered = snapshots.offered_snapshots(parsed, snapshots.accepted_pages(decided, counting), decided)
     return offered.select(
         "pull_id",
         "dataset",

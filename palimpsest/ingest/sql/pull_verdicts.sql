@@ -14,7 +14,7 @@ WITH evidence AS (
     LEFT JOIN latest_releases USING (pull_id)
     LEFT JOIN landed_descriptions USING (pull_id)
     LEFT JOIN stored_vintages USING (series_id)
-), judged AS (
+), decided AS (
     SELECT *, CASE
         WHEN latest IS NULL THEN ['failed', 'no_vintage']
         WHEN as_of IS NULL AND NOT forced AND stored_vintage >= latest THEN ['current', 'up_to_date']
@@ -30,4 +30,4 @@ WITH evidence AS (
 )
 SELECT pull_id, series_id, ruling[1] AS verdict, ruling[2] AS reason,
     CASE WHEN verdict = 'accepted' THEN started::DATE END AS newest_vintage
-FROM judged
+FROM decided

@@ -1,4 +1,4 @@
--- uses: judged_observations
+-- uses: screened_observations
 SELECT series_id,
     vintage_through AS snapshot_vintage_through,
     try_cast(coalesce(_as_of, '9999-12-31') AS DATE) AS snapshot_as_of,
@@ -10,5 +10,5 @@ SELECT series_id,
     try_cast(realtime_end AS DATE) AS valid_to,
     in_newest,
     coalesce(nullif(snapshot_as_of, DATE '9999-12-31'), vintage_through) AS speaks_through
-FROM judged_observations
+FROM screened_observations
 WHERE bad_column IS NULL

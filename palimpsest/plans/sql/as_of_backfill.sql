@@ -1,11 +1,11 @@
--- uses: judged_observations
+-- uses: screened_observations
 WITH asked AS (
     SELECT series_id, unnest(['2024-06-28', '2025-01-31', '2025-06-30', '2026-01-30']) AS day
     FROM (SELECT DISTINCT series_id FROM raw_observations)
 ), lines AS (
     SELECT series_id, day, realtime_start,
         to_json(struct_pack(date, realtime_end := least(realtime_end, day), realtime_start, value))::VARCHAR AS line
-    FROM judged_observations
+    FROM screened_observations
     JOIN asked USING (series_id)
     WHERE in_newest AND bad_column IS NULL AND realtime_start <= day
 ), rebuilt AS (

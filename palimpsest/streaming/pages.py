@@ -21,7 +21,7 @@ def start_ingest(lake: Lake, pages: DataFrame, inputs: Inputs, interval: str | N
     """Store each pull's snapshots as soon as its pages are complete and valid.
 
     Pages wait, parsed, in a table and not in the state store, since one pull can be very large. Each
-    batch judges only the pulls that it has pages of. Whether a pull is current is judged against the
+    batch decides only on the pulls that it has pages of. Whether a pull is current depends on the
     snapshots of the input folder alone, so that it doesn't matter which pulls share a batch.
     """
     waiting = lake.table("landing/parsed_pages")
@@ -33,7 +33,10 @@ def start_ingest(lake: Lake, pages: DataFrame, inputs: Inputs, interval: str | N
         touched = Dimension(arrived.select("pull_id").distinct(), "pull_id")
         parsed = touched.join(touched.narrow(waiting.read()), spread_by=["page_id"])
         verdicts = checkpoint(pull_verdicts(touched.join(inputs["pulls"]), counting_pages(parsed), vintages))
-        store_accepted(lake, verdicts, parsed, union_all([archived, ingested_snapshots(lake)]))
+        accepted_vintages = verdicts.select("newest_vintage").dropna().distinct().toDF("vintage_through")
+        offered = Dimension(accepted_vintages, "vintage_through")
+        if offered.count:
+            store_accepted(lake, verdicts, parsed, offered.narrow(union_all([archived, ingested_snapshots(lake)])))
 
     return start(lake, "ingest", pages, take_in, interval)
 

@@ -49,6 +49,14 @@ def test_a_lake_grows_from_nothing_and_passes_its_tests(spark, lake, run, tmp_pa
     assert lake.report("revision_forecast").exists() and lake.report("sign_flip_risk").exists()
 
 
+def test_a_wrong_input_folder_never_replaces_the_tables_with_empty_ones(lake, run, tmp_path):
+    with pytest.raises(SystemExit):
+        run("--inputs", tmp_path / "misspelt", "build")
+    with pytest.raises(FileNotFoundError):
+        run("--inputs", tmp_path, "build")
+    assert not lake.versions.exists()
+
+
 def test_a_failed_pull_fails_the_command_and_a_refused_one_does_not(lake, run, tmp_path):
     pulls = [landed_pull(1, "A", ITEMS), landed_pull(2, "OWNED", ITEMS, metadata={"notes": "copyright"})]
     folder = write_tables(tmp_path, **together(*pulls, landed_pull(3, "UNKNOWN", []), measure("A")))
