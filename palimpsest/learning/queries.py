@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.learning import backtest, clusters, co_revision, nowcast, revision_models
+from palimpsest.models import gold
 from palimpsest.models.graph import Models, Source
 from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.sources.lake import Lake
+from palimpsest.sources.workspace import stage
 
 
 def revision_forecast(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -22,6 +24,15 @@ def sign_flip_risk(spark: SparkSession, source: Source, lake: Lake | None = None
     return revision_models.estimate_flip_risk(lake or Lake.scratch(spark), Models.of(spark, source).settled)
 
 
+def provisional_estimates(spark: SparkSession, source: Source) -> DataFrame:
+    """The forecast put to use: where each headline that is not yet mature is expected to settle."""
+    compared, maturity = Models.of(spark, source).prepare("compared", "maturity")
+    compared = stage(compared)
+    return revision_models.provisional_estimates(
+        gold.mature_revisions(compared, maturity), gold.young_revisions(compared, maturity)
+    )
+
+
 def realtime_forecast_backtest(spark: SparkSession, source: Source, fitted_on: date = AS_OF_DAYS[0]) -> DataFrame:
     """The same forecast backtested on real-time and on revised data."""
     versions, tracked = Models.of(spark, source).prepare("versions", "tracked")

@@ -68,9 +68,8 @@ def forecast_revisions(lake: Lake, mature: DataFrame, test_from: date = TEST_FRO
     The model is saved, and its error is reported as a fraction of that of predicting no revision.
     """
     training, test, profiles = _split(mature, test_from)
-    scaled = F.col("revision") / F.col("scale")
-    model = _fit(training, profiles, ["bias", "surprise"], scaled, "gaussian")
-    scored = _score(model, test, profiles)
+    model = _fit_forecast(training, profiles)
+    scored, scaled = _score(model, test, profiles), _scaled_revision()
     error_ratio = F.try_divide(F.sum((scaled - F.col("prediction")) ** 2), F.sum(scaled**2))
     _keep(lake, "revision_forecast", model, scored, error_ratio=error_ratio)
     predicted = F.col("prediction") * F.col("scale")
@@ -100,6 +99,29 @@ def estimate_flip_risk(lake: Lake, mature: DataFrame, test_from: date = TEST_FRO
     return scored.select(*OBSERVATION_KEY, "first_headline", "flipped", "flip_probability")
 
 
+def provisional_estimates(mature: DataFrame, young: DataFrame) -> DataFrame:
+    """The ``expected_headline`` at which each young observation will settle, learnt from all mature ones."""
+    training, _, profiles = _split(mature, date.max)
+    scored = _score(_fit_forecast(training, profiles), young.dropna(subset="first_headline"), profiles)
+    expected = F.col("first_headline") + F.col("prediction") * F.col("scale")
+    return scored.select(
+        *OBSERVATION_KEY,
+        "first_release_date",
+        "first_headline",
+        "latest_headline",
+        expected.alias("expected_headline"),
+        "scale",
+    )
+
+
+def _scaled_revision() -> Column:
+    return F.col("revision") / F.col("scale")
+
+
+def _fit_forecast(training: DataFrame, profiles: Dimension) -> RevisionModel | None:
+    return _fit(training, profiles, ["bias", "surprise"], _scaled_revision(), "gaussian")
+
+
 def _first_move() -> Column:
     """The news in a first release. For a series tracked on its level, that is the step from its prior."""
     step = F.col("first_value") - F.col("first_prior")

@@ -102,6 +102,12 @@ def mature_revisions(revisions: DataFrame, maturity: Dimension) -> DataFrame:
     return dated.where(F.col("first_release_date") <= F.col("mature_through")).drop("mature_through")
 
 
+def young_revisions(revisions: DataFrame, maturity: Dimension) -> DataFrame:
+    """The revisions of observations that were first released too recently to be mature."""
+    dated = maturity.join(revisions, spread_by=["observation_date"])
+    return dated.where(F.col("first_release_date") > F.col("mature_through")).drop("mature_through")
+
+
 def revision_summary(mature: DataFrame, tracked: Dimension) -> DataFrame:
     """How often, how far and which way each series was revised.
 

@@ -96,7 +96,7 @@ class Models:
     @cached_property
     def rejected(self) -> DataFrame:
         """The rows of all snapshots that can't be typed."""
-        return staging.rejected_rows(self.observations)
+        return staging.rejected_rows(self.inputs[OBSERVATIONS.table], self.stamps)
 
     @cached_property
     def newest(self) -> DataFrame:

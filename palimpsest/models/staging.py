@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import open_end
 from palimpsest.functions.parsing import first_invalid, is_date, is_value, parse_date, parsed_once, to_value
-from palimpsest.operators.snapshots import is_full_pull
+from palimpsest.operators.joins import Dimension
+from palimpsest.operators.snapshots import flag_newest, is_full_pull
 from palimpsest.operators.versions import keep_greatest
+from palimpsest.sources.schemas import OBSERVATIONS
 
 _OBSERVATION_DATES = {"date": "observation_date", "realtime_start": "valid_from", "realtime_end": "valid_to"}
 _METADATA_DATES = ["observation_start", "observation_end"]
@@ -70,9 +72,9 @@ def malformed_observations(observations: DataFrame) -> DataFrame:
     return tested.where(F.col("bad_column").isNotNull())
 
 
-def rejected_rows(flagged: DataFrame) -> DataFrame:
+def rejected_rows(observations: DataFrame, stamps: Dimension) -> DataFrame:
     """The malformed rows as a build reports them; ``in_newest`` marks those that silver misses."""
-    return malformed_observations(flagged).select(
+    return flag_newest(malformed_observations(observations), OBSERVATIONS, stamps).select(
         "series_id",
         "vintage_through",
         F.col("_content_sha256").alias("snapshot_sha256"),

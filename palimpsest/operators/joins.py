@@ -11,8 +11,9 @@ from pyspark.sql.types import AtomicType, StringType
 
 from palimpsest.sources.workspace import checkpoint
 
-# A dimension is broadcast only if its measured size in memory is at most this.
+# A dimension is broadcast only if its measured size in memory is at most this, or what the setting says.
 BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_SETTING = "spark.palimpsest.broadcastBytes"
 
 # Beyond that, the facts of every key are dealt out over this many shuffle keys.
 SALTS = 32
@@ -36,7 +37,7 @@ class Dimension:
         self.keys = list(keys)
         self.count: int = size.get["rows"]
         self.bytes: int = size.get["bytes"] or 0
-        self.fits_a_broadcast = self.bytes <= BROADCAST_BYTES
+        self.fits_a_broadcast = self.bytes <= int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
 
     def join(self, facts: DataFrame, how: str = "inner", *, spread_by: Sequence[str] = ()) -> DataFrame:
         """Join the facts, on the left, with this table: inner, left, semi or anti.

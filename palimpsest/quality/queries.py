@@ -104,7 +104,7 @@ def check_table_structure(spark: SparkSession, source: Source) -> DataFrame:
 def history_rewrites(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Where the source now tells its past differently than an older snapshot did."""
     models = Models.of(spark, source)
-    return _reported(lake, "history_rewrites", history.history_rewrites(models.older, models.versions))
+    return _reported(lake, "history_rewrites", history.history_rewrites(models.observations, models.versions))
 
 
 def backdated_versions(spark: SparkSession, source: Source) -> DataFrame:

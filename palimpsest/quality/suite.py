@@ -30,7 +30,7 @@ INPUT_CHECKS: dict[str, Check] = {
     "check_snapshot_partitions": lambda models: checks.misfiled_partitions(checks.stored_partitions(models)),
 }
 SILVER_CHECKS: dict[str, Check] = {
-    "history_rewrites": lambda models: history.history_rewrites(models.older, models.versions),
+    "history_rewrites": lambda models: history.history_rewrites(models.observations, models.versions),
     "rejected_rows": lambda models: models.rejected,
     "check_version_dates": checks.version_dates,
     "check_contiguous_versions": checks.contiguous_versions,

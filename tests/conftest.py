@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from palimpsest.operators import joins
+from palimpsest.operators.joins import BROADCAST_SETTING
 from palimpsest.session import build_session
 from palimpsest.sources import files
 from palimpsest.sources.lake import Lake
@@ -64,8 +64,10 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 
 @pytest.fixture
-def nothing_fits_a_broadcast(monkeypatch: pytest.MonkeyPatch) -> None:
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+def nothing_fits_a_broadcast(spark: SparkSession) -> Iterator[None]:
+    spark.conf.set(BROADCAST_SETTING, "-1")
+    yield
+    spark.conf.unset(BROADCAST_SETTING)
 
 
 @pytest.fixture

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from palimpsest.definitions import definition
 from palimpsest.learning import queries as learning
 from palimpsest.learning.clusters import profile_clusters
-from palimpsest.learning.revision_models import TEST_FROM, RevisionModel, estimate_flip_risk, forecast_revisions
+from palimpsest.learning.revision_models import (
+    TEST_FROM,
+    RevisionModel,
+    estimate_flip_risk,
+    forecast_revisions,
+    provisional_estimates,
+)
 from palimpsest.models.graph import Models
 from palimpsest.reports import queries as reports
 from palimpsest.sources.workspace import stage
@@ -138,10 +144,26 @@ def test_a_planted_pattern_is_learnt_and_odd_series_are_scored_or_left_out(spark
         actual, predicted = forecasts.revision[name], forecasts.predicted_revision[name]
         assert ((actual - predicted) ** 2).sum() < 0.6 * (actual**2).sum()
 
+    is_young = F.col("first_release_date") >= TEST_FROM
+    estimates = provisional_estimates(releases.where(~is_young), releases.where(is_young)).toPandas()
+    expected_revisions = estimates.expected_headline - estimates.first_headline
+    assert sorted(expected_revisions) == pytest.approx(sorted(forecasts.predicted_revision))
+
     risks = estimate_flip_risk(lake, releases).toPandas().groupby("series_id").flip_probability.mean()
     assert risks["ALWAYS ZERO"] == 0 < risks["NO PRIOR"] < 0.05 < min(risks["LOW"], risks["HIGH"])
 
 
+def test_provisional_estimates_are_nearer_to_todays_headlines_than_the_first_releases(spark, medium, settled):
+    estimates = learning.provisional_estimates(spark, medium)
+    assert estimates.join(settled, KEY).isEmpty()
+    rows = estimates.dropna().toPandas()
+    first_error, expected_error = (
+        (((rows[reading] - rows.latest_headline) / rows.scale) ** 2).sum()
+        for reading in ("first_headline", "expected_headline")
+    )
+    assert len(rows) > 1000 and expected_error <= 0.85 * first_error
+
+
 def test_series_that_never_flip_get_a_negligible_risk(lake, settled):
     steady = settled.where("first_headline * latest_headline > 0")
     assert estimate_flip_risk(lake, steady).agg(F.max("flip_probability")).first()[0] < 0.01

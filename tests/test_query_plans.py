@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from palimpsest.models.graph import Models
 from palimpsest.models.publish import publish_silver
-from palimpsest.operators.joins import Dimension
+from palimpsest.operators.joins import BROADCAST_SETTING, Dimension
 from palimpsest.operators.snapshots import newest_stamps
 from palimpsest.pointintime import lookups, views
+from palimpsest.quality.history import history_rewrites
 from palimpsest.sources.lake import Lake
 from tests.builders import day
 
@@ -59,18 +60,35 @@ def test_a_point_in_time_filter_reaches_the_silver_files(models, plan):
         assert condition in pushed
 
 
+def test_the_second_look_at_older_snapshots_parses_only_the_series_in_doubt(models, plan):
+    tree = plan(history_rewrites(models.observations, models.versions)).split("\n\n")[0]
+    assert tree.index("Generate") < tree.index("LeftSemi")
+
+
 @pytest.mark.parametrize("answer", [lookups.as_of_lookups, lookups.trailing_features])
 def test_lookups_use_only_equi_joins(models, plan, answer):
     explained = plan(answer(models.inputs["asof_lookups"], models.versions))
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python", explained)
 
 
-@pytest.mark.usefixtures("nothing_fits_a_broadcast")
 def test_a_hot_key_is_spread_when_its_dimension_is_too_large_to_broadcast(spark, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(BROADCAST_SETTING, "1000")
     facts = session.range(8000).withColumn("key", F.when(F.col("id") < 7900, 0).otherwise(F.col("id")))
     joined = Dimension(facts.select("key").distinct(), "key").join(facts, spread_by=["id"])
     assert "Broadcast" not in plan(joined)
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 8000 and max(loads) < 8000 / 3
+
+
+def test_a_question_that_everyone_asks_is_split_among_tasks(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    questions = session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 100 = 0, id, 0) as key", "1 as asked")
+    events = questions.selectExpr("key", "0 as happened").distinct()
+    answers = as_of_join(questions, events, ["key"], "asked", "happened")
+    assert len(answers.collect()) == 40_000
+    assert "skew=true" in plan(answers)
