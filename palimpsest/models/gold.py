@@ -14,7 +14,7 @@ from palimpsest.operators.joins import Dimension
 from palimpsest.operators.versions import with_prior_rows
 from palimpsest.sources.schemas import OBSERVATION_KEY
 
-# Younger observations haven't been through the annual revisions yet and would flatter the statistics.
+# Most of a younger observation's revisions are still to come, so counting it would understate them.
 MATURE_AFTER_YEARS = 3
 
 
