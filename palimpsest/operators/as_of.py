@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.sources.schemas import OBSERVATION_KEY
+from palimpsest.sources.workspace import checkpoint
 
 
 def as_of_join(
@@ -38,7 +39,8 @@ def as_of_join(
         .where("_asked")
         .select(*key, asked_on, "_last.*", "key_found")
     )
-    return questions.join(answers, [*key, asked_on], "left")
+    # Spark splits a skewed join only if neither side keeps the partitioning of an earlier step.
+    return questions.join(checkpoint(answers), [*key, asked_on], "left")
 
 
 def join_known_version(questions: DataFrame, spans: DataFrame, day: str) -> DataFrame:
