@@ -15,8 +15,12 @@ from palimpsest.sources.workspace import checkpoint
 BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_SETTING = "spark.palimpsest.broadcastBytes"
 
-# Beyond that, the facts of every key are dealt out over this many shuffle keys.
-SALTS = 32
+# In a shuffled join, a key gets one more task for each time that it has this many rows, or what the setting says.
+ROWS_PER_SALT = 100_000
+SALT_SETTING = "spark.palimpsest.rowsPerSalt"
+
+# This bounds the broadcast list of hot keys. A key that misses the list has under 0.01 % of the rows.
+_HOTTEST_KEYS = 10_000
 
 _KEYS_IN_A_FILTER = 100
 _BYTES_PER_ROW = 32
@@ -27,7 +31,7 @@ class Dimension:
     """A table that is computed once and measured, so that joins can choose their strategy safely.
 
     There is no bound on the number of series, so a per-series table is not broadcast on trust. If
-    it is too large, the join is salted instead, since one series may hold a third of all rows.
+    it is too large, the join is shuffled and its hot keys salted, since one series may hold a third of all rows.
     """
 
     def __init__(self, rows: DataFrame, *keys: str) -> None:
@@ -50,9 +54,7 @@ class Dimension:
             return facts.join(F.broadcast(self.rows), self.keys, how)
         if not spread_by:
             return facts.join(self.rows.hint("merge"), self.keys, how)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted_join(facts, self.rows, self.keys, how, spread_by=spread_by)
 
     def narrow(self, facts: DataFrame) -> DataFrame:
         """Filter the facts on the first key, so that a Parquet scan skips what can't match anyway."""
@@ -67,6 +69,29 @@ class Dimension:
         return key.between(F.lit(lowest), F.lit(highest))
 
 
+def salted_join(
+    facts: DataFrame, rows: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A shuffled inner, left, semi or anti join that spreads the facts of hot keys over several tasks.
+
+    The facts' keys are counted first. Only the rows of hot keys are copied, each as often as its count
+    calls for, and the facts choose a copy by their ``spread_by`` columns. A hot null is spread too.
+    """
+    per_salt = int(facts.sparkSession.conf.get(SALT_SETTING, str(ROWS_PER_SALT)))
+    key_hash = F.xxhash64(*[F.col(key).cast(facts.schema[key].dataType) for key in keys])
+    counted = facts.groupBy(key_hash.alias("_key")).agg(F.ceil(F.count("*") / per_salt).alias("_salts"))
+    hot = checkpoint(counted.where("_salts > 1").orderBy(F.desc("_salts"), "_key").limit(_HOTTEST_KEYS))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
+    copies = salted(rows, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, columns matched by name and null where a frame lacks one."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -10,11 +10,16 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+from palimpsest.sources.files import temporary_folder
+
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing = threading.Lock()
 
 
@@ -43,13 +48,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute the rows now into Parquet. Suits large results whose readers each need a part."""
-    path = fresh_folder(rows.sparkSession, "stage")
+    path = f"{parent or shared_folder(rows.sparkSession)}/stage-{uuid.uuid4().hex}"
     rows.write.options(**row_group_options(rows)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[str]:
+    """A folder for stages that only the block reads. Its queries also free their shuffle files as they end.
+
+    A job of several steps thus needs the disk space of its largest step, and not that of all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with temporary_folder(spark, shared_folder(spark)) as folder:
+            yield folder
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def row_group_options(rows: DataFrame) -> dict[str, int]:
     """Parquet options that keep row groups small where one row may hold a large array.
 
