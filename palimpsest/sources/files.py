@@ -36,6 +36,12 @@ def create_empty(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new name below the parent, and remove that folder when the block is left."""
