@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import islice
+from string import ascii_lowercase, ascii_uppercase
 from typing import Any
 
 import numpy as np
@@ -17,7 +19,8 @@ from palimpsest.llm.text import WORD_PATTERN
 
 Columns = Mapping[str, Any]
 
-_BATCH_ITEMS = 1 << 20
+# Rows may be large, and are larger still as Python objects.
+_ROWS_AT_ONCE = 64
 
 
 def words_of(text: Column | str) -> Column:
@@ -25,6 +28,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN), 0)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z in lower case and all else as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def arrow_schema(schema: str | StructType) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
@@ -39,7 +47,7 @@ def with_fields(rows: DataFrame, work: Callable[..., pa.StructArray], schema: st
     """The rows plus the fields that ``work`` makes of batches of the inputs. They replace columns of their names."""
     fields = StructType.fromDDL(schema)
     # Otherwise Spark would do the work a second time for a filter on one of the fields.
-    result = F.arrow_udf(work, fields, F.ArrowUDFType.SCALAR).asNondeterministic()(*inputs)
+    result = F.arrow_udf(lambda *batch: work(*batch), fields).asNondeterministic()(*inputs)
     unused = unused_name(rows)
     unpacked = {name: F.col(unused)[name] for name in fields.names}
     return rows.withColumn(unused, result).withColumns(unpacked).drop(unused)
@@ -50,14 +58,10 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]],
     target = arrow_schema(schema)
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, items = [], 0
-        for result in work(row for batch in batches for row in batch.to_pylist()):
-            pending.append(result)
-            items += sum(len(value) if hasattr(value, "__len__") else 8 for value in result.values())
-            if items >= _BATCH_ITEMS:
-                yield pa.RecordBatch.from_pylist(pending, target)
-                pending, items = [], 0
-        yield pa.RecordBatch.from_pylist(pending, target)
+        few = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE))
+        results = iter(work(row for batch in few for row in batch.to_pylist()))
+        while ready := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.RecordBatch.from_pylist(ready, target)
 
     return rows.mapInArrow(stream, schema)
 

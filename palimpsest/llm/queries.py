@@ -2,13 +2,37 @@
 
 from __future__ import annotations
 
+import os
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palimpsest.llm.chat import ChatFormat, digest_conversations
+from palimpsest.llm.contamination import find_contamination
 from palimpsest.llm.frames import words_of
 from palimpsest.llm.jaccard import JaccardJoin
+from palimpsest.llm.language import fit_language_model, identify_languages
+from palimpsest.llm.mixing import Mix
 from palimpsest.llm.passages import remove_repeated_passages
+from palimpsest.llm.quality import judge_quality
 from palimpsest.llm.repeated_bytes import remove_repeated_bytes
+from palimpsest.llm.urls import Rule, filter_urls
+from palimpsest.llm.warc import Archive, resolve_revisits
+from palimpsest.operators.joins import salted_join
+from palimpsest.sources.workspace import fresh_folder, stage
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+MIX_RECIPE = {"weights": (5, 2, 1), "share": 1.5, "max_epochs": 2}
+
+CHAT_VOCABULARY = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,6 +40,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that hasn't seen the fifth of them that is ``held_out``."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0)) == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    identified = identify_languages(docs, fit_language_model(docs.where("not held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("lang_spans").alias("n_spans"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word passages that earlier documents have."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"), width=50)
@@ -23,14 +55,69 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether they are normal for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in the shared folder, and describe each as it reads back."""
+    archive = Archive(spark, fresh_folder(spark, "archive"))
+    archive.write(read_table(spark, folder, "pages"), fetched_at=datetime.now(UTC))
+    measured = archive.records().withColumn("payload_bytes", F.octet_length("payload").cast("bigint"))
+    records = resolve_revisits(stage(measured.drop("payload", "url")), "payload_bytes", "payload_digest")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that share 85 % of their four-word shingles, directly or by way of others."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return JaccardJoin(docs, shingle_words=4, threshold=0.85).components()
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page.
+
+    A page whose path ends in the id of a labelled document takes its label: bad if toxic or of low quality.
+    """
+    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(is_bad.alias("bad"))
+    doc_id = F.regexp_extract("url", r"^[^?#]*/([0-9]+)(\.html)?/?([?#]|$)", 1).try_cast("bigint")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", doc_id.alias("doc_id"))
+    return filter_urls(salted_join(pages, labels, ["doc_id"], "left", spread_by=["page_id"]), URL_RULES).drop("url")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in ten-word windows of benchmark items, and of which items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), width=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document."""
+    return Mix(read_table(spark, folder, "documents"), **MIX_RECIPE).usage()
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that have come before."""
     cut = remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), width=100)
     n_spans = F.size("removed_spans").cast("bigint").alias("n_spans")
     return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def chat_round_trip(turns: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write conversations as training sequences, and digest what their tokens and masks read back as.
+
+    The vocabulary is looked for in the given folder, or else in that named by ``TOKENIZER_DIR``.
+    """
+    chat = ChatFormat(turns.sparkSession, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY))
+    return digest_conversations(chat.decode(stage(chat.encode(turns))))

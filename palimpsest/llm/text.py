@@ -11,11 +11,12 @@ import pyarrow.compute as pc
 
 from palimpsest.llm.arrays import GOLDEN, as_lists, offsets_of, owners, portions, ranges, scramble
 
-# A word is a run of anything but ASCII white space.
+# A word is a run of anything but ASCII white space: as a pattern, and as a table that has 1 for each of its bytes.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
-# Translation tables that give 1 for each byte that belongs to a word.
 NOT_SPACE = bytes(byte not in b" \t\n\x0b\x0c\r" for byte in range(256))
+
+# The same for words that ASCII punctuation parts too. The pattern is for text whose A to Z have been lowered.
+BARE_WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NOT_PUNCTUATION = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
 # Working on this much text at a time keeps temporary arrays near the processor.
