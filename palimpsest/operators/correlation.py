@@ -2,12 +2,11 @@
 
 A group is cut into blocks, and each pair of blocks is a tile that one task works off with matrix
 products. So a very large group spreads over many tasks of bounded size. A tile reports no pairs either,
-since a group of near copies has quadratically many: for each member it gives the number of its links
-and the smallest member that it is connected to.
+since a group of near copies has quadratically many: for each member it gives the smallest member that it
+is connected to, and its partners as bits.
 
-Two members may share several groups, and their link counts in the first of them. To tell which that
-is, a member carries the names of its first groups along. In the groups beyond those, the links of such
-a rare member are reported one by one and their repeats are dropped afterwards.
+Two members may share several groups, and their link must count once. So every member has one bit, in the
+block that it has in its largest group, and the bitmaps from all tiles are merged before they are counted.
 """
 
 from __future__ import annotations
@@ -21,11 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.functions.headline import TOLERANCE
-from palimpsest.operators.joins import Dimension
+from palimpsest.operators.joins import Dimension, salted_join
 from palimpsest.sources.workspace import checkpoint
 
 BLOCK_SIZE = 512
-GROUPS_CARRIED = 32
 
 # Tasks bring this module's functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,59 +40,50 @@ def correlation_links(paths: DataFrame, memberships: DataFrame, min_shared: int,
     """
 
     def summarise(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        return _summarise_tile(tile.sort_values("member", ignore_index=True), *key, min_shared, min_correlation)
+        return _summarise_tile(tile.sort_values("member", ignore_index=True), *key[1:], min_shared, min_correlation)
 
     tiles = _tiles(paths.where(F.size("days") >= min_shared), checkpoint(memberships))
-    columns = "member string, links bigint, connected_to string, may_repeat boolean"
+    columns = "member string, connected_to string, home string, partners binary"
     found = checkpoint(tiles.groupBy("group", "low", "high").applyInPandas(summarise, columns))
-    return found.where("not may_repeat").union(found.where("may_repeat").distinct()).drop("may_repeat")
+    counts = found.groupBy("member", "home").agg(F.bitmap_count(F.bitmap_or_agg("partners")).alias("links"))
+    connections = found.select("member", F.lit(0).alias("links"), "connected_to").distinct()
+    return counts.select("member", "links", F.col("member").alias("connected_to")).union(connections)
 
 
 def _tiles(paths: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each member once for every tile ``group, low, high`` that its block takes part in."""
-    carried = (
-        memberships.withColumn("place", F.row_number().over(Window.partitionBy("member").orderBy("group")))
-        .where(F.col("place") <= GROUPS_CARRIED)
-        .groupBy("member")
-        .agg(F.collect_list("group").alias("first_groups"))
+    """Each member, with its ``home`` and ``bit``, once for every tile ``group, low, high`` that its block is in."""
+    sizes = Dimension(memberships.groupBy("group").count().where(F.col("count") > 1), "group")
+    placed = (
+        sizes.join(memberships, spread_by=["member"])
+        .withColumn("blocks", F.ceil(F.col("count") / BLOCK_SIZE))
+        .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
     )
-    sizes = memberships.groupBy("group").count().where(F.col("count") > 1)
-    blocks = Dimension(sizes.select("group", F.ceil(F.col("count") / BLOCK_SIZE).alias("blocks")), "group")
+    homes = placed.groupBy("member").agg(F.to_json(F.max(F.struct("count", "group", "block"))).alias("home"))
+    numbered = homes.withColumn("bit", F.row_number().over(Window.partitionBy("home").orderBy("member")) - 1)
     return (
-        blocks.join(memberships, spread_by=["member"])
-        .join(paths.join(carried, "member"), "member")
-        .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
+        salted_join(placed, paths.join(numbered, "member"), ["member"], spread_by=["group"])
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .drop("count", "blocks", "partner")
     )
 
 
-def _summarise_tile(
-    tile: pd.DataFrame, group: str, low: int, high: int, min_shared: int, min_correlation: float
-) -> pd.DataFrame:
+def _summarise_tile(tile: pd.DataFrame, low: int, high: int, min_shared: int, min_correlation: float) -> pd.DataFrame:
     matrix = _as_matrix(tile)
     left, right = np.flatnonzero(tile["block"] == low), np.flatnonzero(tile["block"] == high)
-    unmet = ~_met_before(tile, group)[np.ix_(left, right)]
-    wanted = np.triu(unmet, 1) if low == high else unmet
+    wanted = np.less.outer(left, right) | (low != high)
     linked = np.zeros((len(tile), len(tile)), dtype=bool)
     linked[np.ix_(left, right)] = _links(matrix[left], matrix[right], wanted, min_shared, min_correlation)
     linked = linked | linked.T
 
-    names = tile["member"].to_numpy()
-    carries_group = np.array([group in groups for groups in tile["first_groups"]])
-    surely_first = np.outer(carries_group, carries_group)
-    counted = pd.DataFrame(
-        {
-            "member": names,
-            "links": (linked & surely_first).sum(axis=1),
-            "connected_to": names[_first_connected(linked)],
-            "may_repeat": False,
-        }
-    )
-    one, other = np.nonzero(linked & ~surely_first)
-    listed = pd.DataFrame({"member": names[one], "links": 1, "connected_to": names[other], "may_repeat": True})
-    return pd.concat([counted[linked.any(axis=1)], listed])
+    names, bits = tile["member"].to_numpy(), tile["bit"].to_numpy()
+    connected_to, summaries = names[_first_connected(linked)], []
+    for home, residents in tile.groupby("home").indices.items():
+        bitmaps = np.zeros((len(tile), bits[residents].max() + 1), dtype=bool)
+        bitmaps[:, bits[residents]] = linked[:, residents]
+        for member in np.flatnonzero(bitmaps.any(axis=1)):
+            summaries.append((names[member], connected_to[member], home, np.packbits(bitmaps[member]).tobytes()))
+    return pd.DataFrame(summaries, columns=["member", "connected_to", "home", "partners"])
 
 
 def _as_matrix(tile: pd.DataFrame) -> np.ndarray:
@@ -108,16 +97,6 @@ def _as_matrix(tile: pd.DataFrame) -> np.ndarray:
     return matrix
 
 
-def _met_before(tile: pd.DataFrame, group: str) -> np.ndarray:
-    """The pairs that both carry a group which sorts before this one."""
-    met = np.zeros((len(tile), len(tile)), dtype=bool)
-    carried = tile["first_groups"].explode()
-    earlier = carried[carried < group]
-    for rows in earlier.index.groupby(earlier.to_numpy()).values():
-        met[np.ix_(rows, rows)] = True
-    return met
-
-
 def _links(
     left: np.ndarray, right: np.ndarray, wanted: np.ndarray, min_shared: int, min_correlation: float
 ) -> np.ndarray:
