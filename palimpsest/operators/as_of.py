@@ -39,8 +39,18 @@ def as_of_join(
         .where("_asked")
         .select(*key, asked_on, "_last.*", "key_found")
     )
-    # Spark splits a skewed join only if neither side keeps the partitioning of an earlier step.
-    return questions.join(checkpoint(answers), [*key, asked_on], "left")
+    return attach_answers(questions, answers, [*key, asked_on])
+
+
+def attach_answers(questions: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join questions, of which very many may be equal or incomplete, with one answer per key.
+
+    Questions with a null in their key go round the join. Spark splits a popular key among tasks, provided
+    that neither side keeps the partitioning of an earlier step.
+    """
+    incomplete = F.array_contains(F.array(*map(F.isnull, key)), True)
+    answered = questions.where(~incomplete).join(checkpoint(answers), list(key), "left")
+    return answered.unionByName(questions.where(incomplete), allowMissingColumns=True)
 
 
 def join_known_version(questions: DataFrame, spans: DataFrame, day: str) -> DataFrame:

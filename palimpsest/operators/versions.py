@@ -12,9 +12,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import open_end, own_and_next_periods
+from palimpsest.functions.parsing import parsed_once
 from palimpsest.sources.schemas import OBSERVATION_KEY, VERSION_KEY
 
-_SPAN_FIELDS = ("version_number", "value", "valid_from")
+# From an observation's ``sound`` versions, in order, to the ``turns``: the days on which another becomes known.
+_TURNS = {
+    # The powers of two that a binary search steps by, falling.
+    "steps": "transform(sequence(int(log2(size(sound) + 1)), 0), k -> shiftleft(1, k))",
+    # For each step and place, the last day reached by the step versions that end at that place.
+    "reaches": """aggregate(reverse(slice(steps, 2, 32)), array(transform(sound, each -> nullif(each.valid_to, null))),
+        (wider, step) -> concat(array(transform(wider[0], (day, i) -> greatest(day, get(wider[0], i - step)))), wider))""",
+    "days": "sort_array(array_union(sound.valid_from, transform(sound, each -> date_add(each.valid_to, 1))))",
+    # Step forward to the last version that has started, then back over those that have ended.
+    "places": """transform(days, day -> aggregate(
+        sequence(0, size(steps) - 1),
+        aggregate(steps, -1, (at, step) -> if(get(sound, at + step).valid_from <= day, at + step, at)),
+        (at, k) -> if(get(reaches[k], at) < day, greatest(at - steps[k], -1), at)))""",
+    "turns": """filter(transform(days, (day, i) -> struct(day as day, places[i] as place)),
+        (turn, i) -> not turn.place <=> get(places, i - 1))""",
+}
 
 
 def in_version_order() -> WindowSpec:
@@ -77,48 +93,29 @@ def with_prior_rows(rows: DataFrame) -> DataFrame:
     return moved.drop("_place", "_period")
 
 
-def known_spans(versions: DataFrame) -> DataFrame:
+def known_spans(versions: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
     """Cut each observation's versions into disjoint spans of days, ``known_from`` to ``known_to``.
 
     In a sound history these are the versions' own intervals. Where intervals overlap, a version is
     hidden by a later one and shows again if that ends first, so it may have several spans. A version
     that ends before it starts was never known; it keeps one row, with a null span.
-    """
-    sound = F.col("valid_from") <= F.col("valid_to")
-    history = Window.partitionBy(*OBSERVATION_KEY, "sound").orderBy("valid_from")
-    version = F.struct(*_SPAN_FIELDS, "valid_to")
-    outlasts_next = F.col("valid_to") > F.lead("valid_to").over(history)
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    turns = (
-        versions.withColumn("sound", sound)
-        .withColumns(
-            {
-                "turn_ends": F.coalesce(F.date_sub(F.lead("valid_from").over(history), 1), open_end()),
-                "outlasts_next": outlasts_next,
-            }
-        )
-        .withColumn("hidden", F.collect_list(F.when(F.col("outlasts_next"), version)).over(earlier))
-    )
 
-    # A version's turn lasts until the next one starts. What it leaves of its turn falls to the
-    # hidden versions, youngest first, each taking over where all younger ones have ended.
-    leaves_days = F.col("sound") & (F.col("valid_to") < F.col("turn_ends"))
-    claimants = F.when(leaves_days, F.concat(F.array(version), F.reverse("hidden"))).otherwise(F.array(version))
-    claims = turns.withColumn("claims", claimants).select(
-        *OBSERVATION_KEY,
-        "sound",
-        "turn_ends",
-        F.col("claims.valid_to").alias("ends"),
-        F.posexplode("claims").alias("place", "claim"),
-    )
-    after_younger = F.date_add(F.array_max(F.slice("ends", 1, F.col("place"))), 1)
-    spans = claims.select(
-        *OBSERVATION_KEY,
-        *[f"claim.{field}" for field in _SPAN_FIELDS],
-        F.when(F.col("sound"), F.coalesce(after_younger, "claim.valid_from")).alias("known_from"),
-        F.when(F.col("sound"), F.least("claim.valid_to", "turn_ends")).alias("known_to"),
+    The known version can change only where one starts or has just ended. For each such day two binary
+    searches find it, so n versions take n log n steps however they overlap.
+    """
+    version, sound = F.struct("valid_from", "valid_to", "version_number", "value"), F.expr("valid_from <= valid_to")
+    histories = versions.groupBy(*key).agg(
+        F.sort_array(F.collect_list(F.when(sound, version))).alias("sound"),
+        F.collect_list(F.when(~sound, version)).alias("unsound"),
     )
-    return spans.where(F.col("known_to").isNull() | (F.col("known_from") <= F.col("known_to")))
+    for name, expression in _TURNS.items():
+        histories = histories.select("*", parsed_once(**{name: F.expr(expression)}))
+    spans = """concat(
+        transform(turns, (turn, i) -> struct(
+            get(sound, turn.place) as version, turn.day as known_from, date_sub(get(turns, i + 1).day, 1) as known_to)),
+        transform(unsound, each -> struct(each as version, date(null) as known_from, date(null) as known_to)))"""
+    known = histories.select(*key, F.inline(F.expr(spans))).where("version is not null")
+    return known.select(*key, "version.version_number", "version.value", "version.valid_from", "known_from", "known_to")
 
 
 def published(spans: DataFrame) -> DataFrame:

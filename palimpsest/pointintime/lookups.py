@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import month_number, open_end
 from palimpsest.functions.headline import is_revised
-from palimpsest.operators.as_of import join_known_version
-from palimpsest.operators.joins import Dimension
+from palimpsest.operators.as_of import attach_answers, join_known_version
 from palimpsest.operators.latest_periods import latest_periods
 from palimpsest.operators.versions import current_values, known_spans, published
 from palimpsest.sources.schemas import OBSERVATION_KEY
@@ -36,7 +35,7 @@ def as_of_lookups(lookups: DataFrame, versions: DataFrame) -> DataFrame:
 def lookahead_bias(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     """For each backtest, how its inputs would differ if it read today's values for those of the time."""
     spans = stage(known_spans(versions))
-    answers = join_known_version(lookups, spans, "known_on").join(current_values(spans), OBSERVATION_KEY, "left")
+    answers = attach_answers(join_known_version(lookups, spans, "known_on"), current_values(spans), OBSERVATION_KEY)
     then, now = F.col("value"), F.col("value_now")
     return answers.groupBy("backtest_id").agg(
         F.count("*").alias("lookups"),
@@ -51,7 +50,7 @@ def lookahead_bias(lookups: DataFrame, versions: DataFrame) -> DataFrame:
 def latest_known(lookups: DataFrame, versions: DataFrame) -> DataFrame:
     """For each lookup, the newest figure of its series that had been published by its day."""
     newest = latest_periods(lookups, stage(published(known_spans(versions))), 1)
-    answered = lookups.select("lookup_id", *_QUESTION).join(newest, _QUESTION, "left")
+    answered = attach_answers(lookups.select("lookup_id", *_QUESTION), newest, _QUESTION)
     return answered.select(
         "lookup_id",
         F.col("observation_date").alias("latest_period"),
@@ -75,7 +74,7 @@ def trailing_features(lookups: DataFrame, versions: DataFrame, periods: int = TR
             (F.max_by("value", "observation_date") - F.min_by("value", "observation_date")).alias("net_change"),
         )
     )
-    answered = Dimension(features, *_QUESTION).join(lookups.select("lookup_id", *_QUESTION), "left")
+    answered = attach_answers(lookups.select("lookup_id", *_QUESTION), features, _QUESTION)
     return answered.drop(*_QUESTION).fillna({"periods": 0})
 
 
