@@ -52,8 +52,10 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     the audit of shadowed full pulls lists such series.
     """
     bronze = lake.extend(inputs)
-    # Rebuilding from its own output would make every rerun find something new.
-    pulled = bronze[OBSERVATIONS.table].where(~F.col("_source").startswith(f"{_ORIGIN}/"))
+    # Rebuilding from what it added to this lake would make every rerun find something new.
+    own = lake.bronze(OBSERVATIONS).read()
+    given = inputs.or_empty(OBSERVATIONS.table)
+    pulled = given.union(own.where(~F.col("_source").startswith(f"{_ORIGIN}/")).select(*given.columns))
     models = Models(bronze.replacing(raw_observations=pulled))
     newest = well_formed(models.observations.where("in_newest"))
     history = stage(newest.select("series_id", *OBSERVATIONS.fields))

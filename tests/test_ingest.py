@@ -18,6 +18,7 @@ from tests.builders import (
     page,
     plain_digest,
     rows_of,
+    snapshot,
     together,
     write_tables,
 )
@@ -66,6 +67,7 @@ def test_only_one_whole_json_object_is_a_usable_body(spark, tmp_path):
     broken += ["{'count': 0}", '{"count": NaN}', '{"count": 0,}', '{"notes": "a\nb"}']
     broken += ['{"observations": [{"date": "a"', '{"observations": [{"date": "a"}', '{"observations": [{"date": }]}']
     broken += [f'{whole},"x":1', f"{whole},{whole}", f"{whole},5", f"{whole}]", f"{whole}]}}"]
+    broken += [f'{whole}],"closed":true}} junk', f'{whole}],"seal":1}} junk']
     pages = [page(number, 1, "observations", body) for number, body in enumerate(usable + broken)]
     found = queries.page_reconciliation(spark, write_tables(tmp_path, api_pages=pages))
     assert [count for _, count in rows_of(found, "pull_id", "pages")] == [1] * len(usable) + [0] * len(broken)
@@ -179,3 +181,10 @@ def test_a_backfill_stores_each_past_day_once_even_after_a_stop(spark, lake, tmp
     assert rows_of(backfill(lake, inputs, days), "status") == [("failed",)] + [("unchanged",)] * 4
     assert stored_rows(lake) == [0, 1, 8]
     assert altered_snapshots(lake.extend(inputs)).isEmpty()
+
+
+def test_a_backfill_rebuilds_input_rows_that_another_backfill_made(spark, lake, tmp_path):
+    exported = [{**row, "_source": "backfill/observations"} for row in snapshot("A", "2024-02-08", FEBRUARY)]
+    inputs = inputs_of(spark, tmp_path, {"raw_observations": exported})
+    for status in ("new", "unchanged"):
+        assert rows_of(backfill(lake, inputs, [day("2024-06-28")]), "series_id", "status") == [("A", status)]
