@@ -17,14 +17,14 @@ from palimpsest.learning import revision_models
 from palimpsest.models.gold import MATURE_AFTER_YEARS
 from palimpsest.models.graph import Models
 from palimpsest.plans.backfill import backfill
-from palimpsest.plans.build import build
+from palimpsest.plans.build import build, check_published
 from palimpsest.plans.compaction import compact
 from palimpsest.plans.ingest import ingest
 from palimpsest.plans.merge import merge_feed, merge_snapshots
-from palimpsest.plans.refresh import refresh, refresh_released
+from palimpsest.plans.morning import bring_up_to_date, morning
+from palimpsest.plans.refresh import refresh
 from palimpsest.plans.sample import write_sample
 from palimpsest.pointintime import views
-from palimpsest.quality import checks, suite
 from palimpsest.quality.freshness import source_freshness
 from palimpsest.session import build_session
 from palimpsest.sources import files
@@ -88,19 +88,22 @@ def _build(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
     """Build and test silver and gold. Fails if a test failed."""
     result = build(lake, inputs, options.mature_after_years)
     _show(result.sizes())
-    return not result.passed
+    return not result.tests.passed
 
 
-def _refresh(lake: Lake, inputs: Inputs, options: Namespace) -> None:
-    """Rebuild the series that changed since their last build, or the named ones."""
-    _show(refresh(lake, inputs, options.series, options.mature_after_years))
+def _refresh(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
+    """Rebuild and test what a release or the measure list has changed, or the named series. Fails if a test failed."""
+    if options.series:
+        _show(refresh(lake, inputs, options.series, options.mature_after_years))
+    tests = bring_up_to_date(lake, inputs, options.mature_after_years)
+    return not tests.passed if tests else bool(options.series) and _test(lake, inputs, options)
 
 
 def _morning(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
-    """Ingest, then rebuild the series that brought a release. Fails if a pull failed."""
-    failed = _ingest(lake, inputs, options)
-    _show(refresh_released(lake, inputs, options.mature_after_years))
-    return failed
+    """Ingest, then rebuild and test what has changed. Fails if a pull or a test failed."""
+    done = morning(lake, inputs, options.series, options.mature_after_years)
+    print(*(f"{name}={count}" for name, count in done.pulls.items()), f"rebuilt={bool(done.tests)}")
+    return done.failed
 
 
 def _merge_snapshots(lake: Lake, inputs: Inputs, options: Namespace) -> None:
@@ -118,6 +121,11 @@ def _compact(lake: Lake, inputs: Inputs, options: Namespace) -> None:
     _tally(compact(lake, inputs), "in_newest")
 
 
+def _optimize(lake: Lake, inputs: Inputs, options: Namespace) -> None:
+    """Rewrite in one piece bronze, silver, gold and the named tables, so that they read faster."""
+    lake.compact(*options.tables)
+
+
 def _export(lake: Lake, inputs: Inputs, options: Namespace) -> None:
     """Copy all raw snapshots to a new folder as plain partitioned Parquet."""
     bronze = lake.extend(inputs)
@@ -127,10 +135,7 @@ def _export(lake: Lake, inputs: Inputs, options: Namespace) -> None:
 
 def _test(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
     """Test the tables as they are published. Fails if a test failed."""
-    models = Models.published(lake, inputs)
-    outcomes = suite.run_suite(lake, models)
-    structure = suite.evaluate("check_table_structure", checks.table_structure(models).where("violations > 0"))
-    return not all(outcome.passed for outcome in (*outcomes, structure))
+    return not check_published(lake, lake.extend(inputs)).passed
 
 
 def _freshness(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
@@ -239,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-snapshots", _merge_snapshots, [path])
     add("merge-feed", _merge_feed)
     add("compact", _compact)
+    add("optimize", _optimize, [("tables", {"nargs": "*", "help": "such as live/feed_releases"})])
     add("export", _export, [path])
     add("test", _test)
     add("freshness", _freshness, [("--at", {"type": datetime.fromisoformat, "help": "default: now"})])

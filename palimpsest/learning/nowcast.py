@@ -16,8 +16,9 @@ from palimpsest.functions.calendar import open_end
 from palimpsest.functions.headline import TOLERANCE
 from palimpsest.operators.as_of import as_of_join
 from palimpsest.operators.joins import Dimension
+from palimpsest.operators.versions import in_version_order, keep_greatest
 from palimpsest.pointintime.headlines import headline_history
-from palimpsest.sources.schemas import OBSERVATION_KEY
+from palimpsest.sources.schemas import OBSERVATION_KEY, VERSION_KEY
 from palimpsest.sources.workspace import checkpoint, stage
 
 MIN_HISTORY = 8
@@ -32,6 +33,7 @@ def nowcast(versions: DataFrame, tracked: Dimension, lists: DataFrame) -> DataFr
     ``figures`` counts the weekly and monthly headlines behind the day's ``activity``. ``benchmark`` is
     the series' average so far, which the ``nowcast`` has to beat, and ``first_headline`` is what was
     released in the end, null while it is awaited. A series on two lists is estimated from each.
+    Until eight quarters can be compared with the index, the estimate is ``benchmark_only``.
     """
     entries = Dimension(lists.distinct(), "series_id")
     headlines = stage(tracked.join(headline_history(versions, tracked), spread_by=["observation_date"]))
@@ -53,10 +55,21 @@ def nowcast(versions: DataFrame, tracked: Dimension, lists: DataFrame) -> DataFr
         "activity",
         (F.col("benchmark") + F.col("slope") * (F.col("activity") - F.col("usual_activity"))).alias("nowcast"),
         "benchmark",
+        "benchmark_only",
         "first_headline",
     )
 
 
+def indicator_nowcast(indicators: DataFrame, histories: DataFrame) -> DataFrame:
+    """The :func:`nowcast` of indicators that come with a ``list_id`` and with typed version histories."""
+    named = indicators.withColumnsRenamed({"indicator_id": "series_id", "list_id": "list_name"})
+    tracked = Dimension(keep_greatest(named, ["series_id"], ["measure", "frequency"]), "series_id")
+    versions = keep_greatest(histories.withColumnRenamed("indicator_id", "series_id"), VERSION_KEY, ["valid_to", "value"])
+    versions = versions.withColumn("version_number", F.row_number().over(in_version_order()))
+    estimates = nowcast(versions, tracked, named.select("series_id", "list_name").dropna())
+    return estimates.withColumnsRenamed({"series_id": "indicator_id", "list_name": "list_id"})
+
+
 def _quarter() -> Column:
     return F.trunc("observation_date", "quarter")
 
@@ -109,8 +122,8 @@ def _bridges(releases: DataFrame, index: DataFrame) -> DataFrame:
         "debut",
         F.max("observation_date").over(past).alias("newest_period"),
         F.regr_count(y, x).over(past).alias("pairs"),
-        F.regr_avgy(y, x).over(past).alias("benchmark"),
-        F.regr_avgx(y, x).over(past).alias("usual_activity"),
+        F.coalesce(F.regr_avgy(y, x).over(past), F.avg(y).over(past)).alias("benchmark"),
+        F.coalesce(F.regr_avgx(y, x).over(past), F.lit(0.0)).alias("usual_activity"),
         F.regr_slope(y, x).over(past).alias("slope"),
         F.regr_r2(y, x).over(past).alias("explained"),
     )
@@ -119,15 +132,15 @@ def _bridges(releases: DataFrame, index: DataFrame) -> DataFrame:
     chance = F.try_divide(1 - F.col("explained"), F.col("explained") * (F.col("pairs") - 2))
     slope = F.coalesce(F.col("slope") * F.greatest(F.lit(0.0), 1 - chance), F.lit(0.0))
     next_quarter = F.add_months("quarter", 3)
-    spells = fitted.where(F.col("observation_date") == F.col("newest_period")).select(
+    too_young = F.col("pairs") < MIN_HISTORY
+    return fitted.where(F.col("observation_date") == F.col("newest_period")).select(
         *key,
         next_quarter.alias("quarter"),
         F.col("released_on").alias("awaited_from"),
         F.coalesce(F.date_sub(F.lead("released_on").over(past), 1), open_end()).alias("awaited_to"),
-        "pairs",
+        too_young.alias("benchmark_only"),
         "benchmark",
         "usual_activity",
-        slope.alias("slope"),
+        F.when(too_young, 0.0).otherwise(slope).alias("slope"),
         F.when(F.lead("quarter").over(past) == next_quarter, F.lead("debut").over(past)).alias("first_headline"),
     )
-    return spells.where(F.col("pairs") >= MIN_HISTORY)

@@ -54,3 +54,9 @@ def realtime_nowcast(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarterly series' awaited quarter, estimated day by day from the faster series of its list."""
     models = Models.of(spark, source)
     return nowcast.nowcast(models.versions, models.tracked, models.inputs["series_lists"])
+
+
+def indicator_nowcast(spark: SparkSession, source: Source) -> DataFrame:
+    """The same for the indicators, whose lists each share a business cycle."""
+    inputs = Models.of(spark, source).inputs
+    return nowcast.indicator_nowcast(inputs["indicators"], inputs["indicator_versions"])

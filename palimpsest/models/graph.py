@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from copy import copy
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from palimpsest.concurrency import run_together
+from palimpsest.functions.calendar import day_literal
 from palimpsest.models import gold, staging
 from palimpsest.operators.joins import Dimension
 from palimpsest.operators.snapshots import flag_newest, newest_stamps
@@ -38,14 +41,17 @@ class Models:
     @classmethod
     def published(cls, lake: Lake, inputs: Inputs) -> Models:
         """The models of a lake: its written silver and gold tables, and the rest derived from bronze."""
-        models = cls(lake.extend(inputs))
+        return cls(lake.extend(inputs)).reading(lake)
+
+    def reading(self, lake: Lake) -> Models:
+        """From now on, read those silver and gold tables that the lake has."""
         if lake.versions.exists():
-            models.use_versions(lake.versions.read())
+            self.use_versions(lake.versions.read())
         if lake.revisions.exists():
-            models.revisions = lake.revisions.read()
+            self.revisions = lake.revisions.read()
         if lake.summary.exists():
-            models.summary = lake.summary.read()
-        return models
+            self.summary = lake.summary.read()
+        return self
 
     def tables(self) -> dict[str, DataFrame]:
         """The staged, silver and gold models by their table names."""
@@ -67,6 +73,11 @@ class Models:
         """Derive models that don't depend on each other side by side, since most run a small job first."""
         return run_together(self.inputs.spark, [partial(getattr, self, name) for name in names])
 
+    def stage_archive(self) -> None:
+        """Parse the observations once, into scratch space, for a job that reads them many times."""
+        self.parsed = stage(self.parsed)
+        self.typed = staging.typed_snapshots(self.parsed)
+
     def stage_versions(self) -> DataFrame:
         """The versions as a written table, in scratch space if need be, for callers that read them twice."""
         if not self.versions_are_written:
@@ -78,6 +89,13 @@ class Models:
         self.versions = table
         self.versions_are_written = True
 
+    def versions_started_by(self, day: date) -> DataFrame:
+        """Silver up to a day. Later versions change no earlier one's number, so they needn't even be shuffled."""
+        started = F.col("valid_from") <= day_literal(day)
+        if self.versions_are_written:
+            return self.versions.where(started)
+        return number_versions(one_per_start(self.newest.where(started)))
+
     @cached_property
     def stamps(self) -> Dimension:
         """What marks each series' newest observation snapshot."""
@@ -88,30 +106,45 @@ class Models:
         """All raw observation rows, with ``in_newest``."""
         return flag_newest(self.inputs[OBSERVATIONS.table], OBSERVATIONS, self.stamps)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """All observation rows, typed or else with their ``bad_column``."""
+        return staging.parsed_observations(self.observations, "in_newest")
+
+    @cached_property
+    def partitions(self) -> DataFrame:
+        """Figures for each stored series and vintage."""
+        return staging.partition_figures(self.parsed)
+
     @cached_property
     def typed(self) -> DataFrame:
         """The typed rows of all snapshots."""
-        return staging.typed_snapshots(self.inputs[OBSERVATIONS.table])
+        return staging.typed_snapshots(staging.parsed_observations(self.inputs[OBSERVATIONS.table]))
 
     @cached_property
     def rejected(self) -> DataFrame:
         """The rows of all snapshots that can't be typed."""
-        return staging.rejected_rows(self.inputs[OBSERVATIONS.table], self.stamps)
+        return staging.rejected_rows(self.parsed)
 
     @cached_property
     def newest(self) -> DataFrame:
         """The typed rows of each series' newest snapshot."""
-        return staging.newest_observations(self.observations)
+        return staging.newest_observations(self.parsed)
 
     @cached_property
     def older(self) -> DataFrame:
         """The typed rows of all other snapshots."""
-        return staging.older_observations(self.observations)
+        return staging.older_observations(self.parsed)
+
+    @cached_property
+    def calendar_stamps(self) -> Dimension:
+        """What marks each series' newest release calendar."""
+        return Dimension(newest_stamps(self.inputs[VINTAGE_DATES.table]), "series_id")
 
     @cached_property
     def calendar_rows(self) -> DataFrame:
         """The raw rows of each series' newest release calendar."""
-        flagged = flag_newest(self.inputs[VINTAGE_DATES.table], VINTAGE_DATES)
+        flagged = flag_newest(self.inputs[VINTAGE_DATES.table], VINTAGE_DATES, self.calendar_stamps)
         return flagged.where("in_newest").drop("in_newest")
 
     @cached_property

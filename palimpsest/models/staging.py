@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import open_end
 from palimpsest.functions.parsing import first_invalid, is_date, is_value, parse_date, parsed_once, to_value
-from palimpsest.operators.joins import Dimension
-from palimpsest.operators.snapshots import flag_newest, is_full_pull
+from palimpsest.operators.snapshots import is_full_pull
 from palimpsest.operators.versions import keep_greatest
-from palimpsest.sources.schemas import OBSERVATIONS
 
 _OBSERVATION_DATES = {"date": "observation_date", "realtime_start": "valid_from", "realtime_end": "valid_to"}
 _METADATA_DATES = ["observation_start", "observation_end"]
@@ -35,9 +33,16 @@ def well_formed(observations: DataFrame) -> DataFrame:
     return parsed.where("_rest_valid").dropna(subset=list(dates)).drop("_rest_valid")
 
 
-def typed_snapshots(observations: DataFrame) -> DataFrame:
-    """The well-formed raw observation rows with dates and numbers, and the snapshot they are from."""
-    return well_formed(observations).select(
+def parsed_observations(observations: DataFrame, *carried: str) -> DataFrame:
+    """Every raw observation row with dates and numbers, as far as it has them, and the ``carried`` columns.
+
+    A row that can't be typed has its first ``bad_column``, and keeps its ``raw`` text.
+    """
+    tests = _observation_tests()
+    dates = {typed: parse_date(raw) for raw, typed in _OBSERVATION_DATES.items()}
+    tests |= {raw: F.col(typed).isNotNull() for raw, typed in _OBSERVATION_DATES.items()}
+    tested = observations.select("*", parsed_once(**dates)).select("*", parsed_once(bad_column=first_invalid(tests)))
+    return tested.select(
         "series_id",
         F.col("vintage_through").alias("snapshot_vintage_through"),
         F.when(is_full_pull(), open_end()).otherwise(F.col("_as_of").try_cast("date")).alias("snapshot_as_of"),
@@ -47,15 +52,23 @@ def typed_snapshots(observations: DataFrame) -> DataFrame:
         to_value("value").alias("value"),
         "valid_from",
         "valid_to",
+        "bad_column",
+        F.when(F.col("bad_column").isNotNull(), F.struct("date", "realtime_start", "realtime_end", "value")).alias("raw"),
+        *carried,
     )
 
 
-def newest_observations(flagged: DataFrame) -> DataFrame:
-    """The typed rows of each series' newest snapshot, from rows that carry ``in_newest``."""
-    return typed_snapshots(flagged.where("in_newest"))
+def typed_snapshots(parsed: DataFrame) -> DataFrame:
+    """The well-formed ones of the parsed rows, with the snapshot that they are from."""
+    return parsed.where("bad_column is null").drop("bad_column", "raw", "in_newest")
+
+
+def newest_observations(parsed: DataFrame) -> DataFrame:
+    """The typed rows of each series' newest snapshot, from parsed rows that carry ``in_newest``."""
+    return typed_snapshots(parsed.where("in_newest"))
 
 
-def older_observations(flagged: DataFrame) -> DataFrame:
+def older_observations(parsed: DataFrame) -> DataFrame:
     """The typed rows of all other snapshots, with ``speaks_through``: the last day they can vouch for.
 
     That is the as-of day of a rebuilt snapshot. A full pull shows versions as open, but it knows
@@ -63,7 +76,7 @@ def older_observations(flagged: DataFrame) -> DataFrame:
     """
     as_of = F.col("snapshot_as_of")
     speaks_through = F.when(as_of == open_end(), F.col("snapshot_vintage_through")).otherwise(as_of)
-    return typed_snapshots(flagged.where("not in_newest")).withColumn("speaks_through", speaks_through)
+    return typed_snapshots(parsed.where("not in_newest")).withColumn("speaks_through", speaks_through)
 
 
 def malformed_observations(observations: DataFrame) -> DataFrame:
@@ -72,18 +85,19 @@ def malformed_observations(observations: DataFrame) -> DataFrame:
     return tested.where(F.col("bad_column").isNotNull())
 
 
-def rejected_rows(observations: DataFrame, stamps: Dimension) -> DataFrame:
+def rejected_rows(parsed: DataFrame) -> DataFrame:
     """The malformed rows as a build reports them; ``in_newest`` marks those that silver misses."""
-    return flag_newest(malformed_observations(observations), OBSERVATIONS, stamps).select(
-        "series_id",
-        "vintage_through",
-        F.col("_content_sha256").alias("snapshot_sha256"),
-        "date",
-        "realtime_start",
-        "realtime_end",
-        "value",
-        "bad_column",
-        "in_newest",
+    return parsed.where("bad_column is not null").selectExpr(
+        "series_id", "snapshot_vintage_through as vintage_through", "snapshot_sha256", "raw.*", "bad_column", "in_newest"
+    )
+
+
+def partition_figures(parsed: DataFrame) -> DataFrame:
+    """Each stored series and vintage, with the newest release that its rows mention and how many are typed."""
+    return parsed.groupBy("series_id", F.col("snapshot_vintage_through").alias("vintage_through")).agg(
+        F.max("valid_from").alias("newest_release"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("bad_column")).alias("typed_rows"),
     )
 
 

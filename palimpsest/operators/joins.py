@@ -22,7 +22,9 @@ SALT_SETTING = "spark.palimpsest.rowsPerSalt"
 # This bounds the broadcast list of hot keys. A key that misses the list has under 0.01 % of the rows.
 _HOTTEST_KEYS = 10_000
 
-_KEYS_IN_A_FILTER = 100
+# Bounds the values that a scan is told to look for. More than this, scattered, leave hardly a row group unread.
+_LISTED_VALUES = 20_000
+
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
 
@@ -57,16 +59,21 @@ class Dimension:
         return salted_join(facts, self.rows, self.keys, how, spread_by=spread_by)
 
     def narrow(self, facts: DataFrame) -> DataFrame:
-        """Filter the facts on the first key, so that a Parquet scan skips what can't match anyway."""
-        return facts.where(self._may_match)
+        """Filter the facts on the keys that they have, so that a Parquet scan skips what can't match anyway."""
+        for key in (key for key in self.keys if key in facts.columns):
+            facts = facts.where(self._may_match[key])
+        return facts
 
     @cached_property
-    def _may_match(self) -> Column:
-        key = F.col(self.keys[0])
-        if self.count <= _KEYS_IN_A_FILTER:
-            return key.isin([value for (value,) in self.rows.select(key).collect()])
-        lowest, highest = self.rows.agg(F.min(key), F.max(key)).first()
-        return key.between(F.lit(lowest), F.lit(highest))
+    def _may_match(self) -> dict[str, Column]:
+        """For each key its lowest values, by name, and whatever lies between the last of them and the highest."""
+        filters = {}
+        for key in self.keys:
+            values = self.rows.select(key).dropna().distinct()
+            ends = values.orderBy(key).limit(_LISTED_VALUES).union(values.agg(F.max(key)).dropna())
+            *listed, highest = sorted(value for (value,) in ends.collect()) or [None, None]
+            filters[key] = F.col(key).isin(listed) | F.col(key).between(F.lit(listed[-1]), F.lit(highest))
+        return filters
 
 
 def salted_join(

@@ -15,6 +15,7 @@ from palimpsest.plans.build import build
 from palimpsest.plans.compaction import compact
 from palimpsest.plans.ingest import ingest, run_summary
 from palimpsest.plans.merge import merge_feed
+from palimpsest.plans.morning import catch_up
 from palimpsest.plans.refresh import refresh_released
 from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.sources.lake import Lake
@@ -22,7 +23,8 @@ from palimpsest.sources.lake import Lake
 
 def ingest_bronze(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Store the landed responses as snapshots, and tell what became of each pull."""
-    return ingest(lake or Lake.scratch(spark), inputs_of(spark, source)).drop("run_id", "reason", "logged_at")
+    statuses = ingest(lake or Lake.scratch(spark), inputs_of(spark, source))
+    return statuses.select("pull_id", "series_id", "status", "vintage_through", "row_count", "vintages", "objects_written")
 
 
 def ingest_run_summary(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -49,12 +51,17 @@ def changed_series(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ingest_and_refresh(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """The morning job: ingest, then rebuild silver and gold for the series that brought a release."""
+    """Ingest, then rebuild silver and gold for just the series that brought a release."""
     lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
     ingest(lake, inputs)
     return refresh_released(lake, inputs)
 
 
+def scheduled_mornings(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
+    """Run the morning job for every day on which pulls were made, and tell how each went."""
+    return catch_up(lake or Lake.scratch(spark), inputs_of(spark, source))
+
+
 def merge_release_feed(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Upsert the feed's new values into silver, which is built first if the lake has none."""
     lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.models.graph import Models, Source
-from palimpsest.pointintime import headlines, lookups, views
+from palimpsest.pointintime import headlines, lookups, rollups, views, witnesses
 
 # The past days that are looked at when a caller names none.
 AS_OF_DAYS = (date(2024, 6, 28), date(2025, 1, 31), date(2025, 6, 30), date(2026, 1, 30))
@@ -16,7 +16,7 @@ AS_OF_DAYS = (date(2024, 6, 28), date(2025, 1, 31), date(2025, 6, 30), date(2026
 
 def as_of_view(spark: SparkSession, source: Source, day: date = AS_OF_DAYS[0]) -> DataFrame:
     """The whole lake as it was known on one day."""
-    return views.as_of(Models.of(spark, source).versions, day)
+    return views.as_of(Models.of(spark, source).versions_started_by(day), day)
 
 
 def vintage_matrix(spark: SparkSession, source: Source, days: Iterable[date] = AS_OF_DAYS) -> DataFrame:
@@ -77,3 +77,15 @@ def headline_history(spark: SparkSession, source: Source) -> DataFrame:
     """The version history of the headlines themselves."""
     versions, tracked = Models.of(spark, source).prepare("versions", "tracked")
     return headlines.headline_history(versions, tracked)
+
+
+def invalidated_answers(spark: SparkSession, source: Source) -> DataFrame:
+    """The lookups that an older snapshot answered differently from today's history."""
+    models = Models.of(spark, source)
+    return witnesses.invalidated_answers(models.inputs["asof_lookups"], models.older, models.versions)
+
+
+def quarterly_rollup_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Weekly and monthly series as quarterly averages with a version history of their own."""
+    models = Models.of(spark, source)
+    return rollups.quarterly_history(models.versions, models.catalog)

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import FREQUENCIES
 from palimpsest.functions.headline import MEASURES
-from palimpsest.functions.parsing import parse_date
 from palimpsest.models.graph import Models
 from palimpsest.operators.joins import Dimension, union_all
 from palimpsest.operators.snapshots import flag_newest
 from palimpsest.operators.versions import in_version_order, repeats_previous
 from palimpsest.quality import rules
-from palimpsest.sources.schemas import METADATA, OBSERVATION_KEY, OBSERVATIONS, VERSION_KEY
+from palimpsest.sources.schemas import METADATA, OBSERVATION_KEY, VERSION_KEY
 
 
 def required_fields(models: Models) -> DataFrame:
     """The input columns that must be filled and aren't, with their number of nulls."""
+    dates = ["date", "realtime_start", "realtime_end"]
+    # Only a malformed row can lack a date, and only it has kept its text.
+    observations = models.parsed.selectExpr(*(f"if(bad_column is null, '', raw.{name}) as {name}" for name in dates))
     tested = {
-        "raw_observations": (models.inputs["raw_observations"], ["date", "realtime_start", "realtime_end"]),
+        "raw_observations": (observations, dates),
         "raw_vintage_dates": (models.calendar_rows, ["vintage_date"]),
         "series_measures": (models.inputs["series_measures"], ["series_id", "measure", "revision_units"]),
     }
@@ -126,11 +128,7 @@ def coverage_faults(coverage: DataFrame) -> DataFrame:
 
 def stored_partitions(models: Models) -> DataFrame:
     """Each stored series and vintage, with the newest release that its rows mention."""
-    return (
-        models.inputs[OBSERVATIONS.table]
-        .groupBy("series_id", "vintage_through")
-        .agg(F.max(parse_date("realtime_start")).alias("newest_release"), F.count("*").alias("row_count"))
-    )
+    return models.partitions.drop("typed_rows")
 
 
 def misfiled_partitions(partitions: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ INPUT_CHECKS: dict[str, Check] = {
     "check_snapshot_partitions": lambda models: checks.misfiled_partitions(checks.stored_partitions(models)),
 }
 SILVER_CHECKS: dict[str, Check] = {
-    "history_rewrites": lambda models: history.history_rewrites(models.observations, models.versions),
+    "history_rewrites": lambda models: history.history_rewrites(models.older, models.versions),
     "rejected_rows": lambda models: models.rejected,
     "check_version_dates": checks.version_dates,
     "check_contiguous_versions": checks.contiguous_versions,
@@ -43,6 +43,12 @@ GOLD_CHECKS: dict[str, Check] = {
     "check_gold_tables": lambda models: checks.coverage_faults(checks.gold_coverage(models)),
 }
 
+# These guard the written tables against merges and other writers, and have a report of their own.
+STRUCTURE_REPORT = "check_table_structure"
+STRUCTURE_CHECKS: dict[str, Check] = {
+    STRUCTURE_REPORT: lambda models: checks.table_structure(models).where("violations > 0"),
+}
+
 REPORT = "data_tests"
 
 
@@ -62,6 +68,19 @@ class Outcome:
         return self.violations == 0
 
 
+@dataclass(frozen=True)
+class Results:
+    """The outcomes of the data tests by name, and that of the tests for nulls and repeated keys."""
+
+    checks: dict[str, Outcome]
+    structure: Outcome
+
+    @property
+    def passed(self) -> bool:
+        """Whether every test passed."""
+        return all(outcome.passed for outcome in (*self.checks.values(), self.structure))
+
+
 def evaluate(check_name: str, violations: DataFrame, **figures: int) -> Outcome:
     """Compute a check's violations, and log how it went."""
     counted = Observation()
@@ -103,12 +122,18 @@ def steps(models: Models, group: Mapping[str, Check]) -> list[Callable[[], Outco
     return [partial(run, check_name) for check_name in group]
 
 
-def run_suite(lake: Lake, models: Models) -> list[Outcome]:
-    """Run every check to its end, whatever the others find, and write the report.
+def record_results(lake: Lake, outcomes: Iterable[Outcome]) -> Results:
+    """Write the two reports of a whole suite."""
+    by_name = {outcome.check_name: outcome for outcome in outcomes}
+    structure = by_name.pop(STRUCTURE_REPORT)
+    reports = {REPORT: by_name.values(), STRUCTURE_REPORT: [structure]}
+    run_together(lake.spark, [partial(record, lake, *report) for report in reports.items()])
+    return Results(by_name, structure)
+
 
-    Many checks read the versions, so the models should hold them as a written table.
-    """
-    models.prepare("newest", "calendar", "catalog")
-    outcomes = run_together(lake.spark, steps(models, GOLD_CHECKS | INPUT_CHECKS | SILVER_CHECKS))
-    record(lake, REPORT, outcomes)
-    return outcomes
+def run_suite(lake: Lake, models: Models) -> Results:
+    """Run every check to its end, whatever the others find, and write the reports."""
+    run_together(lake.spark, [models.stage_archive, partial(models.prepare, "maturity", "tracked")])
+    models.stage_versions()
+    every_check = STRUCTURE_CHECKS | GOLD_CHECKS | INPUT_CHECKS | SILVER_CHECKS
+    return record_results(lake, run_together(lake.spark, steps(models, every_check)))

@@ -23,11 +23,14 @@ class Lake:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.versions = self.table("silver/observation_versions", schemas.VERSIONS, VERSION_KEY)
+        self.merged_versions = self.table("silver/observation_versions", schemas.MERGED_VERSIONS, VERSION_KEY)
+        self.feed_events = self.table("silver/feed_events", schemas.RELEASES, OBSERVATION_KEY)
         self.stamps = self.table("silver/snapshot_stamps", schemas.STAMPS)
         self.revisions = self.table("gold/release_revisions", schemas.REVISIONS, OBSERVATION_KEY)
         self.summary = self.table("gold/series_revision_summary", schemas.SUMMARY)
         self.measures = self.table("config/series_measures", schemas.INPUT_SCHEMAS["series_measures"])
         self.build_marks = self.table("logs/build_marks", schemas.INPUT_SCHEMAS["build_marks"])
+        self.provenance = self.table("logs/provenance", schemas.PROVENANCE)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
@@ -38,6 +41,13 @@ class Lake:
         """The table at a path below the root."""
         return LakeTable(self.spark, f"{self.root}/{name}", schema, order_by)
 
+    def compact(self, *others: str) -> None:
+        """Rewrite in one piece the tables that incremental jobs add to, and those at the ``others`` paths."""
+        own = [self.merged_versions, self.feed_events, self.stamps, self.revisions, self.summary, self.build_marks]
+        own += [self.provenance, *map(self.bronze, DATASETS)]
+        for table in {table.path: table for table in (*map(self.table, others), *own)}.values():
+            table.compact()
+
     def quarantine(self, name: str) -> LakeTable:
         """Where the malformed rows of an input are set aside."""
         return self.table(f"quarantine/{name}")

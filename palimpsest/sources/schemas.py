@@ -78,6 +78,8 @@ INPUT_SCHEMAS = {
     "asof_lookups": (
         "lookup_id bigint, backtest_id bigint, series_id string, observation_date date, known_on date"
     ),
+    "indicators": "indicator_id bigint, list_id bigint, title string, frequency string, measure string",
+    "indicator_versions": "indicator_id bigint, observation_date date, valid_from date, valid_to date, value double",
 }
 
 VERSIONS = (
@@ -85,6 +87,9 @@ VERSIONS = (
     "valid_from date, valid_to date, is_current boolean, snapshot_vintage_through date, "
     "snapshot_sha256 string"
 )
+# What silver holds besides, once the feed is merged: a version's message, or where its snapshot had it end.
+MERGED_VERSIONS = f"{VERSIONS}, message_id bigint, snapshot_valid_to date"
+RELEASES = "series_id string, observation_date date, release_date date, message_id bigint, value double"
 REVISIONS = (
     "series_id string, observation_date date, measure string, versions bigint, first_release_date date, "
     "first_value double, first_headline double, latest_release_date date, latest_value double, "
@@ -97,6 +102,10 @@ SUMMARY = (
     "largest_revision_date date, largest_revision double, mean_versions double"
 )
 STAMPS = "series_id string, newest_vintage date, newest_ingested_at timestamp"
+PROVENANCE = (
+    f"{STAMPS}, calendar_vintage date, calendar_ingested_at timestamp, frequency string, "
+    "has_measure boolean, label string, measure string, revision_units string"
+)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -8,7 +8,8 @@ goes to a new numbered folder, and counts only once an empty marker file names i
     <table>/done/3.upsert.series_id    the marker
 
 Nothing is ever changed or deleted, so a DataFrame that was read before a write stays valid after it.
-A table takes one writer at a time.
+A table takes one writer at a time. Readers pay for every write since the last full one, until
+:meth:`LakeTable.compact` is called.
 """
 
 from __future__ import annotations
@@ -28,9 +29,6 @@ from palimpsest.sources import files
 from palimpsest.sources.schemas import no_rows
 from palimpsest.sources.workspace import row_group_options
 
-# Readers pay for every upsert since the last full write; at this many the table is written anew.
-UPSERTS_BEFORE_REWRITE = 32
-
 
 class VerificationError(RuntimeError):
     """A table doesn't hold what the job meant to write."""
@@ -59,8 +57,8 @@ class LakeTable:
         """Whether any write has been completed."""
         return bool(self._completed())
 
-    def read(self) -> DataFrame:
-        """The table as its completed writes leave it."""
+    def read(self, near: Dimension | None = None) -> DataFrame:
+        """The table as its completed writes leave it, less rows that can't match the keys of ``near``."""
         writes = self._in_force()
         if not writes:
             if not self.schema:
@@ -70,7 +68,8 @@ class LakeTable:
         rows = self._scan("rows", [write.number for write in writes], schema)
         upserts = [write for write in writes if write.mode == "upsert"]
         for key in sorted({write.detail for write in upserts}):
-            rows = self._drop_replaced(rows, key.split("+"), [w.number for w in upserts if w.detail == key])
+            rows = self._drop_replaced(rows, key.split("+"), [w.number for w in upserts if w.detail == key], near)
+        rows = near.narrow(rows) if near else rows
         return rows.select(*schema.names) if schema else rows.drop("write")
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -94,18 +93,20 @@ class LakeTable:
         ``keys`` names the columns to match on, or is a table of such columns. A key in that table
         that has no new rows is deleted.
         """
-        writes = self._in_force()
-        if not writes:
+        if not self.exists():
             return self.replace(rows)
         number = self._write(rows)
         written = self._read_back(number, rows)
         matched = keys if isinstance(keys, DataFrame) else written.select(*keys)
         matched.write.parquet(f"{self.path}/keys/write={number}")
         self._complete(_Write(number, "upsert", "+".join(matched.columns)))
-        if sum(write.mode == "upsert" for write in writes) + 1 >= UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
         return written
 
+    def compact(self) -> None:
+        """Write the table anew in one piece, if it is in several."""
+        if len(self._in_force()) > 1:
+            self.replace(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded and abandoned writes, which may be expired while no job uses the table."""
         used = {f"write={write.number}" for write in self._in_force()}
@@ -151,8 +152,9 @@ class LakeTable:
             reader = reader.schema(StructType(list(schema)).add("write", "integer"))
         return reader.parquet(*[f"{self.path}/{part}/write={number}" for number in numbers])
 
-    def _drop_replaced(self, rows: DataFrame, key: list[str], numbers: list[int]) -> DataFrame:
+    def _drop_replaced(self, rows: DataFrame, key: list[str], numbers: list[int], near: Dimension | None) -> DataFrame:
         keys = self._scan("keys", numbers, rows.select(*key).schema)
+        keys = near.narrow(keys) if near else keys
         replaced = Dimension(keys.groupBy(*key).agg(F.max("write").alias("replaced_by")), *key)
         spread_by = self.order_by[1:2] if len(key) == 1 else ()
         return (

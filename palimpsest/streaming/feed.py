@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from palimpsest.functions.calendar import utc_day
 from palimpsest.functions.parsing import is_gap, parse_date
-from palimpsest.models.feed import RELEASES, is_well_formed, last_word, quarantine_messages, typed_messages
+from palimpsest.models.feed import is_well_formed, last_word, quarantine_messages, typed_messages
 from palimpsest.operators.as_of import join_known_version
 from palimpsest.operators.joins import Dimension
 from palimpsest.operators.versions import known_spans, last_releases
 from palimpsest.quality.history import VALUE_CHANGED
 from palimpsest.sources.lake import Lake
-from palimpsest.sources.schemas import OBSERVATION_KEY
+from palimpsest.sources.schemas import OBSERVATION_KEY, RELEASES
 from palimpsest.sources.tables import LakeTable
 from palimpsest.sources.workspace import checkpoint
 from palimpsest.streaming.runner import start
@@ -59,11 +59,12 @@ def start_feed_revisions(lake: Lake, feed: DataFrame, interval: str | None = Non
     A late message or a correction can change any release, so an observation's releases are kept and
     its row is worked out again whenever a batch mentions it.
     """
-    releases = lake.table("live/feed_releases", RELEASES)
+    releases = lake.table("live/feed_releases", RELEASES, OBSERVATION_KEY)
 
     def update(messages: DataFrame, _: str) -> None:
         touched = Dimension(messages.select(*OBSERVATION_KEY).distinct(), *OBSERVATION_KEY)
-        merged = releases.upsert(last_word(messages.unionByName(touched.join(releases.read()))), touched.rows)
+        earlier = touched.join(releases.read(near=touched))
+        merged = releases.upsert(last_word(messages.unionByName(earlier)), touched.rows)
         feed_revisions(lake).upsert(_first_and_latest(merged), touched.rows)
 
     return start(lake, "feed_revisions", typed_messages(feed), update, interval)
@@ -84,9 +85,9 @@ def start_release_activity(lake: Lake, feed: DataFrame, interval: str | None = N
 
     def update(messages: DataFrame, _: str) -> None:
         days = Dimension(messages.select("received_day").distinct(), "received_day")
-        seen.append(messages.distinct().join(days.narrow(seen.read()), "message_id", "left_anti"))
+        seen.append(messages.distinct().join(seen.read(near=days), "message_id", "left_anti"))
         counts = (
-            days.join(days.narrow(seen.read()), spread_by=["message_id"])
+            days.join(seen.read(near=days), spread_by=["message_id"])
             .groupBy("received_day")
             .agg(
                 F.count("*").alias("messages"),
@@ -104,15 +105,15 @@ def start_rewrite_alerts(
 ) -> StreamingQuery:
     """Alert, once per message, when the feed contradicts ``versions`` about a day that they cover.
 
-    ``versions`` is read for every batch, so it should be a written table.
+    Every batch looks its observations up in ``versions``, so that should be a written, sorted table.
     """
     stored_through = Dimension(last_releases(versions), "series_id")
     alerts = rewrite_alerts(lake)
 
     def check(messages: DataFrame, _: str) -> None:
         dated = stored_through.join(typed_messages(messages), spread_by=["observation_date"])
-        past = dated.where(F.col("release_date") <= F.col("last_release")).distinct()
-        unalerted = checkpoint(past.join(alerts.read(), "message_id", "left_anti"))
+        past = Dimension(dated.where(F.col("release_date") <= F.col("last_release")).distinct(), "message_id")
+        unalerted = checkpoint(past.rows.join(alerts.read(near=past), "message_id", "left_anti"))
         alerts.append(_contradictions(unalerted, versions))
         quarantine_messages(lake, messages, "watched_feed")
 
@@ -140,9 +141,9 @@ def _first_and_latest(releases: DataFrame) -> DataFrame:
 
 def _contradictions(messages: DataFrame, versions: DataFrame) -> DataFrame:
     mentioned = Dimension(messages.select(*OBSERVATION_KEY).distinct(), *OBSERVATION_KEY)
-    compared = join_known_version(
-        messages.withColumnRenamed("value", "feed_value"), known_spans(mentioned.join(versions)), "release_date"
-    ).withColumnRenamed("value", "stored_value")
+    spans = known_spans(mentioned.join(mentioned.narrow(versions)))
+    compared = join_known_version(messages.withColumnRenamed("value", "feed_value"), spans, "release_date")
+    compared = compared.withColumnRenamed("value", "stored_value")
     problem = F.when(F.col("valid_from").isNull(), NOT_IN_HISTORY).when(
         ~F.col("feed_value").eqNullSafe(F.col("stored_value")), VALUE_CHANGED
     )

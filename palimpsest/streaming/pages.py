@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from palimpsest.ingest.pages import counting_pages, parse_pages
-from palimpsest.ingest.snapshots import newest_stored, stored_snapshots
+from palimpsest.ingest.snapshots import IDENTITY, newest_stored, stored_snapshots
 from palimpsest.ingest.verdicts import pull_verdicts
 from palimpsest.operators.joins import Dimension, union_all
 from palimpsest.plans.ingest import store_accepted
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
-from palimpsest.sources.schemas import DATASETS
-from palimpsest.sources.workspace import checkpoint
+from palimpsest.sources.schemas import DATASETS, SNAPSHOT_KEY, no_rows
+from palimpsest.sources.workspace import checkpoint, stage
 from palimpsest.streaming.runner import start
 
+_OFFERS = "pull_id bigint, dataset string, series_id string, vintage_through date, digest string"
+
 
 def start_ingest(lake: Lake, pages: DataFrame, inputs: Inputs, interval: str | None = None) -> StreamingQuery:
     """Store each pull's snapshots as soon as its pages are complete and valid.
@@ -23,24 +26,47 @@ def start_ingest(lake: Lake, pages: DataFrame, inputs: Inputs, interval: str | N
     Pages wait, parsed, in a table and not in the state store, since one pull can be very large. Each
     batch decides only on the pulls that it has pages of. Whether a pull is current depends on the
     snapshots of the input folder alone, so that it doesn't matter which pulls share a batch.
+
+    A page that lands after a pull was complete can still fail it. So the stream notes which pulls offer
+    each snapshot, and withdraws one that no accepted pull offers any more.
     """
     waiting = lake.table("landing/parsed_pages")
-    archived = checkpoint(stored_snapshots({dataset: inputs.or_empty(dataset.table) for dataset in DATASETS}))
+    offers = lake.table("landing/offers", _OFFERS)
+    archived = stage(stored_snapshots({dataset: inputs.or_empty(dataset.table) for dataset in DATASETS}).sort("series_id"))
     vintages = newest_stored(archived)
 
     def take_in(landed: DataFrame, batch: str) -> None:
         arrived = waiting.append(parse_pages(landed), once=batch)
         touched = Dimension(arrived.select("pull_id").distinct(), "pull_id")
-        parsed = touched.join(touched.narrow(waiting.read()), spread_by=["page_id"])
-        verdicts = checkpoint(pull_verdicts(touched.join(inputs["pulls"]), counting_pages(parsed), vintages))
-        accepted_vintages = verdicts.select("newest_vintage").dropna().distinct().toDF("vintage_through")
-        offered = Dimension(accepted_vintages, "vintage_through")
-        if offered.count:
-            store_accepted(lake, verdicts, parsed, offered.narrow(union_all([archived, ingested_snapshots(lake)])))
+        parsed = touched.join(waiting.read(near=touched), spread_by=["page_id"])
+        pulls = touched.join(touched.narrow(inputs["pulls"]))
+        verdicts = checkpoint(pull_verdicts(pulls, counting_pages(parsed), vintages))
+
+        accepted = verdicts.select("series_id", F.col("newest_vintage").alias("vintage_through")).dropna().distinct()
+        filed_under = accepted.withColumn("vintage_month", F.trunc("vintage_through", "month"))
+        near = Dimension(filed_under, "vintage_month", "series_id")
+        stored = union_all([near.narrow(archived), ingested_snapshots(lake, near)])
+        offered = store_accepted(lake, verdicts, parsed, stored) if near.count else no_rows(lake.spark, _OFFERS)
+
+        earlier = touched.join(offers.read(near=touched))
+        retracted = Dimension(earlier.join(offered, ["pull_id", *IDENTITY], "left_anti"), "series_id")
+        if retracted.count:
+            standing = union_all([touched.join(offers.read(near=retracted), "left_anti"), offered])
+            _withdraw(lake, checkpoint(retracted.rows.join(standing, IDENTITY, "left_anti")))
+        if near.count or retracted.count:
+            offers.upsert(offered, touched.rows)
 
     return start(lake, "ingest", pages, take_in, interval)
 
 
-def ingested_snapshots(lake: Lake) -> DataFrame:
-    """One row for each snapshot that has been added to the lake."""
-    return stored_snapshots({dataset: lake.bronze(dataset).read() for dataset in DATASETS})
+def ingested_snapshots(lake: Lake, near: Dimension | None = None) -> DataFrame:
+    """One row for each snapshot that has been added to the lake, but for those that can't match ``near``."""
+    return stored_snapshots({dataset: lake.bronze(dataset).read(near) for dataset in DATASETS})
+
+
+def _withdraw(lake: Lake, snapshots: DataFrame) -> None:
+    """Hide snapshots, observations first. Their files stay."""
+    for dataset in reversed(DATASETS):
+        table = lake.bronze(dataset)
+        keys = snapshots.where(F.col("dataset") == dataset.name).select(*IDENTITY[1:]).toDF(*SNAPSHOT_KEY)
+        table.upsert(no_rows(lake.spark, table.schema), keys)

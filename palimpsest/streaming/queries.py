@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.models.graph import Models, Source, inputs_of
+from palimpsest.models.publish import silver_rows
 from palimpsest.quality.queries import FRESHNESS_CHECKS
 from palimpsest.sources.lake import Lake
+from palimpsest.sources.workspace import stage
 from palimpsest.streaming import feed, pages, snapshots
 
 
@@ -55,6 +57,6 @@ def stream_release_activity(spark: SparkSession, source: Source, lake: Lake | No
 def stream_rewrite_alerts(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """The feed's messages that contradict the stored history."""
     lake, inputs = lake or Lake.scratch(spark), inputs_of(spark, source)
-    versions = Models(lake.extend(inputs)).stage_versions()
+    versions = stage(silver_rows(Models(lake.extend(inputs)).newest))
     feed.start_rewrite_alerts(lake, inputs.stream("release_feed"), versions).awaitTermination()
     return feed.rewrite_alerts(lake).read()

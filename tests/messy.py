@@ -46,6 +46,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         _lists(random, list(histories)),
         _pulls(random, histories),
         {"release_feed": _feed(random, histories), "asof_lookups": _lookups(random, histories)},
+        _indicators(histories),
     ]
     tables = together(*parts)
     for stored in (tables["raw_observations"], tables["raw_vintage_dates"]):
@@ -255,3 +256,15 @@ def _lookups(random: Random, histories: dict[str, list[dict]]) -> list[dict]:
             }
         )
     return lookups
+
+
+def _indicators(histories: dict[str, list[dict]]) -> dict:
+    indicators, versions = [], []
+    for number, (name, frequency, *_) in enumerate(_SERIES):
+        indicators.append({"indicator_id": number, "list_id": 1, "frequency": frequency, "measure": "value"})
+        for place, each in enumerate(histories[name]):
+            days = [each[field] for field in ("date", "realtime_start", "realtime_end")]
+            if not set(days) & set(_BAD_DATES):
+                dated = dict(zip(("observation_date", "valid_from", "valid_to"), map(day, days)))
+                versions.append({"indicator_id": number, **dated, "value": place % 7 or None})
+    return {"indicators": indicators, "indicator_versions": versions}

@@ -9,12 +9,15 @@ from palimpsest.plans import compaction
 from palimpsest.plans.build import build
 from palimpsest.plans.ingest import ingest
 from palimpsest.plans.marks import changed_series
-from palimpsest.plans.merge import merge_feed, merge_snapshots
+from palimpsest.plans.measures import refresh_measures
+from palimpsest.plans.merge import merge_feed, merge_snapshots, versions_by_origin
+from palimpsest.plans.morning import bring_up_to_date, morning
 from palimpsest.plans.queries import ingest_and_refresh
 from palimpsest.plans.refresh import refresh
 from palimpsest.sources.inputs import Inputs
+from palimpsest.sources.schemas import INPUT_SCHEMAS
 from palimpsest.sources.tables import VerificationError
-from tests.builders import OPEN, full_pull, instant, item, landed_pull, measure, rows_of, together, write_tables
+from tests.builders import OPEN, frame, full_pull, instant, item, landed_pull, measure, rows_of, together, write_tables
 from tests.comparing import assert_same_rows
 
 BEFORE = [item("2019-01-01", "2019-02-01", OPEN, "1"), item("2023-01-01", "2023-02-01", OPEN, "5")]
@@ -42,7 +45,7 @@ def test_a_stopped_build_is_completed_by_the_next(lake, inputs, stop_once_at):
     with pytest.raises(InterruptedError):
         build(lake, inputs)
     assert lake.versions.exists() and not lake.build_marks.exists()
-    assert build(lake, inputs).passed
+    assert build(lake, inputs).tests.passed
     assert_equals_a_full_build(lake, inputs)
     assert changed_series(lake.extend(inputs)).isEmpty()
 
@@ -50,7 +53,7 @@ def test_a_stopped_build_is_completed_by_the_next(lake, inputs, stop_once_at):
 def test_a_build_takes_the_maturity_and_publishes_despite_failed_tests(lake, inputs):
     write_tables(inputs.folder, **measure("A"))
     result = build(lake, inputs, mature_after_years=0)
-    assert not result.passed and result.tests["check_duplicate_keys"].violations == 1
+    assert not result.tests.passed and result.tests.checks["check_duplicate_keys"].violations == 1
     assert rows_of(lake.summary.read(), "series_id", "observations") == [("A", 2), ("B", 2)]
 
 
@@ -91,13 +94,94 @@ def test_a_morning_that_stopped_after_the_ingest_still_rebuilds_and_a_quiet_one_
     moved = ingest_and_refresh(spark, inputs.folder, lake)
     assert rows_of(moved) == [("A", "2023-02-01", "2024-02-01", 2, 1, 1, 1, 2.0, 2.0)]
     assert_equals_a_full_build(lake, inputs)
-    assert rows_of(lake.table("logs/data_versions").read()) == [("A", "2024-02-01"), ("B", "2023-02-01")]
+    assert rows_of(lake.provenance.read(), "series_id", "newest_vintage") == [("A", "2024-02-01"), ("B", "2023-02-01")]
 
     files = published_files(lake)
     assert ingest_and_refresh(spark, inputs.folder, lake).isEmpty()
     assert published_files(lake) == files
 
 
+def test_a_quiet_morning_after_a_build_writes_nothing(spark, lake, inputs):
+    write_tables(inputs.folder, **landed_pull(1, "A", AFTER))
+    ingest(lake, inputs)
+    build(lake, inputs)
+    files = published_files(lake)
+    assert ingest_and_refresh(spark, inputs.folder, lake).isEmpty()
+    assert morning(lake, inputs).tests is None
+    assert published_files(lake) == files
+
+
+def test_series_that_the_lake_lacks_are_built_whatever_the_marks_say(lake, inputs):
+    marks = [{"series_id": "A", "built_at": instant("2023-02-02"), "data_version": "2023-02-01"}]
+    write_tables(inputs.folder, build_marks=marks)
+    assert rows_of(refresh(lake, inputs), "series_id") == [("A",), ("B",)]
+
+
+def test_a_morning_reports_a_rewritten_past_even_if_it_was_stopped_before_its_tests(lake, inputs, stop_once_at):
+    assert not morning(lake, inputs).failed
+    write_tables(inputs.folder, **together(landed_pull(1, "A", AFTER), landed_pull(2, "B", BEFORE[:1])))
+    stop_once_at("reports/data_tests")
+    with pytest.raises(InterruptedError):
+        morning(lake, inputs)
+    done = morning(lake, inputs)
+    assert done.failed and done.tests.structure.passed and done.pulls["ahead_count"] == 1
+    assert rows_of(lake.report("data_tests").read().where("not passed"), "check_name") == [("history_rewrites",)]
+    ahead = lake.table("logs/pull_statuses").read().where("ahead_of_source")
+    assert set(rows_of(ahead, "series_id", "stored_vintage", "source_vintage")) == {("B", "2023-02-01", "2019-02-01")}
+    assert_equals_a_full_build(lake, inputs)
+
+
+def test_an_edited_measure_list_rebuilds_gold_and_leaves_silver(spark, lake, inputs, stop_once_at):
+    refresh(lake, inputs)
+    silver = lake.versions.read().inputFiles()
+    edited = inputs.replacing(series_measures=inputs["series_measures"].where("series_id = 'A'").replace("value", "change"))
+    stop_once_at("gold/series_revision_summary")
+    with pytest.raises(InterruptedError):
+        refresh_measures(lake, edited)
+    changes, tests = refresh_measures(lake, edited)
+    assert rows_of(changes, "series_id", "action", "measure_before", "measure_after", "observations_after") == [
+        ("A", "changed", "value", "change", 2),
+        ("B", "removed", "value", None, 0),
+    ]
+    assert not tests.checks["check_reference_data"].passed and lake.versions.read().inputFiles() == silver
+    assert_equals_a_full_build(lake, edited)
+    assert bring_up_to_date(lake, edited) is None
+
+
+def test_a_merge_reports_its_inserts_updates_and_deletes(spark, lake, inputs, tmp_path):
+    publish_silver(lake, Models(inputs))
+    arrivals = Inputs(spark, write_tables(tmp_path / "arrivals", **full_pull("A", AFTER)))["raw_observations"]
+    assert rows_of(merge_snapshots(lake, arrivals)) == [
+        ("A", "2019-01-01", "2019-02-01", "update", 1.0, 1.0, OPEN, "2024-01-31"),
+        ("A", "2019-01-01", "2024-02-01", "insert", None, 3.0, None, OPEN),
+        ("A", "2023-01-01", "2023-02-01", "delete", 5.0, None, OPEN, None),
+    ]
+
+
+def test_late_messages_corrections_replays_and_rebuilds_leave_one_true_history(spark, lake, inputs, tmp_path):
+    def send(number, released, value):
+        merge_feed(lake, frame(spark, INPUT_SCHEMAS["release_feed"], [(number, "A", "2023-01-01", released, value)]))
+
+    def history():
+        versions = versions_by_origin(lake).where("series_id = 'A' and observation_date = '2023-01-01'")
+        return rows_of(versions, "valid_from", "valid_to", "value", "message_id")
+
+    publish_silver(lake, Models(inputs))
+    send(2, "2023-05-01", "7")
+    send(1, "2023-04-01", "6")
+    late = [("2023-02-01", "2023-03-31", 5.0, None), ("2023-04-01", "2023-04-30", 6.0, 1), ("2023-05-01", OPEN, 7.0, 2)]
+    assert history() == late
+    merge_snapshots(lake, inputs["raw_observations"])
+    assert history() == late
+    send(3, "2023-04-01", "5")
+    refresh(lake, inputs, ["A"])
+    assert history() == [("2023-02-01", "2023-04-30", 5.0, None), ("2023-05-01", OPEN, 7.0, 2)]
+
+    newer = full_pull("A", [*BEFORE, item("2023-04-01", "2023-05-01", OPEN, "9")])
+    merge_snapshots(lake, Inputs(spark, write_tables(tmp_path / "arrivals", **newer))["raw_observations"])
+    assert history() == [("2023-02-01", OPEN, 5.0, None)]
+
+
 def test_merged_snapshots_give_the_silver_of_a_full_build(spark, lake, messy, stop_once_at):
     whole = Models.of(spark, messy)
     raw = whole.inputs["raw_observations"]

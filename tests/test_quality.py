@@ -51,7 +51,7 @@ def test_the_suite_fails_exactly_the_checks_that_a_fault_concerns(spark, lake, t
     tables, expected = FAULTS[fault]
     models = Models.of(spark, write_tables(tmp_path, **tables))
     models.stage_versions()
-    assert {outcome.check_name for outcome in suite.run_suite(lake, models) if not outcome.passed} == expected
+    assert {name for name, outcome in suite.run_suite(lake, models).checks.items() if not outcome.passed} == expected
     report = lake.report("data_tests").read().collect()
     assert len(report) == 13
     assert {row.check_name for row in report if row.examples} == expected

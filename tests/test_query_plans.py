@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from palimpsest.models.graph import Models
 from palimpsest.models.publish import publish_silver
+from palimpsest.operators import joins
 from palimpsest.operators.as_of import as_of_join
-from palimpsest.operators.joins import BROADCAST_SETTING, Dimension
+from palimpsest.operators.joins import BROADCAST_SETTING, SALT_SETTING, Dimension
 from palimpsest.operators.snapshots import newest_stamps
 from palimpsest.pointintime import lookups, views
+from palimpsest.pointintime.queries import as_of_view
 from palimpsest.quality.history import history_rewrites
 from palimpsest.sources.lake import Lake
 from tests.builders import day
+from tests.metering import metered
 
 
 @pytest.fixture
@@ -61,9 +64,25 @@ def test_a_point_in_time_filter_reaches_the_silver_files(models, plan):
         assert condition in pushed
 
 
-def test_the_second_look_at_older_snapshots_parses_only_the_series_in_doubt(models, plan):
-    tree = plan(history_rewrites(models.observations, models.versions)).split("\n\n")[0]
-    assert tree.index("Generate") < tree.index("LeftSemi")
+def test_the_day_of_a_view_is_applied_before_the_first_shuffle(spark, small, plan):
+    steps = plan(as_of_view(spark, small)).split("\n\n", 1)[1]
+    assert re.search(r"valid_from#\d+ <= 2024-06-28", steps).start() < steps.index("hashpartitioning")
+
+
+def test_older_snapshots_are_read_once_to_find_rewrites(models, plan):
+    assert plan(history_rewrites(models.older, models.versions)).count("raw_observations.parquet") == 1
+
+
+@pytest.mark.parametrize("count", [100, 101, 3000])
+def test_scattered_keys_are_pruned_alike_at_any_number(spark, count):
+    keys = Dimension(spark.range(0, 10 * count, 10), "id")
+    assert keys.narrow(spark.range(10 * count)).count() == count
+
+
+def test_keys_beyond_the_listed_ones_are_not_lost(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_LISTED_VALUES", 3)
+    narrowed = Dimension(spark.range(0, 50, 10), "id").narrow(spark.range(100))
+    assert sorted(row.id for row in narrowed.collect()) == [0, 10, *range(20, 41)]
 
 
 @pytest.mark.parametrize("answer", [lookups.as_of_lookups, lookups.trailing_features])
@@ -76,13 +95,24 @@ def test_a_hot_key_is_spread_when_its_dimension_is_too_large_to_broadcast(spark,
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set(BROADCAST_SETTING, "1000")
+    session.conf.set(SALT_SETTING, "200")
     facts = session.range(8000).withColumn("key", F.when(F.col("id") < 7900, 0).otherwise(F.col("id")))
     joined = Dimension(facts.select("key").distinct(), "key").join(facts, spread_by=["id"])
-    assert "Broadcast" not in plan(joined)
+    assert "SortMergeJoin" in plan(joined)
     loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 8000 and max(loads) < 8000 / 3
 
 
+def test_only_the_rows_of_hot_keys_are_copied(spark):
+    session = spark.newSession()
+    session.conf.set(SALT_SETTING, "200")
+    facts = session.range(3000).withColumn("key", F.greatest("id", F.lit(999)))
+    joined = joins.salted_join(facts, session.range(3000).toDF("key"), ["key"], spread_by=["id"])
+    with metered(session) as work:
+        assert len(joined.collect()) == 3000
+    assert work.rows_shuffled == 3000 + 3000 + 4
+
+
 def test_a_question_that_everyone_asks_is_split_among_tasks(spark, plan):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -8,7 +8,7 @@ import pytest
 
 from palimpsest.definitions import definition
 from palimpsest.reports.archive import partition_inventory
-from palimpsest.sources import folders, tables, workspace
+from palimpsest.sources import folders, workspace
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.measures import load_measures
 from palimpsest.sources.schemas import OBSERVATIONS
@@ -50,15 +50,25 @@ def test_a_replayed_append_counts_once(spark, table):
     assert rows_of(table.read(), "series_id") == [("first",), ("second",)]
 
 
-@pytest.mark.parametrize("upserts_before_rewrite", [2, 100])
-def test_upserts_on_different_keys_apply_in_order(spark, table, monkeypatch, upserts_before_rewrite):
-    monkeypatch.setattr(tables, "UPSERTS_BEFORE_REWRITE", upserts_before_rewrite)
+def test_upserts_on_different_keys_apply_in_order_and_only_compaction_rewrites_the_table(spark, table):
     table.replace(frame(spark, SCHEMA, [(name, part, 0.0) for name in "abc" for part in (1, 2)]))
     table.upsert(frame(spark, SCHEMA, [("a", 1, 1.0), ("c", 1, 1.0)]), ["series_id", "part"])
     table.upsert(frame(spark, SCHEMA, [("a", 3, 2.0)]), frame(spark, "series_id string", [("a",), ("b",)]))
     table.upsert(frame(spark, SCHEMA, [("a", 4, 3.0)]), ["series_id", "part"])
     assert rows_of(table.read()) == [("a", 3, 2.0), ("a", 4, 3.0), ("c", 1, 1.0), ("c", 2, 0.0)]
-    assert bool(table.unused_folders()) == (upserts_before_rewrite == 2)
+    assert not table.unused_folders()
+    before = rows_of(table.read())
+    table.compact()
+    assert rows_of(table.read()) == before and len({Path(path).parent for path in table.read().inputFiles()}) == 1
+
+
+def test_many_upserts_never_rewrite_another_series(spark, lake):
+    table = lake.table("things", SCHEMA)
+    first = table.replace(frame(spark, SCHEMA, [("other", 1, 1.0)])).inputFiles()
+    for number in range(40):
+        table.upsert(spark.sql(f"select 'a' as series_id, {number} as part, 0D as value"), ["series_id"])
+    assert rows_of(table.read(), "series_id", "part") == [("a", 39), ("other", 1)]
+    assert set(first) <= set(table.read().inputFiles())
 
 
 def test_folders_of_other_writers_are_read_by_name_with_text_ids(spark, tmp_path):

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from palimpsest.definitions import assemble, definition
 from palimpsest.sources.inputs import Inputs
 from palimpsest.streaming import feed, pages, queries
-from tests.builders import OPEN, add_file, item, landed_pull, rows_of, write_tables
+from tests.builders import OPEN, add_file, item, landed_pull, page, rows_of, together, write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.metering import metered
 
 MALFORMED_MESSAGES = assemble("-- uses: feed_messages\nSELECT * FROM feed_messages WHERE NOT well_formed")
 
@@ -64,6 +65,29 @@ def test_a_pull_is_held_back_until_its_last_page_has_landed(spark, lake, tmp_pat
     assert stored == [("observations", 3), ("series", 1), ("vintage_dates", 1)]
 
 
+def test_a_snapshot_is_withdrawn_when_late_pages_have_failed_all_pulls_that_offered_it(spark, lake, tmp_path):
+    items = [item("2024-01-01", "2024-06-01", OPEN, "1")]
+    folder = write_tables(tmp_path / "inputs", **together(landed_pull(1, "A", items), landed_pull(2, "A", items)))
+    assert queries.stream_ingest_pages(spark, folder, lake).count() == 3
+    for pull_id, left in ((1, 3), (2, 0)):
+        write_tables(folder, api_pages=[page(pull_id, 900, "observations", {"count": 2, "observations": items}, 1)])
+        assert queries.stream_ingest_pages(spark, folder, lake).count() == left
+
+
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, lake, tmp_path):
+    def deliver(first, count):
+        sent = {"date": "2024-01-01", "realtime_start": "2024-02-01", "value": "1"}
+        write_tables(tmp_path, release_feed=[{"message_id": n, "series_id": f"S{n:06}", **sent} for n in range(first, first + count)])
+        with metered(spark) as work:
+            feed.start_feed_revisions(lake, Inputs(spark, tmp_path).stream("release_feed")).awaitTermination()
+        return work.rows_read
+
+    deliver(0, 1000)
+    early = deliver(0, 5)
+    deliver(1000, 10_000)
+    assert deliver(5, 5) <= 1.2 * early
+
+
 def test_a_running_stream_takes_in_files_as_they_come(spark, lake, messy, tmp_path):
     rows = pq.read_table(Path(messy, "release_feed.parquet"))
     add_file(tmp_path / "release_feed.parquet", rows[:100])
