@@ -87,7 +87,7 @@ def _backfill(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
 def _build(lake: Lake, inputs: Inputs, options: Namespace) -> bool:
     """Build and test silver and gold. Fails if a test failed."""
     result = build(lake, inputs, options.mature_after_years)
-    _show(result.sizes())
+    _show(result.sizes)
     return not result.tests.passed
 
 

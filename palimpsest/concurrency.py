@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_JOBS_AT_ONCE = 8
+_JOBS_AT_ONCE = 16
 
 
 class Background(ThreadPoolExecutor):

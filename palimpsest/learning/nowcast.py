@@ -64,7 +64,8 @@ def indicator_nowcast(indicators: DataFrame, histories: DataFrame) -> DataFrame:
     """The :func:`nowcast` of indicators that come with a ``list_id`` and with typed version histories."""
     named = indicators.withColumnsRenamed({"indicator_id": "series_id", "list_id": "list_name"})
     tracked = Dimension(keep_greatest(named, ["series_id"], ["measure", "frequency"]), "series_id")
-    versions = keep_greatest(histories.withColumnRenamed("indicator_id", "series_id"), VERSION_KEY, ["valid_to", "value"])
+    rows = histories.withColumnRenamed("indicator_id", "series_id")
+    versions = keep_greatest(rows, VERSION_KEY, ["valid_to", "value"])
     versions = versions.withColumn("version_number", F.row_number().over(in_version_order()))
     estimates = nowcast(versions, tracked, named.select("series_id", "list_name").dropna())
     return estimates.withColumnsRenamed({"series_id": "indicator_id", "list_name": "list_id"})

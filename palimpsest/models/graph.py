@@ -32,6 +32,8 @@ class Models:
         self.inputs = inputs
         self.mature_after_years = mature_after_years
         self.versions_are_written = False
+        # A job that reads all observations many times sets this, to have them parsed once into scratch space.
+        self.stages_archive = False
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Models:
@@ -53,17 +55,20 @@ class Models:
             self.summary = lake.summary.read()
         return self
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The staged, silver and gold models by their table names."""
+    def tables_through_silver(self) -> dict[str, DataFrame]:
+        """The staged and silver models by their table names."""
         return {
             "typed_snapshots": self.typed,
             "newest_vintage_dates": self.calendar,
             "series_catalog": self.catalog,
             "observation_versions": self.versions,
-            "release_revisions": self.revisions,
-            "series_revision_summary": self.summary,
         }
 
+    def tables(self) -> dict[str, DataFrame]:
+        """The same with the gold models."""
+        gold_tables = {"release_revisions": self.revisions, "series_revision_summary": self.summary}
+        return self.tables_through_silver() | gold_tables
+
     def register_views(self) -> None:
         """Make the :meth:`tables` available to ``spark.sql``."""
         for name, rows in self.tables().items():
@@ -73,11 +78,6 @@ class Models:
         """Derive models that don't depend on each other side by side, since most run a small job first."""
         return run_together(self.inputs.spark, [partial(getattr, self, name) for name in names])
 
-    def stage_archive(self) -> None:
-        """Parse the observations once, into scratch space, for a job that reads them many times."""
-        self.parsed = stage(self.parsed)
-        self.typed = staging.typed_snapshots(self.parsed)
-
     def stage_versions(self) -> DataFrame:
         """The versions as a written table, in scratch space if need be, for callers that read them twice."""
         if not self.versions_are_written:
@@ -109,17 +109,18 @@ class Models:
     @cached_property
     def parsed(self) -> DataFrame:
         """All observation rows, typed or else with their ``bad_column``."""
-        return staging.parsed_observations(self.observations, "in_newest")
+        rows = staging.parsed_observations(self.observations, "in_newest")
+        return stage(rows) if self.stages_archive else rows
 
     @cached_property
     def partitions(self) -> DataFrame:
         """Figures for each stored series and vintage."""
-        return staging.partition_figures(self.parsed)
+        return staging.partition_figures(self._parsed_without_stamps())
 
     @cached_property
     def typed(self) -> DataFrame:
         """The typed rows of all snapshots."""
-        return staging.typed_snapshots(staging.parsed_observations(self.inputs[OBSERVATIONS.table]))
+        return staging.typed_snapshots(self._parsed_without_stamps())
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -129,7 +130,7 @@ class Models:
     @cached_property
     def newest(self) -> DataFrame:
         """The typed rows of each series' newest snapshot."""
-        return staging.newest_observations(self.parsed)
+        return staging.newest_observations(staging.parsed_observations(self.observations, "in_newest"))
 
     @cached_property
     def older(self) -> DataFrame:
@@ -197,6 +198,9 @@ class Models:
         """Gold: revision statistics per series."""
         return gold.revision_summary(self.mature, self.tracked)
 
+    def _parsed_without_stamps(self) -> DataFrame:
+        return self.parsed if self.stages_archive else staging.parsed_observations(self.inputs[OBSERVATIONS.table])
+
 
 # What a ready-made query runs on: a folder of input tables, or models such as a lake's published ones.
 Source = str | Models

@@ -53,7 +53,7 @@ def parsed_observations(observations: DataFrame, *carried: str) -> DataFrame:
         "valid_from",
         "valid_to",
         "bad_column",
-        F.when(F.col("bad_column").isNotNull(), F.struct("date", "realtime_start", "realtime_end", "value")).alias("raw"),
+        F.when(F.col("bad_column").isNotNull(), F.struct(*_OBSERVATION_DATES, "value")).alias("raw"),
         *carried,
     )
 
@@ -87,9 +87,8 @@ def malformed_observations(observations: DataFrame) -> DataFrame:
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """The malformed rows as a build reports them; ``in_newest`` marks those that silver misses."""
-    return parsed.where("bad_column is not null").selectExpr(
-        "series_id", "snapshot_vintage_through as vintage_through", "snapshot_sha256", "raw.*", "bad_column", "in_newest"
-    )
+    malformed = parsed.where("bad_column is not null").withColumnRenamed("snapshot_vintage_through", "vintage_through")
+    return malformed.select("series_id", "vintage_through", "snapshot_sha256", "raw.*", "bad_column", "in_newest")
 
 
 def partition_figures(parsed: DataFrame) -> DataFrame:

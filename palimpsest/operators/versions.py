@@ -19,9 +19,9 @@ from palimpsest.sources.schemas import OBSERVATION_KEY, VERSION_KEY
 _TURNS = {
     # The powers of two that a binary search steps by, falling.
     "steps": "transform(sequence(int(log2(size(sound) + 1)), 0), k -> shiftleft(1, k))",
-    # For each step and place, the last day reached by the step versions that end at that place.
-    "reaches": """aggregate(reverse(slice(steps, 2, 32)), array(transform(sound, each -> nullif(each.valid_to, null))),
-        (wider, step) -> concat(array(transform(wider[0], (day, i) -> greatest(day, get(wider[0], i - step)))), wider))""",
+    # For each step and place, the last day that any of the step versions up to that place reaches.
+    "reaches": """aggregate(reverse(slice(steps, 2, 32)), array(sound.valid_to), (found, step) ->
+        concat(array(transform(found[0], (day, i) -> greatest(day, get(found[0], i - step)))), found))""",
     "days": "sort_array(array_union(sound.valid_from, transform(sound, each -> date_add(each.valid_to, 1))))",
     # Step forward to the last version that has started, then back over those that have ended.
     "places": """transform(days, day -> aggregate(

@@ -24,7 +24,8 @@ from palimpsest.sources.lake import Lake
 def ingest_bronze(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Store the landed responses as snapshots, and tell what became of each pull."""
     statuses = ingest(lake or Lake.scratch(spark), inputs_of(spark, source))
-    return statuses.select("pull_id", "series_id", "status", "vintage_through", "row_count", "vintages", "objects_written")
+    counts = ("row_count", "vintages", "objects_written")
+    return statuses.select("pull_id", "series_id", "status", "vintage_through", *counts)
 
 
 def ingest_run_summary(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def as_of_backfill(
 
 def build_lake(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
     """Build and test all tables, and give the size of each model."""
-    return build(lake or Lake.scratch(spark), inputs_of(spark, source)).sizes()
+    return build(lake or Lake.scratch(spark), inputs_of(spark, source)).sizes
 
 
 def changed_series(spark: SparkSession, source: Source) -> DataFrame:

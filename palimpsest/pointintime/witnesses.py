@@ -51,8 +51,8 @@ def invalidated_answers(lookups: DataFrame, older: DataFrame, versions: DataFram
 def _disagreements(older: DataFrame, versions: DataFrame, snapshots: Dimension) -> DataFrame:
     """The spells from ``first_day`` to ``last_day`` in which a snapshot's ``value_then`` isn't the ``value_now``."""
     rows = snapshots.join(older, spread_by=["observation_date"])
-    settled = keep_greatest(rows, [*_TIMELINE, "valid_from"], ["valid_to", "value"]).withColumn("version_number", F.lit(0))
-    then = published(known_spans(settled, _TIMELINE))
+    settled = keep_greatest(rows, [*_TIMELINE, "valid_from"], ["valid_to", "value"])
+    then = published(known_spans(settled.withColumn("version_number", F.lit(0)), _TIMELINE))
     now = Dimension(snapshots.rows, "series_id").join(published(known_spans(versions)), spread_by=["observation_date"])
 
     def steps(spans: DataFrame, side: str) -> DataFrame:

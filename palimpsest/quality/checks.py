@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import FREQUENCIES
 from palimpsest.functions.headline import MEASURES
 from palimpsest.models.graph import Models
+from palimpsest.models.staging import newest_observations
 from palimpsest.operators.joins import Dimension, union_all
 from palimpsest.operators.snapshots import flag_newest
 from palimpsest.operators.versions import in_version_order, repeats_previous
 from palimpsest.quality import rules
 from palimpsest.sources.schemas import METADATA, OBSERVATION_KEY, VERSION_KEY
 
+# Each published table's model, its key, and the further columns that must be filled.
+PUBLISHED_TABLES = {
+    "observation_versions": ("versions", VERSION_KEY, ["version_number", "valid_to", "is_current"]),
+    "release_revisions": ("revisions", OBSERVATION_KEY, ["measure", "versions"]),
+    "series_revision_summary": ("summary", ["series_id"], ["observations", "share_revised"]),
+}
+
 
 def required_fields(models: Models) -> DataFrame:
     """The input columns that must be filled and aren't, with their number of nulls."""
@@ -35,7 +45,7 @@ def duplicate_keys(models: Models) -> DataFrame:
     """The keys that occur more than once; ``key_rest`` holds the key's columns after the series."""
     tested = {
         "snapshot_version": (models.typed, ["snapshot_sha256", "observation_date", "valid_from"]),
-        "newest_version": (models.newest, ["observation_date", "valid_from"]),
+        "newest_version": (newest_observations(models.parsed), ["observation_date", "valid_from"]),
         "vintage_date": (models.calendar, ["vintage_date"]),
         "metadata": (flag_newest(models.inputs[METADATA.table], METADATA).where("in_newest"), []),
         "measure": (models.inputs["series_measures"].dropna(subset="series_id"), []),
@@ -136,18 +146,15 @@ def misfiled_partitions(partitions: DataFrame) -> DataFrame:
     return partitions.where(~F.col("newest_release").eqNullSafe(F.col("vintage_through")))
 
 
-def table_structure(models: Models) -> DataFrame:
+def table_structure(models: Models, tables: Iterable[str] = tuple(PUBLISHED_TABLES)) -> DataFrame:
     """Nulls and repeated keys in the silver and gold tables: one row per test, with its ``violations``.
 
     The models can't produce either, so this guards the tables against merges and other writers.
     """
-    tested = {
-        "observation_versions": (models.versions, VERSION_KEY, ["version_number", "valid_to", "is_current"]),
-        "release_revisions": (models.revisions, OBSERVATION_KEY, ["measure", "versions"]),
-        "series_revision_summary": (models.summary, ["series_id"], ["observations", "share_revised"]),
-    }
     results = []
-    for name, (rows, key, required) in tested.items():
+    for name in tables:
+        model, key, required = PUBLISHED_TABLES[name]
+        rows = getattr(models, model)
         nulls = {f"{column}_filled": F.count_if(F.col(column).isNull()) for column in key + required}
         faults = {**nulls, "key_unique": F.count("*") - 1}
         per_key = rows.groupBy(*key).agg(*[count.alias(test) for test, count in faults.items()])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ EXAMPLES = 3
 
 Check = Callable[[Models], DataFrame]
 
-# The suite, by the last layer that a check reads. A build starts each group as soon as that layer is written.
+# The suite, by the last layer that a check reads.
 INPUT_CHECKS: dict[str, Check] = {
     "check_duplicate_keys": checks.duplicate_keys,
     "check_required_fields": checks.required_fields,
@@ -43,14 +44,19 @@ GOLD_CHECKS: dict[str, Check] = {
     "check_gold_tables": lambda models: checks.coverage_faults(checks.gold_coverage(models)),
 }
 
-# These guard the written tables against merges and other writers, and have a report of their own.
-STRUCTURE_REPORT = "check_table_structure"
+# Tests for nulls and repeated keys go by the name of their table, and have a report of their own.
 STRUCTURE_CHECKS: dict[str, Check] = {
-    STRUCTURE_REPORT: lambda models: checks.table_structure(models).where("violations > 0"),
+    table: lambda models, table=table: checks.table_structure(models, [table]).where("violations > 0")
+    for table in checks.PUBLISHED_TABLES
 }
 
+STRUCTURE_REPORT = "table_structure"
 REPORT = "data_tests"
 
+_OUTCOMES = """array<struct<
+    check_name: string, violations: bigint, passed: boolean, examples: array<string>, figures: map<string, bigint>
+>>"""
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -70,23 +76,23 @@ class Outcome:
 
 @dataclass(frozen=True)
 class Results:
-    """The outcomes of the data tests by name, and that of the tests for nulls and repeated keys."""
+    """The outcomes of the data tests by name, and of the tests for nulls and repeated keys by table."""
 
     checks: dict[str, Outcome]
-    structure: Outcome
+    structure: dict[str, Outcome]
 
     @property
     def passed(self) -> bool:
         """Whether every test passed."""
-        return all(outcome.passed for outcome in (*self.checks.values(), self.structure))
+        return all(outcome.passed for outcome in (*self.checks.values(), *self.structure.values()))
 
 
 def evaluate(check_name: str, violations: DataFrame, **figures: int) -> Outcome:
     """Compute a check's violations, and log how it went."""
     counted = Observation()
     rows = checkpoint(violations.observe(counted, F.count("*").alias("rows")))
-    described = rows.select(F.to_json(F.struct("*")).alias("example"))
-    examples = [row.example for row in described.orderBy("example").take(EXAMPLES)]
+    described = rows.selectExpr("to_json(struct(*)) as example").orderBy("example")
+    examples = [row.example for row in described.take(EXAMPLES)] if counted.get["rows"] else []
     outcome = Outcome(check_name, rows, counted.get["rows"], examples, figures)
     if outcome.passed:
         log.info("%s passed %s", check_name, figures or "")
@@ -97,43 +103,34 @@ def evaluate(check_name: str, violations: DataFrame, **figures: int) -> Outcome:
 
 def record(lake: Lake, report_name: str, outcomes: Iterable[Outcome]) -> DataFrame:
     """Write outcomes as one of the lake's reports, and return it."""
-    rows = [
-        F.struct(
-            F.lit(outcome.check_name).alias("check_name"),
-            F.lit(outcome.violations).cast("bigint").alias("violations"),
-            F.lit(outcome.passed).alias("passed"),
-            F.lit(outcome.examples).cast("array<string>").alias("examples"),
-            F.create_map(*[F.lit(part) for figure in outcome.figures.items() for part in figure])
-            .cast("map<string,bigint>")
-            .alias("figures"),
-        )
-        for outcome in outcomes
-    ]
-    report = lake.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    fields = ("check_name", "violations", "passed", "examples", "figures")
+    text = json.dumps([{field: getattr(outcome, field) for field in fields} for outcome in outcomes])
+    report = lake.spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), _OUTCOMES)))
     return lake.report(report_name).replace(report)
 
 
-def steps(models: Models, group: Mapping[str, Check]) -> list[Callable[[], Outcome]]:
-    """One call per check, to be run in any order or side by side."""
+def steps(models: Models, group: Mapping[str, Check], *only: str) -> list[Callable[[], Outcome]]:
+    """One call per check of a group, or ``only`` per named one, to be run in any order or side by side."""
 
     def run(check_name: str) -> Outcome:
         return evaluate(check_name, group[check_name](models))
 
-    return [partial(run, check_name) for check_name in group]
+    return [partial(run, check_name) for check_name in only or group]
 
 
 def record_results(lake: Lake, outcomes: Iterable[Outcome]) -> Results:
     """Write the two reports of a whole suite."""
     by_name = {outcome.check_name: outcome for outcome in outcomes}
-    structure = by_name.pop(STRUCTURE_REPORT)
-    reports = {REPORT: by_name.values(), STRUCTURE_REPORT: [structure]}
-    run_together(lake.spark, [partial(record, lake, *report) for report in reports.items()])
+    structure = {table: by_name.pop(table) for table in STRUCTURE_CHECKS}
+    reports = {REPORT: by_name, STRUCTURE_REPORT: structure}
+    run_together(lake.spark, [partial(record, lake, name, part.values()) for name, part in reports.items()])
     return Results(by_name, structure)
 
 
 def run_suite(lake: Lake, models: Models) -> Results:
     """Run every check to its end, whatever the others find, and write the reports."""
-    run_together(lake.spark, [models.stage_archive, partial(models.prepare, "maturity", "tracked")])
-    models.stage_versions()
+    models.stages_archive = True
+    models.prepare("observations", "calendar", "catalog")
+    run_together(lake.spark, [models.stage_versions, partial(models.prepare, "parsed", "maturity", "tracked")])
     every_check = STRUCTURE_CHECKS | GOLD_CHECKS | INPUT_CHECKS | SILVER_CHECKS
     return record_results(lake, run_together(lake.spark, steps(models, every_check)))

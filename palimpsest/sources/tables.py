@@ -14,10 +14,10 @@ A table takes one writer at a time. Readers pay for every write since the last f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +87,10 @@ class LakeTable:
             self._complete(_Write(number, "append", detail))
         return self._read_back(number, rows)
 
+    def prepare(self, rows: DataFrame, mode: Literal["append", "replace"]) -> Callable[[], None]:
+        """Write the files of an append or a replace now. It counts once the returned function is called."""
+        return partial(self._complete, _Write(self._write(rows), mode, "all"))
+
     def upsert(self, rows: DataFrame, keys: DataFrame | Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of all rows that match ``keys``, and return them as written.
 
@@ -166,6 +170,6 @@ class LakeTable:
 
 def append_in_order(appends: Sequence[tuple[LakeTable, DataFrame]]) -> None:
     """Append to several tables. Their files are written side by side and then made to count in order."""
-    numbers = run_together(appends[0][0].spark, [partial(table._write, rows) for table, rows in appends])
-    for (table, _), number in zip(appends, numbers):
-        table._complete(_Write(number, "append", "all"))
+    writes = [partial(table.prepare, rows, "append") for table, rows in appends]
+    for complete in run_together(appends[0][0].spark, writes):
+        complete()

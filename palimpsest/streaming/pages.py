@@ -32,7 +32,8 @@ def start_ingest(lake: Lake, pages: DataFrame, inputs: Inputs, interval: str | N
     """
     waiting = lake.table("landing/parsed_pages")
     offers = lake.table("landing/offers", _OFFERS)
-    archived = stage(stored_snapshots({dataset: inputs.or_empty(dataset.table) for dataset in DATASETS}).sort("series_id"))
+    given = {dataset: inputs.or_empty(dataset.table) for dataset in DATASETS}
+    archived = stage(stored_snapshots(given).sort("series_id"))
     vintages = newest_stored(archived)
 
     def take_in(landed: DataFrame, batch: str) -> None:

@@ -124,7 +124,8 @@ def test_a_morning_reports_a_rewritten_past_even_if_it_was_stopped_before_its_te
     with pytest.raises(InterruptedError):
         morning(lake, inputs)
     done = morning(lake, inputs)
-    assert done.failed and done.tests.structure.passed and done.pulls["ahead_count"] == 1
+    assert done.failed and done.pulls["ahead_count"] == 1
+    assert rows_of(lake.report("table_structure").read(), "passed") == [(True,)] * 3
     assert rows_of(lake.report("data_tests").read().where("not passed"), "check_name") == [("history_rewrites",)]
     ahead = lake.table("logs/pull_statuses").read().where("ahead_of_source")
     assert set(rows_of(ahead, "series_id", "stored_vintage", "source_vintage")) == {("B", "2023-02-01", "2019-02-01")}
@@ -134,7 +135,8 @@ def test_a_morning_reports_a_rewritten_past_even_if_it_was_stopped_before_its_te
 def test_an_edited_measure_list_rebuilds_gold_and_leaves_silver(spark, lake, inputs, stop_once_at):
     refresh(lake, inputs)
     silver = lake.versions.read().inputFiles()
-    edited = inputs.replacing(series_measures=inputs["series_measures"].where("series_id = 'A'").replace("value", "change"))
+    only_a = inputs["series_measures"].where("series_id = 'A'")
+    edited = inputs.replacing(series_measures=only_a.replace("value", "change"))
     stop_once_at("gold/series_revision_summary")
     with pytest.raises(InterruptedError):
         refresh_measures(lake, edited)

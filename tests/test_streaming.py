@@ -77,7 +77,8 @@ def test_a_snapshot_is_withdrawn_when_late_pages_have_failed_all_pulls_that_offe
 def test_a_small_batch_reads_no_more_after_ten_times_the_history(spark, lake, tmp_path):
     def deliver(first, count):
         sent = {"date": "2024-01-01", "realtime_start": "2024-02-01", "value": "1"}
-        write_tables(tmp_path, release_feed=[{"message_id": n, "series_id": f"S{n:06}", **sent} for n in range(first, first + count)])
+        messages = [{"message_id": n, "series_id": f"S{n:06}", **sent} for n in range(first, first + count)]
+        write_tables(tmp_path, release_feed=messages)
         with metered(spark) as work:
             feed.start_feed_revisions(lake, Inputs(spark, tmp_path).stream("release_feed")).awaitTermination()
         return work.rows_read

@@ -142,7 +142,7 @@ def test_the_bronze_inventory_counts_malformed_rows_and_late_old_vintages(ask):
         snapshot("A", MAY, HISTORY[:1]),
         snapshot("A", FEB, HISTORY[:1], ingested="2021-01-01", as_of="2020-02-29"),
     )
-    found = ask("bronze_inventory", raw).selectExpr("* except (last_ingested_at)", "unix_seconds(last_ingested_at) as at")
+    found = ask("bronze_inventory", raw).selectExpr("* except (last_ingested_at)", "unix_seconds(last_ingested_at) s")
     assert rows_of(found) == [("raw_observations", "A", 5, 3, 1, 2, FEB, MAY, 2, 1_609_459_200)]
 
 
@@ -235,7 +235,8 @@ def test_the_download_plan_has_one_action_per_listed_series(ask):
 
 def test_a_run_fails_by_a_failed_pull_and_not_by_a_refused_one(ask):
     pulls = [landed_pull(1, "A", HISTORY[:1]), landed_pull(2, "A", HISTORY[:1]), landed_pull(11, "C", [])]
-    pulls += [landed_pull(3, "B", HISTORY[:1], metadata={"notes": "Copyright"}), {"api_pages": [page(99, 1, "latest", {})]}]
+    pulls += [landed_pull(3, "B", HISTORY[:1], metadata={"notes": "Copyright"})]
+    pulls += [{"api_pages": [page(99, 1, "latest", {})]}]
     assert rows_of(ask("ingest_run_summary", *pulls)) == [
         ("run-0", 3, 1, 0, 1, 1, 0, 2, 3, 12, 0),
         ("run-1", 1, 0, 0, 0, 0, 1, 0, 0, 4, 1),
@@ -278,7 +279,8 @@ def test_series_are_identical_by_their_numbers_and_not_by_their_text(ask):
 
 
 def test_interrupted_writes_tell_whether_the_next_ingest_will_mend_them(ask):
-    ahead = {"raw_series": snapshot("A", MAR, [{}]) + snapshot("D", MAR, [{}]), **observations(snapshot("B", MAR, HISTORY))}
+    ahead = {"raw_series": snapshot("A", MAR, [{}]) + snapshot("D", MAR, [{}])}
+    ahead |= observations(snapshot("B", MAR, HISTORY))
     assert rows_of(ask("interrupted_writes", *(full_pull(name, HISTORY[:1]) for name in "ABC"), ahead)) == [
         ("A", MAR, FEB, FEB, "unfinished"),
         ("B", FEB, FEB, MAR, "companion_missing"),
