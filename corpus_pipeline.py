@@ -77,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrapped(docs: DataFrame, *visible: str) -> DataFrame:
     """Number the further columns, so that an operator's results can't replace them."""
-    return docs.toDF(*(name if name in ("doc_id", "text", *visible) else f"_{i}" for i, name in enumerate(docs.columns)))
+    named = ("doc_id", "text", *visible)
+    return docs.toDF(*(name if name in named else f"_{i}" for i, name in enumerate(docs.columns)))
 
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ _TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escap
 _MARK_CHARS = len(START + SEPARATOR + END) + 1
 
 _SEQUENCES = "conv_id long, part long, text string, token_ids array<int>, loss_mask array<boolean>"
-_DECODED = "conv_id long, part long, n_chars long, turns array<struct<role: string, text: string>>, learned array<string>"
+_DECODED = "conv_id long, part long, n_chars long, turns array<struct<role string, text string>>, learned array<string>"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -78,12 +78,13 @@ class ChatFormat:
         )
         rows = Dimension(extents.where("sections > 1"), "key").join(rows, "left", spread_by=["turn"])
         section = F.expr("coalesce(floor(sections * (turn - first) / (last - first + 1)), sections, 0)")
-        rows = rows.select("conv_id", section.alias("section"), "turn", "role", "text").repartition("conv_id", "section")
+        rows = rows.select("conv_id", section.alias("section"), "turn", "role", "text")
+        rows = rows.repartition("conv_id", "section")
         ordered = rows.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
         return map_rows(ordered, partial(_encode_conversations, self._tokenizer, max_chars), _SEQUENCES)
 
     def decode(self, sequences: DataFrame) -> DataFrame:
-        """Read each row's ``turns``, the texts ``learned`` under its mask, and its ``n_chars`` from its tokens alone."""
+        """Read from each row's tokens its ``turns``, the texts ``learned`` under its mask, and its ``n_chars``."""
         tokens = sequences.select("conv_id", "part", "token_ids", "loss_mask")
         return map_rows(tokens, partial(_decode_sequences, self._tokenizer), _DECODED)
 

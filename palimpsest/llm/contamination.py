@@ -63,7 +63,8 @@ def find_contamination(
 
 def _patterns(benchmark: DataFrame, width: int, fields: Sequence[str]) -> DataFrame:
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    items = texts.select("item_id", F.regexp_extract_all(ascii_lower("text"), F.lit(BARE_WORD_PATTERN), 0).alias("words"))
+    words = F.regexp_extract_all(ascii_lower("text"), F.lit(BARE_WORD_PATTERN), 0)
+    items = texts.select("item_id", words.alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " "))
     return items.where(F.size("words") > 0).select(F.explode(windows).alias("pattern"), "item_id").distinct()
@@ -105,10 +106,10 @@ def _scan(shared: Broadcast, texts: Texts, known_items: pa.Array, known_hits: pa
     for text, pattern in set(zip((np.searchsorted(words.offsets, ends) - 1).tolist(), patterns.tolist())):
         items[text].update(pattern_items[pattern])
 
-    known = known_hits.flatten()
-    known_firsts = np.repeat(words.offsets[:-1], pc.list_value_length(known_hits)) + known.field("first_word").to_numpy()
-    firsts = np.append(ends - pattern_words[patterns], known_firsts)
-    firsts, ends = merge_ranges(firsts, np.append(ends, known_firsts + known.field("n_words").to_numpy()), words.offsets)
+    known, bases = known_hits.flatten(), np.repeat(words.offsets[:-1], pc.list_value_length(known_hits))
+    firsts = np.append(ends - pattern_words[patterns], bases + known.field("first_word").to_numpy())
+    lengths = np.append(pattern_words[patterns], known.field("n_words").to_numpy())
+    firsts, ends = merge_ranges(firsts, firsts + lengths, words.offsets)
     bounds, text_of_hit = np.searchsorted(firsts, words.offsets), np.searchsorted(words.offsets, ends) - 1
     hits = struct_lists(
         np.diff(bounds),

@@ -112,8 +112,9 @@ class Mix:
             return table.join(self._sources, F.col("source").eqNullSafe(F.col("name")))
 
         before = F.sum("size").over(Window.partitionBy("source_index").orderBy("bucket")) - F.col("size")
-        bases = Dimension(indexed(buckets).select("source_index", "bucket", before.alias("base")), "source_index", "bucket")
-        in_bucket = Window.partitionBy("source_index", "bucket").orderBy("order", "doc_id")
+        key = ["source_index", "bucket"]
+        bases = Dimension(indexed(buckets).select(*key, before.alias("base")), *key)
+        in_bucket = Window.partitionBy(*key).orderBy("order", "doc_id")
         offset = F.col("base") + F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
         based = bases.join(indexed(rows), spread_by=["order"])
         return based.withColumns({"offset": offset, "place": F.row_number().over(in_bucket)})

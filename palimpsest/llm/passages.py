@@ -30,7 +30,7 @@ from palimpsest.sources.workspace import scratch, stage
 _WALKED = "tail long, head long, first_id long, block int, position int, last_id long, opens boolean, closes boolean"
 _CLAIMS = "block int, position int, n_words int, digest binary, source_id long, claimant int, starts array<int>"
 _SPANS = "block int, n_words int, source_id long, starts array<int>"
-_RESULT = "n_words long, n_removed long, kept_text string, passages array<struct<start: int, end: int, source_id: long>>"
+_RESULT = "n_words long, n_removed long, kept_text string, passages array<struct<start int, end int, source_id long>>"
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -198,4 +198,5 @@ def _edge_keys(tails: np.ndarray, heads: np.ndarray) -> pa.Array:
 
 def _digest(words: Words, first: int, count: int) -> bytes:
     last = min(first + count, len(words)) - 1
-    return hashlib.sha256(b" ".join(words.texts.data[words.starts[first] : words.ends[last]].tobytes().split())).digest()
+    text = words.texts.data[words.starts[first] : words.ends[last]].tobytes()
+    return hashlib.sha256(b" ".join(text.split())).digest()

@@ -48,7 +48,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(r"\p{Lu}")),
         F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\s]")),
     )
-    return parts.select("doc_id", "lang", "source", *(n.cast("bigint").alias(name) for n, name in zip(counts, STATISTICS)))
+    named = (count.cast("bigint").alias(name) for count, name in zip(counts, STATISTICS))
+    return parts.select("doc_id", "lang", "source", *named)
 
 
 def judge_quality(docs: DataFrame, confidence: float = 0.9999, support: float = 0.75, min_docs: int = 50) -> DataFrame:

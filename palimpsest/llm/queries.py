@@ -119,5 +119,6 @@ def chat_round_trip(turns: DataFrame, tokenizer_folder: str | None = None) -> Da
 
     The vocabulary is looked for in the given folder, or else in that named by ``TOKENIZER_DIR``.
     """
-    chat = ChatFormat(turns.sparkSession, os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY))
+    vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY)
+    chat = ChatFormat(turns.sparkSession, vocabulary)
     return digest_conversations(chat.decode(stage(chat.encode(turns))))

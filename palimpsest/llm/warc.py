@@ -61,7 +61,8 @@ class Archive:
         payload = F.coalesce("html", F.lit("")).cast("binary")
         rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
         rows = rows.withColumn("content", F.sha2("payload", 256))
-        groups = rows.groupBy("content").agg(F.count("*").alias("pages"), F.max(F.struct("page_id", "url")).alias("last"))
+        last = F.max(F.struct("page_id", "url")).alias("last")
+        groups = rows.groupBy("content").agg(F.count("*").alias("pages"), last)
         originals = groups.where("pages > 1").select("content", "last.*").toDF("content", "original_id", "original_url")
         marked = Dimension(originals, "content").join(rows, "left", spread_by=["page_id"])
         date = f"{fetched_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
@@ -73,7 +74,7 @@ class Archive:
         return self._spark.read.schema(_INDEX).parquet(self._index)
 
     def records(self) -> DataFrame:
-        """All records, parsed from the bundles. A revisit has no payload; a record that fails its digest is an error."""
+        """All records, parsed from the bundles. A revisit has no payload; a wrong digest is an error."""
         bundles = self.index().select("bundle").distinct()
         return map_rows(bundles.repartition(bundles.count() or 1), partial(_read_bundles, self._bundles), _RECORDS)
 

@@ -45,7 +45,8 @@ def test_turns_and_learned_text_read_back_exactly(spark, turns):
     for conv_id in {turn[0] for turn in turns}:
         said = [(role or "", text or "") for owner, _, role, text in turns if owner == conv_id]
         learned = "".join(text for role, text in said if role == "assistant")
-        digests = [hashlib.sha256(text.encode()).hexdigest() for text in ("".join(f"{r}\n{t}\n" for r, t in said), learned)]
+        listed = "".join(f"{role}\n{text}\n" for role, text in said)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (listed, learned)]
         expected.append((conv_id, len(said), digests[0], len(learned), digests[1]))
     found = chat_round_trip(with_clashing_columns(spark.createDataFrame(turns[::-1], SCHEMA)))
     assert in_any_order(found.drop("formatted_chars")) == in_any_order(expected)

@@ -38,7 +38,8 @@ def test_blocks_hold_what_usage_reports(spark):
     assert max(words.values()) == 2
     assert Counter(int(word.split(":")[0]) for word in words.elements()) == Counter({r.doc_id: r.taken for r in usage})
     totals = [sum(size for i, size in sizes.items() if sources[i] == name) for name in ("Z", "a", "é", None)]
-    for name, total, target in zip(("Z", "a", "é", None), totals, capped_targets(totals, (5, 2, 1, 5), 1.5 * sum(totals), 2)):
+    targets = capped_targets(totals, (5, 2, 1, 5), 1.5 * sum(totals), 2)
+    for name, total, target in zip(("Z", "a", "é", None), totals, targets):
         assert {(row.source_size, row.target) for row in usage if row.source == name} == {(total, float(target))}
         assert sum(block.n_words for block in blocks if block.source == name) == round(target)
 
@@ -46,7 +47,7 @@ def test_blocks_hold_what_usage_reports(spark):
     assert all([int(line.split(":")[0]) for line in block.text.split("\n")] == block.doc_ids for block in blocks)
     assert sum(block.n_words < 16 for block in blocks) <= 8
     shards = Counter(block.shard for block in blocks)
-    assert {(block.shard, block.slot) for block in blocks} == {(s, slot) for s, n in shards.items() for slot in range(n)}
+    assert {block[:2] for block in blocks} == {(shard, slot) for shard, n in shards.items() for slot in range(n)}
     assert max(shards.values()) <= 21 and len({block.source for block in blocks if block.shard < 3}) > 2
 
     again = Mix(docs.repartition(3), (5, 2, 1), share=1.5, max_epochs=2, block_words=16, shard_blocks=20)

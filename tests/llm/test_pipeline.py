@@ -19,7 +19,8 @@ def prose(seed, count=120, letters="abcdef"):
 @pytest.fixture
 def folder(spark, tmp_path):
     # A made-up benchmark.
-    spark.createDataFrame([(1, prose("item", 12))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = spark.createDataFrame([(1, prose("item", 12))], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -44,7 +45,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         docs = stage(apply(spark, docs, folder))
         for doc_id in dropped:
             kept.remove(doc_id)
-        assert docs.dtypes == columns and sorted((row.doc_id for row in docs.collect()), key=str) == sorted(kept, key=str)
+        assert docs.dtypes == columns
+        assert sorted((row.doc_id for row in docs.collect()), key=str) == sorted(kept, key=str)
 
     texts[30] = f"{prose(30)}\n{prose(31)}"
     for row in docs.collect():

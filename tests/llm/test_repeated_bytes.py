@@ -22,7 +22,8 @@ def brute_force(docs, width):
     for rank, doc_id, data in ranked:
         later = [at for at in range(len(data) - width + 1) if first[data[at : at + width]] < (rank, at)]
         gone = {at + i for at in later for i in range(width)}
-        spans = zip(sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone))
+        edges = sorted(gone ^ {at + 1 for at in gone})
+        spans = zip(edges[::2], edges[1::2])
         yield doc_id, len(data), len(gone), bytes(byte for at, byte in enumerate(data) if at not in gone), list(spans)
 
 
