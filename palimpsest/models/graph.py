@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
 from datetime import date
 from functools import cached_property, partial
@@ -15,10 +17,11 @@ from palimpsest.models import gold, staging
 from palimpsest.operators.joins import Dimension
 from palimpsest.operators.snapshots import flag_newest, newest_stamps
 from palimpsest.operators.versions import number_versions, one_per_start
+from palimpsest.sources.files import temporary_folder
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 from palimpsest.sources.schemas import OBSERVATIONS, VINTAGE_DATES
-from palimpsest.sources.workspace import stage
+from palimpsest.sources.workspace import shared_folder, stage
 
 
 class Models:
@@ -32,8 +35,7 @@ class Models:
         self.inputs = inputs
         self.mature_after_years = mature_after_years
         self.versions_are_written = False
-        # A job that reads all observations many times sets this, to have them parsed once into scratch space.
-        self.stages_archive = False
+        self._staging_folder: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Models:
@@ -78,6 +80,13 @@ class Models:
         """Derive models that don't depend on each other side by side, since most run a small job first."""
         return run_together(self.inputs.spark, [partial(getattr, self, name) for name in names])
 
+    @contextmanager
+    def parsing_once(self) -> Iterator[Models]:
+        """A copy for a block that reads all observations many times. It keeps them, parsed, in scratch space."""
+        spark, staged = self.inputs.spark, copy(self)
+        with temporary_folder(spark, shared_folder(spark)) as staged._staging_folder:
+            yield staged
+
     def stage_versions(self) -> DataFrame:
         """The versions as a written table, in scratch space if need be, for callers that read them twice."""
         if not self.versions_are_written:
@@ -110,7 +119,7 @@ class Models:
     def parsed(self) -> DataFrame:
         """All observation rows, typed or else with their ``bad_column``."""
         rows = staging.parsed_observations(self.observations, "in_newest")
-        return stage(rows) if self.stages_archive else rows
+        return stage(rows, self._staging_folder) if self._staging_folder else rows
 
     @cached_property
     def partitions(self) -> DataFrame:
@@ -199,7 +208,7 @@ class Models:
         return gold.revision_summary(self.mature, self.tracked)
 
     def _parsed_without_stamps(self) -> DataFrame:
-        return self.parsed if self.stages_archive else staging.parsed_observations(self.inputs[OBSERVATIONS.table])
+        return self.parsed if self._staging_folder else staging.parsed_observations(self.inputs[OBSERVATIONS.table])
 
 
 # What a ready-made query runs on: a folder of input tables, or models such as a lake's published ones.

@@ -45,7 +45,7 @@ def as_of_join(
 def attach_answers(questions: DataFrame, answers: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left-join questions, of which very many may be equal or incomplete, with one answer per key.
 
-    Questions with a null in their key go round the join. Spark splits a popular key among tasks, provided
+    Questions with a null in their key bypass the join. Spark splits a popular key among tasks, provided
     that neither side keeps the partitioning of an earlier step.
     """
     incomplete = F.array_contains(F.array(*map(F.isnull, key)), True)

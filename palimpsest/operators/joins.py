@@ -66,13 +66,14 @@ class Dimension:
 
     @cached_property
     def _may_match(self) -> dict[str, Column]:
-        """For each key its lowest values, by name, and whatever lies between the last of them and the highest."""
+        """For each key its lowest values by name, and those that the list has no room for as one range."""
         filters = {}
         for key in self.keys:
             values = self.rows.select(key).dropna().distinct()
-            ends = values.orderBy(key).limit(_LISTED_VALUES).union(values.agg(F.max(key)).dropna())
-            *listed, highest = sorted(value for (value,) in ends.collect()) or [None, None]
-            filters[key] = F.col(key).isin(listed) | F.col(key).between(F.lit(listed[-1]), F.lit(highest))
+            listed = [value for (value,) in values.orderBy(key).take(_LISTED_VALUES)]
+            filters[key] = F.col(key).isin(listed)
+            if len(listed) == _LISTED_VALUES:
+                filters[key] |= F.col(key).between(listed[-1], values.agg(F.max(key)).first()[0])
         return filters
 
 
