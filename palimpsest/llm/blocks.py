@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from palimpsest.llm.frames import Columns, arrow_schema
 from palimpsest.llm.text import Texts
@@ -52,7 +52,8 @@ class Blocks:
     """Documents, with ``doc_id``, ``text`` and any other columns, dealt into blocks of about ``block_bytes``.
 
     Copies of a text share a block, so that it is worked on once. Copies that would take more than a
-    quarter of a block are spread over as many blocks as they need.
+    quarter of a block are spread over as many blocks as they need, by their ids and other plain columns.
+    ``docs`` is read several times and must give the same rows each time.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
@@ -65,7 +66,8 @@ class Blocks:
         rows = Dimension(shares.where("shares > 1"), "content").join(rows, "left", spread_by=["doc_id"])
 
         self.count: int = (corpus.get["bytes"] or 0) // block_bytes + 1
-        share = F.pmod(F.xxhash64("doc_id"), F.coalesce("shares", F.lit(1)))
+        marks = [name for name in self._names if name != "text" and isinstance(rows.schema[name].dataType, AtomicType)]
+        share = F.pmod(F.xxhash64(*marks), F.coalesce("shares", F.lit(1)))
         block = F.pmod(F.xxhash64("content", share), F.lit(self.count)).cast("int")
         self._rows = rows.select(block.alias("block"), *self._names)
 

@@ -23,11 +23,11 @@ from palimpsest.llm.frames import words_of
 from palimpsest.operators.joins import Dimension
 from palimpsest.sources.workspace import checkpoint
 
-# The table of sources is planned with on the driver and broadcast, so it has to be bounded.
+# The table of sources is collected and broadcast, so it has to be bounded.
 MOST_SOURCES = 100_000
 
-_SHARDS_PER_ROUND = 64
-_FEISTEL_ROUNDS = 6
+_SHARDS_PER_WAVE = 64
+_FEISTEL_STEPS = 6
 _SLOTS = ("shard", "slot", "source_index", "epoch", "block", "n_words")
 
 
@@ -75,8 +75,8 @@ class Mix:
 
     def slots(self) -> DataFrame:
         """What fills each ``shard`` and ``slot``: ``n_words`` words of a source's ``block``, in its ``epoch``."""
-        rounds = self._spark.range(self._draw.n_rounds, numPartitions=min(self._draw.n_rounds, 10_000))
-        return rounds.mapInArrow(partial(_draw_rounds, self._draw), ", ".join(f"{name} long" for name in _SLOTS))
+        waves = self._spark.range(self._draw.n_waves, numPartitions=min(self._draw.n_waves, 10_000))
+        return waves.mapInArrow(partial(_draw_waves, self._draw), ", ".join(f"{name} long" for name in _SLOTS))
 
     def blocks(self) -> DataFrame:
         """The mix: ``shard, slot, source, epoch, n_words, doc_ids, text``, with a line of text for each document.
@@ -150,7 +150,7 @@ def permute(indexes: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nda
         bits = half_bits[walking]
         mask = (np.uint64(1) << bits) - np.uint64(1)
         left, right = values[walking] >> bits, values[walking] & mask
-        for step in range(_FEISTEL_ROUNDS):
+        for step in range(_FEISTEL_STEPS):
             left, right = right, left ^ (scramble(right * GOLDEN + keys[walking] + np.uint64(step)) & mask)
         values[walking] = left << bits | right
         walking = walking[values[walking] >= counts[walking]]
@@ -158,9 +158,9 @@ def permute(indexes: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nda
 
 
 class _SlotDraw:
-    """Fills the shards, in rounds that tasks can draw independently.
+    """Fills the shards, in waves that tasks can draw independently.
 
-    A round has its even part of every source's blocks. Its shards draw multinomial counts in proportion to
+    A wave has its even part of every source's blocks. Its shards draw multinomial counts in proportion to
     what is left of that, so that shards vary as independent draws would, and yet the totals are exact.
     """
 
@@ -170,17 +170,17 @@ class _SlotDraw:
         self._per_epoch = -(-self._sizes // block_words)
         epochs, rest = np.divmod(self._quotas, self._sizes)
         self._totals = epochs * self._per_epoch - (-rest // block_words)
-        self.n_rounds = int(self._totals.sum()) // (_SHARDS_PER_ROUND * shard_blocks) + 1
-        self._shards_per_round = -(-int(self._totals.sum()) // (self.n_rounds * shard_blocks))
+        self.n_waves = int(self._totals.sum()) // (_SHARDS_PER_WAVE * shard_blocks) + 1
+        self._shards_per_wave = -(-int(self._totals.sum()) // (self.n_waves * shard_blocks))
 
     def shards(self, number: int) -> Iterator[pa.RecordBatch]:
-        phases = np.random.default_rng(self._seed).integers(self.n_rounds, size=len(self._totals))
-        done, end = ((self._totals * rounds + phases) // self.n_rounds for rounds in (number, number + 1))
+        phases = np.random.default_rng(self._seed).integers(self.n_waves, size=len(self._totals))
+        done, end = ((self._totals * waves + phases) // self.n_waves for waves in (number, number + 1))
         chance = np.random.default_rng([self._seed, number + 1])
-        for shard in range(self._shards_per_round):
-            counts = _bounded_multinomial(chance, (end - done).sum() // (self._shards_per_round - shard), end - done)
+        for shard in range(self._shards_per_wave):
+            counts = _bounded_multinomial(chance, (end - done).sum() // (self._shards_per_wave - shard), end - done)
             slots, sources = chance.permutation(counts.sum()), owners(counts)
-            columns = [np.full(len(slots), number * self._shards_per_round + shard), slots, sources]
+            columns = [np.full(len(slots), number * self._shards_per_wave + shard), slots, sources]
             yield pa.record_batch([*columns, *self._blocks(sources, ranges(done, counts))], names=_SLOTS)
             done = done + counts
 
@@ -195,7 +195,7 @@ class _SlotDraw:
         return epochs, blocks, np.minimum(left, self._block_words)
 
 
-def _draw_rounds(draw: _SlotDraw, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw_waves(draw: _SlotDraw, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number in batch["id"].to_pylist():
             yield from draw.shards(number)
