@@ -12,11 +12,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from palimpsest.functions.calendar import open_end, own_and_next_periods
-from palimpsest.functions.parsing import parsed_once
 from palimpsest.sources.schemas import OBSERVATION_KEY, VERSION_KEY
 
-# From an observation's ``sound`` versions, in order, to the ``turns``: the days on which another becomes known.
+# These expressions are of an observation's ``history``, the array of its versions in order.
+_IS_TANGLED = """array_contains(transform(history, (each, i) ->
+    each.valid_to < each.valid_from or each.valid_to >= get(history, i + 1).valid_from), true)"""
+_OWN_SPANS = """transform(history, each ->
+    struct(each as version, each.valid_from as known_from, each.valid_to as known_to))"""
+_NEVER_KNOWN = """transform(filter(history, each -> each.valid_to < each.valid_from), each ->
+    struct(each as version, date(null) as known_from, date(null) as known_to))"""
+
+# Step by step to the ``turns``: the days on which another version becomes the known one.
 _TURNS = {
+    "sound": "filter(history, each -> each.valid_from <= each.valid_to)",
     # The powers of two that a binary search steps by, falling.
     "steps": "transform(sequence(int(log2(size(sound) + 1)), 0), k -> shiftleft(1, k))",
     # For each step and place, the last day that any of the step versions up to that place reaches.
@@ -31,6 +39,8 @@ _TURNS = {
     "turns": """filter(transform(days, (day, i) -> struct(day as day, places[i] as place)),
         (turn, i) -> not turn.place <=> get(places, i - 1))""",
 }
+_SPANS_OF_TURNS = """transform(turns, (turn, i) -> struct(
+    get(sound, turn.place) as version, turn.day as known_from, date_sub(get(turns, i + 1).day, 1) as known_to))"""
 
 
 def in_version_order() -> WindowSpec:
@@ -100,22 +110,18 @@ def known_spans(versions: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> Da
     hidden by a later one and shows again if that ends first, so it may have several spans. A version
     that ends before it starts was never known; it keeps one row, with a null span.
 
-    The known version can change only where one starts or has just ended. For each such day two binary
-    searches find it, so n versions take n log n steps however they overlap.
+    In such a tangled history the known version can change only where one starts or has just ended. For each
+    of those days two binary searches find it, so n versions take n log n steps however they overlap.
     """
-    version, sound = F.struct("valid_from", "valid_to", "version_number", "value"), F.expr("valid_from <= valid_to")
-    histories = versions.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.when(sound, version))).alias("sound"),
-        F.collect_list(F.when(~sound, version)).alias("unsound"),
-    )
-    for name, expression in _TURNS.items():
-        histories = histories.select("*", parsed_once(**{name: F.expr(expression)}))
-    spans = """concat(
-        transform(turns, (turn, i) -> struct(
-            get(sound, turn.place) as version, turn.day as known_from, date_sub(get(turns, i + 1).day, 1) as known_to)),
-        transform(unsound, each -> struct(each as version, date(null) as known_from, date(null) as known_to)))"""
-    known = histories.select(*key, F.inline(F.expr(spans))).where("version is not null")
-    return known.select(*key, "version.version_number", "version.value", "version.valid_from", "known_from", "known_to")
+    searched = _SPANS_OF_TURNS
+    for name, value in reversed(_TURNS.items()):
+        # Binding a value to a lambda's argument has it computed once, and only where it is needed.
+        searched = f"transform(array({value}), {name} -> {searched})[0]"
+    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "version_number", "value")))
+    spans = F.expr(f"if({_IS_TANGLED}, concat({searched}, {_NEVER_KNOWN}), {_OWN_SPANS})")
+    known = versions.groupBy(*key).agg(history.alias("history")).select(*key, F.inline(spans))
+    fields = ["version.version_number", "version.value", "version.valid_from", "known_from", "known_to"]
+    return known.where("version is not null").select(*key, *fields)
 
 
 def published(spans: DataFrame) -> DataFrame:

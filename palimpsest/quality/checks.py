@@ -43,8 +43,9 @@ def required_fields(models: Models) -> DataFrame:
 
 def duplicate_keys(models: Models) -> DataFrame:
     """The keys that occur more than once; ``key_rest`` holds the key's columns after the series."""
+    in_snapshot = ["snapshot_sha256", "observation_date", "valid_from"]
     tested = {
-        "snapshot_version": (models.typed, ["snapshot_sha256", "observation_date", "valid_from"]),
+        "snapshot_version": (rules.maybe_duplicated(models.typed, "series_id", *in_snapshot), in_snapshot),
         "newest_version": (newest_observations(models.parsed), ["observation_date", "valid_from"]),
         "vintage_date": (models.calendar, ["vintage_date"]),
         "metadata": (flag_newest(models.inputs[METADATA.table], METADATA).where("in_newest"), []),
