@@ -23,7 +23,7 @@ def test_repeated_passages(spark, small, docs):
     assert in_any_order(queries.repeated_passages(spark, small)) == in_any_order(expected)
 
 
-def test_repeated_bytes(spark, small, docs):
+def test_repeated_byte_strings(spark, small, docs):
     cut = test_repeated_bytes.brute_force(docs, 100)
     expected = [(*counts, len(spans), sha256(kept)) for *counts, kept, spans in cut]
     assert in_any_order(queries.repeated_bytes(spark, small)) == in_any_order(expected)
