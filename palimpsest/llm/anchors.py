@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from palimpsest.llm.arrays import covered_by, offsets_of, ranges, runs, steps, window_hashes
+from palimpsest.llm.arrays import covered_by, offsets_of, ranges, runs, scramble, steps, window_hashes
 
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = np.uint64((1 << 20) - 1)
@@ -60,7 +60,8 @@ def anchor_runs(hashes_in: Callable[[slice], np.ndarray], offsets: np.ndarray, w
             stretches = window_hashes(hashes_in(slice(base, base + windows[-1] + width)), anchor_width(width), covered)
             places = _lowest_places(stretches, width - anchor_width(width) + 1)[windows]
             firsts, lengths = steps(windows, places)
-            found.append(_merge_periodic(stretches[places[firsts]], base + windows[firsts], lengths))
+            # Being minima, the hashes are all low until they are scrambled again.
+            found.append(_merge_periodic(scramble(stretches[places[firsts]]), base + windows[firsts], lengths))
     return Runs(*map(np.concatenate, zip(*found)))
 
 
