@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 512
 
 # Bounds the probabilities that a task holds at once: bytes of text times languages.
-_SLICE_SIZE = 8 << 20
+_SLICE_SIZE = 3 << 20
 
 _DRAWS = 1 << 52
 _LETTER = r"\p{L}"
