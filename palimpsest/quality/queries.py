@@ -151,6 +151,6 @@ def overdue_releases(spark: SparkSession, source: Source, day: date = FRESHNESS_
 
 
 def _reported(lake: Lake | None, check_name: str, violations: DataFrame, **figures: int) -> DataFrame:
-    outcome = suite.evaluate(check_name, violations, **figures)
+    outcome = suite.evaluate(check_name, checkpoint(violations), **figures)
     suite.record(lake or Lake.scratch(violations.sparkSession), check_name, [outcome])
     return outcome.rows

@@ -31,7 +31,7 @@ INPUT_CHECKS: dict[str, Check] = {
     "check_snapshot_partitions": lambda models: checks.misfiled_partitions(checks.stored_partitions(models)),
 }
 SILVER_CHECKS: dict[str, Check] = {
-    "history_rewrites": lambda models: history.history_rewrites(models.older, models.versions),
+    "history_rewrites": lambda models: checkpoint(history.history_rewrites(models.older, models.versions)),
     "rejected_rows": lambda models: models.rejected,
     "check_version_dates": checks.version_dates,
     "check_contiguous_versions": checks.contiguous_versions,
@@ -88,12 +88,11 @@ class Results:
 
 
 def evaluate(check_name: str, violations: DataFrame, **figures: int) -> Outcome:
-    """Compute a check's violations, and log how it went."""
+    """Count a check's violations and pick examples in one pass, and log how it went."""
     counted = Observation()
-    rows = checkpoint(violations.observe(counted, F.count("*").alias("rows")))
-    described = rows.selectExpr("to_json(struct(*)) as example").orderBy("example")
-    examples = [row.example for row in described.take(EXAMPLES)] if counted.get["rows"] else []
-    outcome = Outcome(check_name, rows, counted.get["rows"], examples, figures)
+    described = violations.observe(counted, F.count("*").alias("rows")).selectExpr("to_json(struct(*)) as example")
+    examples = [row.example for row in described.orderBy("example").take(EXAMPLES)]
+    outcome = Outcome(check_name, violations, counted.get["rows"], examples, figures)
     if outcome.passed:
         log.info("%s passed %s", check_name, figures or "")
     else:
