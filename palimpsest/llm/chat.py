@@ -1,7 +1,7 @@
 """Conversations as training sequences: a template, token ids, and a loss mask over what the assistant says.
 
-A conversation is rendered whole and encoded once, so its tokens are those that a model will see. The
-tokenizer reports each token's span of characters, and a binary search finds the tokens in each turn's span.
+A conversation is rendered whole and encoded once, so its tokens are those that a model will see. Encoding
+also gives each token's span of bytes, and a binary search finds the tokens in each turn's span.
 """
 
 from __future__ import annotations
@@ -14,25 +14,34 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
-from palimpsest.llm.arrays import covered_by, runs
-from palimpsest.llm.frames import map_rows
+from palimpsest.llm.arrays import as_lists, covered_by, offsets_of, owners, portions, runs
+from palimpsest.llm.frames import arrow_schema, map_rows
+from palimpsest.llm.text import Texts, as_strings
+from palimpsest.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from palimpsest.operators.joins import Dimension
 
 # A turn is START role SEPARATOR text END and a line break. Each mark is one token, so no token straddles a text's ends.
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
+# What trainers put between conversations. The template has no use for it, but leaves it its usual id.
+END_OF_TEXT = "<|endoftext|>"
+
 LEARNED_ROLE = "assistant"
 
-_TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(SEPARATOR)}(.*?){re.escape(END)}\n", re.DOTALL)
+_ESCAPED = r"([^<]*+(?:<(?!\|)[^<]*+)*+)"
+_TURN = re.compile(f"{re.escape(START)}{_ESCAPED}{re.escape(SEPARATOR)}{_ESCAPED}{re.escape(END)}\n")
 _MARK_CHARS = len(START + SEPARATOR + END) + 1
 
-_SEQUENCES = "conv_id long, part long, text string, token_ids array<int>, loss_mask array<boolean>"
-_DECODED = "conv_id long, part long, n_chars long, turns array<struct<role string, text string>>, learned array<string>"
+_TOKENS_AT_ONCE = 1 << 17
+
+_PART = "conv_id long, part long, whole boolean"
+_SEQUENCES = f"{_PART}, text string, token_ids array<int>, loss_mask array<boolean>"
+_DECODED = f"{_PART}, n_chars long, turns array<struct<role string, text string>>, learned array<string>"
+_SUMMARIES = f"{_PART}, n_turns long, loss_chars long, formatted_chars long, turns binary, loss binary"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -47,22 +56,15 @@ def unescape(text: str) -> str:
 
 
 class ChatFormat:
-    """The template with a vocabulary file of the ``tokenizers`` library, to which the marks are added.
-
-    Decoding gives back the texts exactly if the vocabulary is lossless, as byte-level ones are.
-    """
+    """The template with a byte-level :class:`Vocabulary`, to which the marks are added as tokens."""
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.add_tokens([AddedToken(mark, normalized=False) for mark in (START, SEPARATOR, END)])
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = spark.sparkContext.broadcast(tokenizer)
+    def __init__(self, spark: SparkSession, ranks_file: str, split_pattern: str = SPLIT_PATTERN) -> None:
+        self._vocabulary = Vocabulary(spark, ranks_file, (END_OF_TEXT, START, SEPARATOR, END), split_pattern)
 
     def encode(self, turns: DataFrame, max_chars: int = 1 << 18) -> DataFrame:
-        """Turn ``conv_id, turn, role, text`` rows into ``conv_id, part, text, token_ids, loss_mask``.
+        """Turn ``conv_id, turn, role, text`` rows into ``conv_id, part, whole, text, token_ids, loss_mask``.
 
-        A conversation is one row, unless it has more than ``max_chars`` characters. Then it is cut between
+        A conversation is one ``whole`` row, unless it has more than ``max_chars`` characters. Then it is cut between
         turns and spread over tasks; in the order of ``part``, its rows add up to just what the one row would be.
         A single turn of any length is encoded whole.
 
@@ -78,32 +80,37 @@ class ChatFormat:
         )
         rows = Dimension(extents.where("sections > 1"), "key").join(rows, "left", spread_by=["turn"])
         section = F.expr("coalesce(floor(sections * (turn - first) / (last - first + 1)), sections, 0)")
-        rows = rows.select("conv_id", section.alias("section"), "turn", "role", "text")
+        whole = F.col("sections").isNull()
+        rows = rows.select("conv_id", section.alias("section"), whole.alias("whole"), "turn", "role", "text")
         rows = rows.repartition("conv_id", "section")
         ordered = rows.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        return map_rows(ordered, partial(_encode_conversations, self._tokenizer, max_chars), _SEQUENCES)
+        return map_rows(ordered, partial(_encode_conversations, self._vocabulary, max_chars), _SEQUENCES)
 
     def decode(self, sequences: DataFrame) -> DataFrame:
         """Read from each row's tokens its ``turns``, the texts ``learned`` under its mask, and its ``n_chars``."""
-        tokens = sequences.select("conv_id", "part", "token_ids", "loss_mask")
-        return map_rows(tokens, partial(_decode_sequences, self._tokenizer), _DECODED)
+        tokens = sequences.select("conv_id", "part", "whole", "token_ids", "loss_mask")
+        return tokens.mapInArrow(partial(_decode_batches, self._vocabulary, arrow_schema(_DECODED)), _DECODED)
 
 
 def digest_conversations(decoded: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of each decoded conversation, to hold against its source. Parts are streamed."""
-    return map_rows(decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_parts, _DIGESTS)
+    """Counts and SHA-256 digests of each decoded conversation, to hold against its source.
+
+    A whole conversation is digested where it is. Only those in parts send their texts to a task, which streams them.
+    """
+    summaries = map_rows(decoded, _summarise_parts, _SUMMARIES)
+    return map_rows(summaries.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_parts, _DIGESTS)
 
 
 def render(turns: Iterable[tuple[str, str]]) -> tuple[str, np.ndarray]:
-    """The text of ``(role, text)`` turns, and the spans of characters that are to be learned, in order."""
-    pieces, spans, length = [], [], 0
+    """The text of ``(role, text)`` turns, and the spans of its UTF-8 bytes that are to be learned, in order."""
+    rendered, spans = bytearray(), []
     for role, text in turns:
-        head, body = f"{START}{escape(role)}{SEPARATOR}", escape(text)
+        rendered += f"{START}{escape(role)}{SEPARATOR}".encode()
+        body = escape(text).encode()
         if role == LEARNED_ROLE and body:
-            spans.append((length + len(head), length + len(head) + len(body)))
-        pieces.append(f"{head}{body}{END}\n")
-        length += len(pieces[-1])
-    return "".join(pieces), np.array(spans, int).reshape(-1, 2)
+            spans.append((len(rendered), len(rendered) + len(body)))
+        rendered += body + f"{END}\n".encode()
+    return rendered.decode(), np.array(spans, int).reshape(-1, 2)
 
 
 def loss_mask(token_spans: np.ndarray, learned_spans: np.ndarray) -> np.ndarray:
@@ -113,20 +120,18 @@ def loss_mask(token_spans: np.ndarray, learned_spans: np.ndarray) -> np.ndarray:
     return covered_by(len(token_spans), firsts, ends)
 
 
-def _encode_conversations(shared: Broadcast, max_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
-    for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-        # The vocabulary's own special tokens are ordinary text when a turn spells them.
-        shared.value.encode_special_tokens = True
+def _encode_conversations(vocabulary: Vocabulary, max_chars: int, rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, section, whole), turns in groupby(rows, itemgetter("conv_id", "section", "whole")):
         for number, part in enumerate(_parts(turns, max_chars)):
             text, learned = render(part)
-            encoded = shared.value.encode(text, add_special_tokens=False)
-            mask = loss_mask(np.array(encoded.offsets), learned)
+            token_ids, token_spans = vocabulary.encode_with_offsets(text)
             yield {
                 "conv_id": conv_id,
                 "part": (section << 32) + number,
+                "whole": whole,
                 "text": text,
-                "token_ids": encoded.ids,
-                "loss_mask": mask,
+                "token_ids": token_ids,
+                "loss_mask": loss_mask(token_spans, learned),
             }
 
 
@@ -142,28 +147,51 @@ def _parts(rows: Iterator[dict], max_chars: int) -> Iterator[list[tuple[str, str
     yield part
 
 
-def _decode_sequences(shared: Broadcast, rows: Iterator[dict]) -> Iterator[dict]:
+def _decode_batches(
+    vocabulary: Vocabulary, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in portions(batch["token_ids"].value_lengths().to_numpy(), _TOKENS_AT_ONCE):
+            yield pa.record_batch(_decode(vocabulary, batch[rows]), schema=schema)
+
+
+def _decode(vocabulary: Vocabulary, sequences: pa.RecordBatch) -> dict:
+    lengths = sequences["token_ids"].value_lengths().to_numpy()
+    tokens, row_of_token = vocabulary.spell(sequences["token_ids"].flatten()), owners(lengths)
+    texts = as_strings(Texts(tokens.data, tokens.offsets[offsets_of(lengths)]).column()).to_pylist()
+
+    mask = sequences["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+    firsts, counts = runs(mask, row_of_token)
+    firsts, ends = firsts[mask[firsts]], (firsts + counts)[mask[firsts]]
+    masked = as_strings(tokens.pieces(tokens.offsets[firsts], tokens.offsets[ends])).to_pylist()
+    learned = pa.array(map(unescape, masked), pa.string())
+    return {
+        **{name: sequences[name] for name in ("conv_id", "part", "whole")},
+        "n_chars": [len(text) for text in texts],
+        "turns": [[(unescape(role), unescape(body)) for role, body in _TURN.findall(text)] for text in texts],
+        "learned": as_lists(learned, np.bincount(row_of_token[firsts], minlength=len(texts))),
+    }
+
+
+def _summarise_parts(rows: Iterator[dict]) -> Iterator[dict]:
+    """Each part's counts and the bytes to digest, or already their digests if it is a whole conversation."""
     for row in rows:
-        ids, mask = row["token_ids"], row["loss_mask"]
-        decode = partial(shared.value.decode, skip_special_tokens=False)
-        text = decode(ids)
-        yield {
-            "conv_id": row["conv_id"],
-            "part": row["part"],
-            "n_chars": len(text),
-            "turns": [(unescape(role), unescape(body)) for role, body in _TURN.findall(text)],
-            "learned": [unescape(decode(ids[at : at + n])) for at, n in zip(*runs(np.array(mask))) if mask[at]],
-        }
+        listed, learned = "".join(f"{turn['role']}\n{turn['text']}\n" for turn in row["turns"]), "".join(row["learned"])
+        contents = {"turns": listed.encode(), "loss": learned.encode()}
+        if row["whole"]:
+            contents = {name: hashlib.sha256(content).digest() for name, content in contents.items()}
+        counts = {"n_turns": len(row["turns"]), "loss_chars": len(learned), "formatted_chars": row["n_chars"]}
+        yield {**row, **counts, **contents}
 
 
 def _digest_parts(rows: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        turns, learned = hashlib.sha256(), hashlib.sha256()
-        counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for (conv_id, whole), parts in groupby(rows, itemgetter("conv_id", "whole")):
+        hashes = {"turns": hashlib.sha256(), "loss": hashlib.sha256()}
+        result = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
         for part in parts:
-            turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in part["turns"]).encode())
-            learned.update("".join(part["learned"]).encode())
-            counts["n_turns"] += len(part["turns"])
-            counts["loss_chars"] += sum(map(len, part["learned"]))
-            counts["formatted_chars"] += part["n_chars"]
-        yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest(), **counts}
+            for name in ("n_turns", "loss_chars", "formatted_chars"):
+                result[name] += part[name]
+            for name, running in hashes.items():
+                running.update(part[name])
+                result[f"{name}_sha256"] = part[name].hex() if whole else running.hexdigest()
+        yield result

@@ -32,7 +32,7 @@ URL_RULES = (
 
 MIX_RECIPE = {"weights": (5, 2, 1), "share": 1.5, "max_epochs": 2}
 
-CHAT_VOCABULARY = "byte_bpe_50k.json"
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -115,10 +115,10 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Write conversations as training sequences, and digest what their tokens and masks read back as.
+    """Format conversations as training sequences, and digest what their tokens and masks read back as.
 
     The vocabulary is looked for in the given folder, or else in that named by ``TOKENIZER_DIR``.
     """
     vocabulary = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY)
     chat = ChatFormat(turns.sparkSession, vocabulary)
-    return digest_conversations(chat.decode(stage(chat.encode(turns))))
+    return digest_conversations(chat.decode(chat.encode(turns)))

@@ -2,12 +2,14 @@
 
 import hashlib
 import os
+import re
 from itertools import product
 
 import numpy as np
 import pytest
+from tokenizers import AddedToken, Tokenizer
 
-from palimpsest.llm.chat import ChatFormat, escape, loss_mask, unescape
+from palimpsest.llm.chat import END, SEPARATOR, START, ChatFormat, digest_conversations, escape, loss_mask, unescape
 from palimpsest.llm.queries import CHAT_VOCABULARY, chat_round_trip
 from tests.llm.corpora import in_any_order, with_clashing_columns
 
@@ -26,9 +28,18 @@ TURNS = [
     (2, None, None, "no number"),
     (None, 0, "assistant<|im_sep|>", "not the assistant"),
     (3, 0, "assistant", "very long " * 40_000),
+    (4, 0, "user", "x" * 4090),
+    (4, 1, "assistant", "unbroken" * 50_000),
+    (4, 2, "assistant", " " * 1_100_000 + "<|" * 5000),
+    (5, 0, "user", "nothing to learn"),
 ]
 
 
+@pytest.fixture(scope="module")
+def chat(spark):
+    return ChatFormat(spark, os.path.join(os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY))
+
+
 def test_escaping_is_reversible_and_leaves_no_mark():
     for text in map("".join, product("<\\|a", repeat=6)):
         assert unescape(escape(text)) == text and "<|" not in escape(text)
@@ -52,11 +63,24 @@ def test_turns_and_learned_text_read_back_exactly(spark, turns):
     assert in_any_order(found.drop("formatted_chars")) == in_any_order(expected)
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
+def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark, chat):
     turns = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], f" turn {i}\n") for i in range(300)], SCHEMA)
-    chat = ChatFormat(spark, os.path.join(os.environ["TOKENIZER_DIR"], CHAT_VOCABULARY))
     (whole,), parts = chat.encode(turns).collect(), sorted(chat.encode(turns, max_chars=2000).collect())
     assert whole.text.startswith("<|im_start|>user<|im_sep|> turn 0\n<|im_end|>\n<|im_start|>assistant<|im_sep|>")
     assert len(parts) > 5 and all(len(part.text) <= 2000 for part in parts)
     for column in ("text", "token_ids", "loss_mask"):
         assert [item for part in parts for item in part[column]] == list(whole[column])
+    in_one, in_parts = (digest_conversations(chat.decode(chat.encode(turns, size))) for size in (1 << 18, 2000))
+    assert in_one.collect() == in_parts.collect()
+
+
+def test_tokens_and_masks_agree_with_the_offsets_of_another_tokenizer(spark, chat):
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    other.add_tokens([AddedToken(mark, normalized=False) for mark in (START, SEPARATOR, END)])
+    said = re.compile(f"{re.escape(f'{START}assistant{SEPARATOR}')}(.*?){re.escape(END)}", re.DOTALL)
+    sequences = chat.encode(spark.createDataFrame([turn for turn in TURNS if turn[0] != 4], SCHEMA)).collect()
+    assert len(sequences) == 5
+    for row in sequences:
+        expected, spans = other.encode(row.text, add_special_tokens=False), [m.span(1) for m in said.finditer(row.text)]
+        assert row.token_ids == expected.ids
+        assert row.loss_mask == [any(first <= at < end for first, end in spans) for at, _ in expected.offsets]
