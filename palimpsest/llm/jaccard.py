@@ -89,14 +89,29 @@ class JaccardJoin:
 
         A group of near copies has quadratically many links, which ``components`` never lists.
         """
-        listed = stage(_listed(self._probing.withColumn("group", F.col("node"))))
-        meetings = _with_leader(listed).unionByName(_among_others(listed, self._threshold, with_insiders=False))
-        links = self._verify(stage(self._candidates(meetings)))
         ends = [F.least("one_id", "other_id").alias("doc_id"), F.greatest("one_id", "other_id").alias("other_id")]
         firsts = self._sets.where("address = node").select("node", "doc_id")
         copies = self._sets.where("address != node").select("node", F.col("doc_id").alias("other_id"))
         copies = copies.join(firsts, "node").select("doc_id", "other_id", F.lit(1.0).alias("similarity"))
-        return links.select(*ends, "similarity").unionByName(copies)
+        return self._all_links().select(*ends, "similarity").unionByName(copies)
+
+    def link_counts(self) -> DataFrame:
+        """Per row ``doc_id, n_links``: how many other rows it links with, its copies included.
+
+        Copies are counted and never paired, but links between different texts cost as much as in ``pairs``.
+        """
+        nodes = stage(self._sets.groupBy("node").agg(F.count("*").alias("copies")))
+        both_ways = F.expr("inline(array(struct(one as node, other as owner), struct(other as node, one as owner)))")
+        partners = salted_join(stage(self._all_links().select(both_ways)), nodes, ["node"], spread_by=["owner"])
+        reached = nodes.selectExpr("node as owner", "copies - 1 as copies").unionByName(partners.drop("node"))
+        counts = reached.groupBy(F.col("owner").alias("node")).agg(F.sum("copies").alias("n_links"))
+        # A node's rows lie in one block, so no key of this join is hot.
+        return self._sets.join(counts, "node").select("doc_id", "n_links")
+
+    def _all_links(self) -> DataFrame:
+        listed = stage(_listed(self._probing.withColumn("group", F.col("node"))))
+        meetings = _with_leader(listed).unionByName(_among_others(listed, self._threshold, with_insiders=False))
+        return self._verify(stage(self._candidates(meetings)))
 
     def _members(self) -> DataFrame:
         with scratch(self._docs.sparkSession) as folder:

@@ -46,6 +46,14 @@ def test_pairs_are_all_links(spark):
     assert in_any_order(JaccardJoin(documents(spark, docs), 2, 0.5, 10_000).pairs()) == in_any_order(expected)
 
 
+def test_link_counts_include_copies_within_and_across_blocks(spark):
+    docs = patchwork(5, 150, 25) + ODD_DOCS + [(doc_id, "a mass of exact copies") for doc_id in range(1000, 1200)]
+    docs.append((1200, "a mass of exact copies too"))
+    counts = Counter(row for one, other, _ in links(docs, 2, 0.5) for row in (one, other))
+    expected = [(doc_id, counts[row]) for row, (doc_id, _) in enumerate(docs)]
+    assert in_any_order(JaccardJoin(documents(spark, docs), 2, 0.5, 10_000).link_counts()) == in_any_order(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     chance, model = random.Random(1), [f"m{i}" for i in range(200)]
     long = " ".join(f"w{i}" for i in range(100_000))
@@ -61,7 +69,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_no_documents(spark):
-    assert JaccardJoin(documents(spark, [])).components().count() == 0
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().count() == join.link_counts().count() == 0
 
 
 def test_a_prefix_grows_only_while_that_pays():
