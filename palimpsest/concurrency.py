@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,22 @@ class Background(ThreadPoolExecutor):
         return [self.submit(inheritable_thread_target(self._spark)(step)) for step in steps]
 
 
+def once(step: Callable[[], T]) -> Callable[[], T]:
+    """The step as a function that runs it for its first caller. Other threads wait for its result or error."""
+    outcome, running = Future(), Lock()
+
+    def result() -> T:
+        with running:
+            if not outcome.done():
+                try:
+                    outcome.set_result(step())
+                except Exception as error:
+                    outcome.set_exception(error)
+        return outcome.result()
+
+    return result
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run the steps side by side and return their results in order.
 

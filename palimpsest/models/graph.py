@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import copy
 from datetime import date
@@ -11,7 +11,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palimpsest.concurrency import run_together
+from palimpsest.concurrency import once, run_together
 from palimpsest.functions.calendar import day_literal
 from palimpsest.models import gold, staging
 from palimpsest.operators.joins import Dimension
@@ -35,7 +35,7 @@ class Models:
         self.inputs = inputs
         self.mature_after_years = mature_after_years
         self.versions_are_written = False
-        self._staging_folder: str | None = None
+        self._staged_parse: Callable[[], DataFrame] | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Models:
@@ -84,7 +84,8 @@ class Models:
     def parsing_once(self) -> Iterator[Models]:
         """A copy for a block that reads all observations many times. It keeps them, parsed, in scratch space."""
         spark, staged = self.inputs.spark, copy(self)
-        with temporary_folder(spark, shared_folder(spark)) as staged._staging_folder:
+        with temporary_folder(spark, shared_folder(spark)) as folder:
+            staged._staged_parse = once(lambda: stage(staged._parsing, folder))
             yield staged
 
     def stage_versions(self) -> DataFrame:
@@ -118,8 +119,7 @@ class Models:
     @cached_property
     def parsed(self) -> DataFrame:
         """All observation rows, typed or else with their ``bad_column``."""
-        rows = staging.parsed_observations(self.observations, "in_newest")
-        return stage(rows, self._staging_folder) if self._staging_folder else rows
+        return self._staged_parse() if self._staged_parse else self._parsing
 
     @cached_property
     def partitions(self) -> DataFrame:
@@ -139,7 +139,7 @@ class Models:
     @cached_property
     def newest(self) -> DataFrame:
         """The typed rows of each series' newest snapshot."""
-        return staging.newest_observations(staging.parsed_observations(self.observations, "in_newest"))
+        return staging.newest_observations(self._parsing)
 
     @cached_property
     def older(self) -> DataFrame:
@@ -207,8 +207,12 @@ class Models:
         """Gold: revision statistics per series."""
         return gold.revision_summary(self.mature, self.tracked)
 
+    @cached_property
+    def _parsing(self) -> DataFrame:
+        return staging.parsed_observations(self.observations, "in_newest")
+
     def _parsed_without_stamps(self) -> DataFrame:
-        return self.parsed if self._staging_folder else staging.parsed_observations(self.inputs[OBSERVATIONS.table])
+        return self.parsed if self._staged_parse else staging.parsed_observations(self.inputs[OBSERVATIONS.table])
 
 
 # What a ready-made query runs on: a folder of input tables, or models such as a lake's published ones.

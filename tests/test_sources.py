@@ -9,6 +9,7 @@ import pytest
 from palimpsest.definitions import definition
 from palimpsest.reports.archive import partition_inventory
 from palimpsest.sources import folders, tables, workspace
+from palimpsest.sources import files
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.measures import load_measures
 from palimpsest.sources.schemas import OBSERVATIONS
@@ -127,3 +128,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_folder_lists_its_names_as_they_are(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "absent")) == []
+    names = ["1.upsert.a+b", "two words, 100%", "write=3"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert files.list_names(spark, str(tmp_path)) == names
