@@ -14,11 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StructType
 
 from palimpsest.llm.frames import Columns, arrow_schema
 from palimpsest.llm.text import Texts
 from palimpsest.operators.joins import Dimension
+from palimpsest.sources.workspace import checkpoint
 
 # A task needs about fifty times this much memory.
 BLOCK_BYTES = 4 << 20
@@ -52,22 +53,26 @@ class Blocks:
     """Documents, with ``doc_id``, ``text`` and any other columns, dealt into blocks of about ``block_bytes``.
 
     Copies of a text share a block, so that it is worked on once. Copies that would take more than a
-    quarter of a block are spread over as many blocks as they need, by their ids and other plain columns.
-    ``docs`` is read several times and must give the same rows each time.
+    quarter of a block are spread over as many blocks as they need, by their ids or, where too many of them
+    share an id, by a serial number. ``docs`` is read several times and must give the same rows each time.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         self._names = {name if name in ("doc_id", "text") else f"_{i}": name for i, name in enumerate(docs.columns)}
         rows = docs.toDF(*self._names).withColumn("content", F.xxhash64("text"))
         size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + _BYTES_PER_ROW
+        under_one_id = rows.groupBy("content", "doc_id").agg(
+            F.sum(size).alias("bytes"), (4 * (F.sum(size) - F.max(size)) > block_bytes).alias("massed")
+        )
+        copies = under_one_id.groupBy("content").agg(F.sum("bytes").alias("bytes"), F.bool_or("massed").alias("massed"))
         corpus = Observation()
-        copies = rows.groupBy("content").agg(F.sum(size).alias("bytes")).observe(corpus, F.sum("bytes").alias("bytes"))
-        shares = copies.select("content", F.ceil(4 * F.col("bytes") / block_bytes).alias("shares"))
+        copies = copies.observe(corpus, F.sum("bytes").alias("bytes"), F.bool_or("massed").alias("massed"))
+        shares = copies.select("content", "massed", F.ceil(4 * F.col("bytes") / block_bytes).alias("shares"))
         rows = Dimension(shares.where("shares > 1"), "content").join(rows, "left", spread_by=["doc_id"])
+        rows = _number_masses(rows) if corpus.get["massed"] else rows.withColumn("serial", F.lit(None))
 
         self.count: int = (corpus.get["bytes"] or 0) // block_bytes + 1
-        marks = [name for name in self._names if name != "text" and isinstance(rows.schema[name].dataType, AtomicType)]
-        share = F.pmod(F.xxhash64(*marks), F.coalesce("shares", F.lit(1)))
+        share = F.pmod(F.xxhash64("doc_id", "serial"), F.coalesce("shares", F.lit(1)))
         block = F.pmod(F.xxhash64("content", share), F.lit(self.count)).cast("int")
         self._rows = rows.select(block.alias("block"), *self._names)
 
@@ -96,3 +101,9 @@ class Blocks:
     def _by_block(self) -> GroupedData:
         # Renaming gives the columns identities of their own, so that blocks can meet news derived from them.
         return self._rows.toDF(*self._rows.columns).groupBy("block")
+
+
+def _number_masses(rows: DataFrame) -> DataFrame:
+    """Give each ``massed`` row a ``serial``. These rows are written down, so that a rerun task finds the same ones."""
+    numbered = checkpoint(rows.where("massed").withColumn("serial", F.monotonically_increasing_id()))
+    return rows.where("massed is not true").unionByName(numbered, allowMissingColumns=True)

@@ -26,6 +26,9 @@ from palimpsest.sources.workspace import checkpoint
 # The table of sources is collected and broadcast, so it has to be bounded.
 MOST_SOURCES = 100_000
 
+# A bucket is crowded if it has this many times the rows that an even spread of the whole corpus would give it.
+_CROWDING = 4
+
 _SHARDS_PER_WAVE = 64
 _FEISTEL_STEPS = 6
 _SLOTS = ("shard", "slot", "source_index", "epoch", "block", "n_words")
@@ -55,14 +58,7 @@ class Mix:
         seed: int = 0,
     ) -> None:
         self._spark, self._block_words = docs.sparkSession, block_words
-        # Buckets are ranges of the order. There are about as many as each has documents, so both are few.
-        bucket_bits = max(docs.count().bit_length() // 2, 1)
-        order = F.xxhash64(F.lit(seed), "doc_id", "text")
-        size = F.size(words_of("text")).cast("bigint")
-        rows = docs.select("doc_id", "text", "source", order.alias("order"), size.alias("size"))
-        rows = rows.withColumn("bucket", F.shiftright("order", 64 - bucket_bits))
-        buckets = checkpoint(rows.groupBy("source", "bucket").agg(F.sum("size").alias("size")))
-
+        rows, buckets = bucketed(docs.select("doc_id", "text", "source"), seed)
         names, sizes = _source_sizes(buckets)
         if isinstance(weights, Mapping):
             weights = [weights.get(name, 0) for name in names]
@@ -128,6 +124,32 @@ class Mix:
         return pieces.withColumns({"start": start, "length": end - start})
 
 
+def bucketed(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with their ``size``, pseudorandom ``order`` and ``bucket``, and each source's bucket totals.
+
+    Buckets are ranges of the order. There are about as many as each has documents, so both are few. Repeated
+    rows tie in the order; where they crowd a bucket, they are numbered and drawn again.
+    """
+    n_docs = docs.count()
+    bucket_bits = max(n_docs.bit_length() // 2, 1)
+    crowd = _CROWDING * ((n_docs >> bucket_bits) + 1)
+
+    def draw(numbered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        order = F.xxhash64(F.lit(seed), "doc_id", "text", "copy")
+        rows = numbered.withColumns({"order": order, "size": F.size(words_of("text")).cast("bigint")}).drop("copy")
+        rows = rows.withColumn("bucket", F.shiftright("order", 64 - bucket_bits))
+        totals = rows.groupBy("source", "bucket").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        return rows, checkpoint(totals)
+
+    rows, buckets = draw(docs.withColumn("copy", F.lit(None)))
+    key = F.xxhash64("source", "bucket").alias("key")
+    crowded = Dimension(buckets.where(F.col("rows") > crowd).select(key), "key")
+    if not crowded.count:
+        return rows, buckets
+    masses, rest = (crowded.join(rows.select(*docs.columns, key), how).drop("key") for how in ("semi", "anti"))
+    return draw(rest.unionByName(_numbered_copies(masses, crowd), allowMissingColumns=True))
+
+
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int) -> list[Fraction]:
     """Share the total by weight, and share out again whatever a source has above ``max_epochs`` times its size."""
     weighted = {index: Fraction(weight) for index, weight in enumerate(weights) if weight > 0}
@@ -210,6 +232,16 @@ def _bounded_multinomial(chance: np.random.Generator, count: int, available: np.
     return drawn
 
 
+def _numbered_copies(rows: DataFrame, at_once: int) -> DataFrame:
+    """The rows, with equal ones numbered in ``copy``. They travel as counts, and are made again in portions."""
+    counted = rows.groupBy(*rows.columns).count()
+    firsts = F.sequence(F.lit(1), "count", F.lit(at_once))
+    n_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    portions = checkpoint(counted.withColumn("first", F.explode(firsts)).repartition(n_tasks))
+    numbers = F.sequence("first", F.least("count", F.col("first") + at_once - 1))
+    return portions.select(*rows.columns, F.explode(numbers).alias("copy"))
+
+
 def _source_sizes(buckets: DataFrame) -> tuple[list[str | None], list[int]]:
     sizes = buckets.groupBy("source").agg(F.sum("size").alias("size"))
     rows = sizes.orderBy(F.asc_nulls_last("source")).limit(MOST_SOURCES + 1).collect()
