@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from threading import Lock
-from typing import TypeVar
+from functools import cached_property
+from threading import Lock, RLock
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,6 +28,16 @@ class Background(ThreadPoolExecutor):
         return [self.submit(inheritable_thread_target(self._spark)(step)) for step in steps]
 
 
+class shared_property(cached_property):
+    """A cached property that is computed once even if threads ask at the same time; the later ones wait."""
+
+    def __get__(self, instance: object, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", RLock()):
+            return super().__get__(instance, owner)
+
+
 def once(step: Callable[[], T]) -> Callable[[], T]:
     """The step as a function that runs it for its first caller. Other threads wait for its result or error."""
     outcome, running = Future(), Lock()

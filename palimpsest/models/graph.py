@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import copy
 from datetime import date
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palimpsest.concurrency import once, run_together
+from palimpsest.concurrency import once, run_together, shared_property
 from palimpsest.functions.calendar import day_literal
 from palimpsest.models import gold, staging
 from palimpsest.operators.joins import Dimension
@@ -21,7 +21,7 @@ from palimpsest.sources.files import temporary_folder
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 from palimpsest.sources.schemas import OBSERVATIONS, VINTAGE_DATES
-from palimpsest.sources.workspace import shared_folder, stage
+from palimpsest.sources.workspace import checkpoint, shared_folder, stage
 
 
 class Models:
@@ -82,7 +82,7 @@ class Models:
 
     @contextmanager
     def parsing_once(self) -> Iterator[Models]:
-        """A copy for a block that reads all observations many times. It keeps them, parsed, in scratch space."""
+        """A copy for a block that reads all inputs many times. It keeps them, parsed, in scratch space."""
         spark, staged = self.inputs.spark, copy(self)
         with temporary_folder(spark, shared_folder(spark)) as folder:
             staged._staged_parse = once(lambda: stage(staged._parsing, folder))
@@ -106,111 +106,119 @@ class Models:
             return self.versions.where(started)
         return number_versions(one_per_start(self.newest.where(started)))
 
-    @cached_property
+    @shared_property
     def stamps(self) -> Dimension:
         """What marks each series' newest observation snapshot."""
         return Dimension(newest_stamps(self.inputs[OBSERVATIONS.table]), "series_id")
 
-    @cached_property
+    @shared_property
     def observations(self) -> DataFrame:
         """All raw observation rows, with ``in_newest``."""
         return flag_newest(self.inputs[OBSERVATIONS.table], OBSERVATIONS, self.stamps)
 
-    @cached_property
+    @shared_property
     def parsed(self) -> DataFrame:
         """All observation rows, typed or else with their ``bad_column``."""
         return self._staged_parse() if self._staged_parse else self._parsing
 
-    @cached_property
+    @shared_property
     def partitions(self) -> DataFrame:
         """Figures for each stored series and vintage."""
-        return staging.partition_figures(self._parsed_without_stamps())
+        return self._kept(staging.partition_figures(self._parsed_without_stamps()))
 
-    @cached_property
+    @shared_property
     def typed(self) -> DataFrame:
         """The typed rows of all snapshots."""
         return staging.typed_snapshots(self._parsed_without_stamps())
 
-    @cached_property
+    @shared_property
     def rejected(self) -> DataFrame:
         """The rows of all snapshots that can't be typed."""
         return staging.rejected_rows(self.parsed)
 
-    @cached_property
+    @shared_property
     def newest(self) -> DataFrame:
         """The typed rows of each series' newest snapshot."""
         return staging.newest_observations(self._parsing)
 
-    @cached_property
+    @shared_property
     def older(self) -> DataFrame:
         """The typed rows of all other snapshots."""
         return staging.older_observations(self.parsed)
 
-    @cached_property
+    @shared_property
     def calendar_stamps(self) -> Dimension:
         """What marks each series' newest release calendar."""
         return Dimension(newest_stamps(self.inputs[VINTAGE_DATES.table]), "series_id")
 
-    @cached_property
+    @shared_property
     def calendar_rows(self) -> DataFrame:
         """The raw rows of each series' newest release calendar."""
         flagged = flag_newest(self.inputs[VINTAGE_DATES.table], VINTAGE_DATES, self.calendar_stamps)
         return flagged.where("in_newest").drop("in_newest")
 
-    @cached_property
+    @shared_property
     def calendar(self) -> DataFrame:
         """The days on which each series released or revised values."""
-        return staging.release_calendar(self.calendar_rows)
+        return self._kept(staging.release_calendar(self.calendar_rows))
 
-    @cached_property
+    @shared_property
     def catalog(self) -> DataFrame:
         """One record per series."""
-        return staging.series_catalog(self.inputs["raw_series"], self.inputs["series_measures"])
+        return self._kept(staging.series_catalog(self.inputs["raw_series"], self.inputs["series_measures"]))
 
-    @cached_property
+    @shared_property
     def tracked(self) -> Dimension:
         """Measure and frequency of the series whose revisions are tracked."""
         return gold.tracked_series(self.catalog)
 
-    @cached_property
+    @shared_property
     def maturity(self) -> Dimension:
         """The day up to which each series' first releases count as mature."""
         return gold.maturity_dates(self.calendar, self.mature_after_years)
 
-    @cached_property
+    @shared_property
     def versions(self) -> DataFrame:
         """Silver: every version of every observation."""
         return number_versions(one_per_start(self.newest))
 
-    @cached_property
+    @shared_property
+    def unmatched_days(self) -> Dimension:
+        """The days on which a series has either a release or new versions, but not both."""
+        return Dimension(staging.unmatched_days(self.calendar, self.versions), "series_id", "valid_from")
+
+    @shared_property
     def compared(self) -> DataFrame:
         """Each observation's first and latest reading, with those of its prior period."""
         return gold.compare_releases(*self.prepare("versions", "tracked"))
 
-    @cached_property
+    @shared_property
     def revisions(self) -> DataFrame:
         """Gold: each observation's headline as first released and as it stands."""
         return gold.release_revisions(self.compared)
 
-    @cached_property
+    @shared_property
     def mature(self) -> DataFrame:
         """The revisions that have had time to settle."""
         return gold.mature_revisions(*self.prepare("revisions", "maturity"))
 
-    @cached_property
+    @shared_property
     def settled(self) -> DataFrame:
         """The same observations as :attr:`mature`, with all the columns of :attr:`compared`."""
         return gold.mature_revisions(*self.prepare("compared", "maturity"))
 
-    @cached_property
+    @shared_property
     def summary(self) -> DataFrame:
         """Gold: revision statistics per series."""
         return gold.revision_summary(self.mature, self.tracked)
 
-    @cached_property
+    @shared_property
     def _parsing(self) -> DataFrame:
         return staging.parsed_observations(self.observations, "in_newest")
 
+    def _kept(self, narrow: DataFrame) -> DataFrame:
+        return checkpoint(narrow) if self._staged_parse else narrow
+
     def _parsed_without_stamps(self) -> DataFrame:
         return self.parsed if self._staged_parse else staging.parsed_observations(self.inputs[OBSERVATIONS.table])
 

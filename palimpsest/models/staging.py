@@ -92,11 +92,14 @@ def rejected_rows(parsed: DataFrame) -> DataFrame:
 
 
 def partition_figures(parsed: DataFrame) -> DataFrame:
-    """Each stored series and vintage, with the newest release that its rows mention and how many are typed."""
+    """Each stored series and vintage: the newest release that its rows mention, how many are typed, and null dates."""
+    # Only a malformed row can lack a date, and only it has kept its text.
+    nulls = [f"count_if(bad_column is not null and raw.{name} is null) as null_{name}" for name in _OBSERVATION_DATES]
     return parsed.groupBy("series_id", F.col("snapshot_vintage_through").alias("vintage_through")).agg(
         F.max("valid_from").alias("newest_release"),
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("bad_column")).alias("typed_rows"),
+        *map(F.expr, nulls),
     )
 
 
@@ -107,6 +110,15 @@ def release_calendar(vintage_dates: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_days(calendar: DataFrame, versions: DataFrame) -> DataFrame:
+    """``series_id, valid_from, listings`` for the days that only the calendar has, or with 0 only the versions."""
+    listed = calendar.selectExpr("series_id", "vintage_date as valid_from", "true as listed")
+    started = versions.selectExpr("series_id", "valid_from", "false as listed")
+    days = listed.union(started).dropna().groupBy("series_id", "valid_from")
+    counted = days.agg(F.count_if("listed").alias("listings"), F.count("*").alias("rows"))
+    return counted.where("listings in (0, rows)").drop("rows")
+
+
 def malformed_release_days(vintage_dates: DataFrame) -> DataFrame:
     """The raw calendar rows that :func:`release_calendar` leaves out."""
     return vintage_dates.where(~is_date("vintage_date"))

@@ -11,7 +11,7 @@ from palimpsest.functions.calendar import FREQUENCIES
 from palimpsest.functions.headline import MEASURES
 from palimpsest.models.graph import Models
 from palimpsest.models.staging import newest_observations
-from palimpsest.operators.joins import Dimension, union_all
+from palimpsest.operators.joins import union_all
 from palimpsest.operators.snapshots import flag_newest
 from palimpsest.operators.versions import in_version_order, repeats_previous
 from palimpsest.quality import rules
@@ -28,24 +28,22 @@ PUBLISHED_TABLES = {
 def required_fields(models: Models) -> DataFrame:
     """The input columns that must be filled and aren't, with their number of nulls."""
     dates = ["date", "realtime_start", "realtime_end"]
-    # Only a malformed row can lack a date, and only it has kept its text.
-    observations = models.parsed.selectExpr(*(f"if(bad_column is null, '', raw.{name}) as {name}" for name in dates))
+    totals = [F.sum("row_count").alias("total_rows"), *(F.sum(f"null_{name}").alias(name) for name in dates)]
+    measures = models.inputs["series_measures"]
     tested = {
-        "raw_observations": (observations, dates),
-        "raw_vintage_dates": (models.calendar_rows, ["vintage_date"]),
-        "series_measures": (models.inputs["series_measures"], ["series_id", "measure", "revision_units"]),
+        "raw_observations": rules.columns_with_nulls(models.partitions.agg(*totals)),
+        "raw_vintage_dates": rules.null_counts(models.calendar_rows, "vintage_date"),
+        "series_measures": rules.null_counts(measures, "series_id", "measure", "revision_units"),
     }
-    return union_all(
-        rules.null_counts(rows, *columns).select(F.lit(name).alias("table_name"), "*")
-        for name, (rows, columns) in tested.items()
-    )
+    return union_all(counts.select(F.lit(name).alias("table_name"), "*") for name, counts in tested.items())
 
 
 def duplicate_keys(models: Models) -> DataFrame:
     """The keys that occur more than once; ``key_rest`` holds the key's columns after the series."""
     in_snapshot = ["snapshot_sha256", "observation_date", "valid_from"]
+    suspects = rules.maybe_duplicated(models.typed, "observation_date", "series_id", "snapshot_sha256", "valid_from")
     tested = {
-        "snapshot_version": (rules.maybe_duplicated(models.typed, "series_id", *in_snapshot), in_snapshot),
+        "snapshot_version": (suspects, in_snapshot),
         "newest_version": (newest_observations(models.parsed), ["observation_date", "valid_from"]),
         "vintage_date": (models.calendar, ["vintage_date"]),
         "metadata": (flag_newest(models.inputs[METADATA.table], METADATA).where("in_newest"), []),
@@ -110,16 +108,15 @@ def versions_differ(models: Models) -> DataFrame:
 
 def versions_on_vintages(models: Models) -> DataFrame:
     """Versions that start on a day on which their series had no release."""
-    release_days = models.calendar.withColumnRenamed("vintage_date", "valid_from")
-    return rules.orphans(models.versions, release_days, "series_id", "valid_from").select(*VERSION_KEY)
+    versions = models.stage_versions()
+    return models.unmatched_days.join(versions, "semi").select(*VERSION_KEY)
 
 
 def vintages_start_versions(models: Models) -> DataFrame:
     """Release days on which no version of the series starts, each as often as it is listed."""
-    start_days = models.versions.withColumnRenamed("valid_from", "vintage_date")
-    key = ["series_id", "vintage_date"]
-    idle_days = rules.orphans(models.calendar.distinct(), start_days, *key)
-    return Dimension(idle_days, *key).join(models.calendar)
+    idle_days = models.unmatched_days.rows.where("listings > 0")
+    listed = idle_days.withColumn("listing", F.explode(F.sequence(F.lit(1), "listings")))
+    return listed.select("series_id", F.col("valid_from").alias("vintage_date"))
 
 
 def gold_coverage(models: Models) -> DataFrame:
@@ -139,7 +136,7 @@ def coverage_faults(coverage: DataFrame) -> DataFrame:
 
 def stored_partitions(models: Models) -> DataFrame:
     """Each stored series and vintage, with the newest release that its rows mention."""
-    return models.partitions.drop("typed_rows")
+    return models.partitions.select("series_id", "vintage_through", "newest_release", "row_count")
 
 
 def misfiled_partitions(partitions: DataFrame) -> DataFrame:

@@ -129,7 +129,6 @@ def record_results(lake: Lake, outcomes: Iterable[Outcome]) -> Results:
 def run_suite(lake: Lake, models: Models) -> Results:
     """Run every check to its end, whatever the others find, and write the reports."""
     with models.parsing_once() as staged:
-        staged.prepare("observations", "calendar", "catalog")
         run_together(lake.spark, [staged.stage_versions, partial(staged.prepare, "parsed", "maturity", "tracked")])
         every_check = STRUCTURE_CHECKS | GOLD_CHECKS | INPUT_CHECKS | SILVER_CHECKS
         return record_results(lake, run_together(lake.spark, steps(staged, every_check)))

@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from palimpsest.concurrency import once, run_together
+from palimpsest.concurrency import once, run_together, shared_property
 
 
 def test_threads_share_one_run_of_a_step(spark):
@@ -24,3 +24,16 @@ def test_a_failed_step_fails_for_every_caller_and_is_not_repeated(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [once(lambda: 1 / divisors.pop())] * 3)
     assert divisors == [1, 1]
+
+
+def test_threads_share_one_value_of_a_property_unless_it_is_assigned(spark):
+    class Holder:
+        @shared_property
+        def value(self):
+            time.sleep(0.2)
+            return object()
+
+    holder = Holder()
+    assert len(set(run_together(spark, [lambda: holder.value] * 5))) == 1
+    holder.value = "given"
+    assert holder.value == "given"

@@ -1,6 +1,7 @@
 """Each data test can pass, can fail, and fails for the fault that it is meant for."""
 
 import json
+from datetime import date, timedelta
 
 import pytest
 
@@ -127,3 +128,15 @@ def test_general_rules_on_nulls(spark):
     assert rows_of(rules.broken_rules(rows, {"positive": rows.n > 0}), "key") == [(None,), ("b",)]
     assert rows_of(rules.unaccepted_values(rows, "key", ["a"]), "key") == [("b",)]
     assert rows_of(rules.orphans(rows, frame(spark, "key string", [("b",), ("b",)]), "key"), "key") == [("a",)]
+
+
+def test_no_repeated_key_slips_through_the_weekly_bitmaps(spark):
+    # Weeks on both sides of 1970 use every bit, and two days of one week share theirs.
+    weeks = [date(1968, 1, 6) + timedelta(weeks=number) for number in range(200)]
+    twice = [(f"twice {day}", day) for day in (*weeks, None, date(1, 1, 1), date(9999, 12, 31))] + [(None, weeks[0])]
+    once = [("weekly", day) for day in weeks] + [("daily", date(2020, 1, 3)), ("daily", date(2020, 1, 4))]
+    rows = spark.createDataFrame(once + twice + twice, "series_id string, period date")
+    suspects = rules.maybe_duplicated(rows, "period", "series_id")
+    assert suspects.where("series_id = 'weekly'").isEmpty()
+    found = rules.duplicate_keys(suspects, "series_id", "period").collect()
+    assert set(map(tuple, found)) == {(*key, 2) for key in twice}
