@@ -7,16 +7,21 @@ further columns are carried along whatever their names, and no rows give no rows
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.llm.contamination import find_contamination
 from palimpsest.llm.jaccard import JaccardJoin
-from palimpsest.llm.language import fit_language_model, identify_languages
+from palimpsest.llm.language import fit_language_model, has_letter, identify_languages
 from palimpsest.llm.mixing import Mix
 from palimpsest.llm.passages import remove_repeated_passages
 from palimpsest.llm.queries import MIX_RECIPE, read_table
-from palimpsest.sources.workspace import stage
+from palimpsest.session import build_session
+from palimpsest.sources import files
+from palimpsest.sources.workspace import fresh_folder, stage
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -24,9 +29,12 @@ MIN_LANGUAGE_SHARE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which no language has half of the words, such as those that are null or have no letter.
 
-    The languages are learned from the rows that have a ``lang``. If none has one, no document stays.
+    The languages are learned from the rows that have a ``lang``. If none has one, all texts with a letter stay.
     """
-    identified = identify_languages(_wrapped(docs), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    identified = identify_languages(_wrapped(docs), model)
     return _unwrapped(identified.where(F.col("score") >= MIN_LANGUAGE_SHARE), docs)
 
 
@@ -67,14 +75,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read from there."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written below ``output`` and read from there.
+
+    ``output`` defaults to a new place in the shared folder. A run that is given the output of an earlier one, over
+    the same input, goes on after the last stage that was finished. A half-written result is left where it is.
+    """
+    output = output or fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        finished = finished_result(spark, output, name)
+        docs = spark.read.parquet(finished) if finished else stage(apply(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
+def finished_result(spark: SparkSession, output: str, stage_name: str) -> str | None:
+    """The Parquet folder that holds a stage's whole result, if there is one."""
+    attempts = (f"{output}/{stage_name}/{name}" for name in files.list_names(spark, f"{output}/{stage_name}"))
+    return next((folder for folder in attempts if files.exists(spark, f"{folder}/_SUCCESS")), None)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's number of rows and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+    run(spark, options.input, options.output)
+    for name, _ in STAGES:
+        folder = finished_result(spark, options.output, name)
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
 def _wrapped(docs: DataFrame, *visible: str) -> DataFrame:
     """Number the further columns, so that an operator's results can't replace them."""
     named = ("doc_id", "text", *visible)
@@ -83,3 +115,7 @@ def _wrapped(docs: DataFrame, *visible: str) -> DataFrame:
 
 def _unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select(rows.columns[: len(docs.columns)]).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

@@ -23,10 +23,14 @@ MOST_LANGUAGES = 512
 _SLICE_SIZE = 3 << 20
 
 _DRAWS = 1 << 52
-_LETTER = r"\p{L}"
 _RESULT = "lang_pred string, score double, lang_spans array<struct<start: long, end: long, lang: string>>"
 
 
+def has_letter() -> Column:
+    """Whether the row's ``text`` has a letter, and so may have a language."""
+    return F.col("text").rlike(r"\p{L}")
+
+
 def fit_language_model(labelled: DataFrame, sample_docs: int = 1200, sample_chars: int = 800) -> LanguageModel:
     """Learn the languages of ``doc_id, text, lang`` rows; ids only serve to draw the sample.
 
@@ -35,7 +39,7 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = 1200, sample_char
     left out. More than ``MOST_LANGUAGES`` languages are an error, and none give a model that knows none.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS))
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+    usable = labelled.where(F.col("lang").isNotNull() & has_letter())
     usable = usable.select("lang", "text", draw.alias("draw"))
     sizes = usable.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("lowest"))
     languages = sizes.limit(MOST_LANGUAGES + 1).collect()
@@ -65,7 +69,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with a score of 0, as is every text if the model knows no language. Texts of any length are read
     whole, repeated rows get the same result, and no rows give no rows.
     """
-    readable = F.when(F.col("text").rlike(_LETTER) & F.lit(bool(model.languages)), F.col("text"))
+    readable = F.when(has_letter() & F.lit(bool(model.languages)), F.col("text"))
     return with_fields(docs, partial(_identify_batch, model), _RESULT, readable)
 
 

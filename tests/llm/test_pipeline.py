@@ -60,3 +60,28 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
 def test_no_documents(spark, folder):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_texts_with_a_letter_stay_if_no_row_names_a_language(spark, folder):
+    docs = spark.createDataFrame([(i, text, None, "s", 0) for i, text in enumerate([prose(1), None, "1 2 !"])], SCHEMA)
+    assert corpus_pipeline.keep_identified_languages(spark, docs, folder).collect() == docs.take(1)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, monkeypatch, capsys):
+    started = []
+
+    def drop_one(spark, docs, folder):
+        started.append("drop_one")
+        return docs.where("doc_id > 0")
+
+    def fail_once(spark, docs, folder):
+        started.append("fail_once")
+        return docs.where("raise_error('stopped') is null") if len(started) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_one), ("second", fail_once)])
+    spark.range(3).toDF("doc_id").write.parquet(f"{folder}/documents.parquet")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, f"{folder}/output")
+    corpus_pipeline.main([folder, f"{folder}/output"])
+    assert started == ["drop_one", "fail_once", "fail_once"]
+    assert [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()] == [["first", "2"], ["second", "2"]]
