@@ -16,6 +16,8 @@ def metered(spark: SparkSession) -> Iterator[SimpleNamespace]:
     first = context.dagScheduler().nextStageId()
     yield work
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(n) for n in range(first, context.dagScheduler().nextStageId())]
+    # In a long session Spark forgets skipped stages at once. They have handled no rows.
+    tracker, numbers = spark.sparkContext.statusTracker(), range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
