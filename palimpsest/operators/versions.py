@@ -113,13 +113,18 @@ def known_spans(versions: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> Da
     In such a tangled history the known version can change only where one starts or has just ended. For each
     of those days two binary searches find it, so n versions take n log n steps however they overlap.
     """
+    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "version_number", "value")))
+    return spans_of_histories(versions.groupBy(*key).agg(history.alias("history")), key)
+
+
+def spans_of_histories(histories: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The :func:`known_spans` of rows that each hold a ``history``: an array of versions, oldest first."""
     searched = _SPANS_OF_TURNS
     for name, value in reversed(_TURNS.items()):
         # Binding a value to a lambda's argument has it computed once, and only where it is needed.
         searched = f"transform(array({value}), {name} -> {searched})[0]"
-    history = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "version_number", "value")))
     spans = F.expr(f"if({_IS_TANGLED}, concat({searched}, {_NEVER_KNOWN}), {_OWN_SPANS})")
-    known = versions.groupBy(*key).agg(history.alias("history")).select(*key, F.inline(spans))
+    known = histories.select(*key, F.inline(spans))
     fields = ["version.version_number", "version.value", "version.valid_from", "known_from", "known_to"]
     return known.where("version is not null").select(*key, *fields)
 

@@ -82,7 +82,8 @@ def headline_history(spark: SparkSession, source: Source) -> DataFrame:
 def invalidated_answers(spark: SparkSession, source: Source) -> DataFrame:
     """The lookups that an older snapshot answered differently from today's history."""
     models = Models.of(spark, source)
-    return witnesses.invalidated_answers(models.inputs["asof_lookups"], models.older, models.versions)
+    size = models.inputs["raw_observations"].count()
+    return witnesses.invalidated_answers(models.inputs["asof_lookups"], models.older, models.versions, size)
 
 
 def quarterly_rollup_history(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palimpsest.functions.calendar import open_end
 from palimpsest.operators.as_of import as_of_join
 from palimpsest.operators.joins import Dimension, union_all
-from palimpsest.operators.versions import keep_greatest, known_spans, published
+from palimpsest.operators.partitions import by_key
+from palimpsest.operators.versions import published, spans_of_histories
 from palimpsest.sources.schemas import OBSERVATION_KEY
 from palimpsest.sources.workspace import checkpoint
 
 _SNAPSHOT = ["series_id", "snapshot_vintage_through", "snapshot_sha256"]
-_TIMELINE = [*_SNAPSHOT, "vouches_through", "observation_date"]
+_TIMELINE = [*_SNAPSHOT, "year", "observation_date"]
+_VERSION = ["valid_from", "valid_to", "value"]
 _QUESTION = [*OBSERVATION_KEY, "known_on"]
+_SIDES = ("then", "now")
 
 
-def invalidated_answers(lookups: DataFrame, older: DataFrame, versions: DataFrame) -> DataFrame:
+def invalidated_answers(
+    lookups: DataFrame, older: DataFrame, versions: DataFrame, size: int | None = None
+) -> DataFrame:
     """The lookups that some older snapshot, which vouches for their day, answers differently from the versions.
 
-    Lookups never meet snapshots. Each snapshot's timeline of an observation is held against today's, which
-    is about as much work as reading the archive, and only the rare spells of disagreement meet the
-    distinct questions.
+    Each snapshot's timeline of an observation is held against today's, which takes one shuffle of the archive,
+    and only the rare spells of disagreement meet the distinct questions. ``size`` is about how many older rows
+    and versions there are.
     """
-    snapshots = Dimension(older.groupBy(*_SNAPSHOT).agg(F.min("speaks_through").alias("vouches_through")), *_SNAPSHOT)
-    spells = Dimension(_disagreements(older, versions, snapshots), *OBSERVATION_KEY)
-    questions = lookups.select(*_QUESTION).dropna().distinct()
-    concerned = spells.join(questions).where(F.col("known_on").between(F.col("first_day"), F.col("last_day")))
+    snapshots = Dimension(older.groupBy(*_SNAPSHOT).agg(F.min("speaks_through").alias("vouches_through")), "series_id")
+    questions = lookups.select(*_QUESTION).dropna()
+    timelines = _timelines(_consulted(questions, snapshots), older, versions, size)
+    spells = Dimension(_disagreements(timelines), *OBSERVATION_KEY)
+    concerned = spells.join(questions.distinct()).where("known_on between first_day and last_day")
     newest = F.max(F.struct("snapshot_vintage_through", "snapshot_sha256", "value_then", "value_now"))
     differing = concerned.groupBy(*_QUESTION).agg(newest.alias("newest"), F.count("*").alias("snapshots_differing"))
 
@@ -48,23 +53,57 @@ def invalidated_answers(lookups: DataFrame, older: DataFrame, versions: DataFram
     )
 
 
-def _disagreements(older: DataFrame, versions: DataFrame, snapshots: Dimension) -> DataFrame:
+def _consulted(questions: DataFrame, snapshots: Dimension) -> DataFrame:
+    """Each snapshot with the observations that it is asked about, and the last day that matters, ``through``."""
+    asked = questions.groupBy(*OBSERVATION_KEY).agg(
+        F.min("known_on").alias("first_asked"), F.max("known_on").alias("last_asked")
+    )
+    consulted = snapshots.join(asked, spread_by=["observation_date"]).where("first_asked <= vouches_through")
+    return consulted.select(*_SNAPSHOT, "observation_date", F.least("last_asked", "vouches_through").alias("through"))
+
+
+def _timelines(consulted: DataFrame, older: DataFrame, versions: DataFrame, size: int | None) -> DataFrame:
+    """The consulted timelines with ``history_then`` and ``history_now``, each up to the day ``through``.
+
+    The rows of a series and year travel together, so a snapshot's digest compresses to almost nothing. All later
+    steps stay within an observation and need no other shuffle.
+    """
+    today = versions.select(*OBSERVATION_KEY, *_VERSION, F.lit(True).alias("today"))
+    rows = union_all([older.select(*_SNAPSHOT, "observation_date", *_VERSION), today, consulted])
+    dealt = by_key(rows.withColumn("year", F.year("observation_date")), size, "series_id", "year")
+    told = F.sort_array(F.collect_set(F.when(F.isnull("through"), F.struct(*_VERSION))))
+    timelines = dealt.groupBy(*_TIMELINE, "today").agg(told.alias("told_then"), F.max("through").alias("through"))
+
+    today_first = Window.partitionBy(*OBSERVATION_KEY, "year").orderBy(F.desc("today"))
+    now = F.first(F.expr("if(today, told_then, array())")).over(today_first.rowsBetween(Window.unboundedPreceding, 0))
+    paired = timelines.withColumn("told_now", now).where("through is not null")
+    histories = [_history(f"told_{side}").alias(f"history_{side}") for side in _SIDES]
+    return paired.select(*_TIMELINE, "through", *histories)
+
+
+def _history(told: str) -> Column:
+    """From a sorted array of rows, the last of each first day, cut off after the day ``through``."""
+    prevails = f"each.valid_from <= through and not each.valid_from <=> get({told}, i + 1).valid_from"
+    fields = "each.valid_from as valid_from, least(each.valid_to, through) as valid_to, each.value as value"
+    return F.expr(f"transform(filter({told}, (each, i) -> {prevails}), each -> struct({fields}, 0 as version_number))")
+
+
+def _disagreements(timelines: DataFrame) -> DataFrame:
     """The spells from ``first_day`` to ``last_day`` in which a snapshot's ``value_then`` isn't the ``value_now``."""
-    rows = snapshots.join(older, spread_by=["observation_date"])
-    settled = keep_greatest(rows, [*_TIMELINE, "valid_from"], ["valid_to", "value"])
-    then = published(known_spans(settled.withColumn("version_number", F.lit(0)), _TIMELINE))
-    now = Dimension(snapshots.rows, "series_id").join(published(known_spans(versions)), spread_by=["observation_date"])
-
-    def steps(spans: DataFrame, side: str) -> DataFrame:
-        # Where one span ends and the next begins, the beginning is the greater step.
-        begins = f"struct(known_from as day, struct(true as known, value) as {side})"
-        ends = f"struct(date_add(known_to, 1) as day, struct(false as known, double(null) as value) as {side})"
-        return spans.selectExpr(*_TIMELINE, f"inline(array({begins}, {ends}))")
-
-    days = union_all([steps(then, "step_then"), steps(now, "step_now")]).where("day <= vouches_through")
-    merged = days.groupBy(*_TIMELINE, "day").agg(*(F.max(side).alias(side) for side in ("step_then", "step_now")))
-    so_far = Window.partitionBy(*_TIMELINE).orderBy("day")
-    until = F.least(F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), open_end()), "vouches_through")
-    values = [F.last(f"step_{side}", True).over(so_far)["value"].alias(f"value_{side}") for side in ("then", "now")]
+    key = [*_TIMELINE, "through"]
+    sides = [F.struct(F.lit(side).alias("side"), F.col(f"history_{side}").alias("history")) for side in _SIDES]
+    histories = timelines.where("history_then != history_now").select(*key, F.inline(F.array(*sides)))
+    spans = published(spans_of_histories(histories, [*key, "side"]))
+
+    # Where one span ends and the next begins, the beginning is the greater step.
+    begins = "struct(known_from as day, struct(true as known, value) as step)"
+    ends = "struct(date_add(known_to, 1) as day, struct(false as known, double(null) as value) as step)"
+    days = spans.selectExpr(*key, "side", f"inline(array({begins}, {ends}))").where("day <= through")
+    merged = days.groupBy(*key, "day").agg(
+        *(F.max(F.when(F.col("side") == side, F.col("step"))).alias(f"step_{side}") for side in _SIDES)
+    )
+    so_far = Window.partitionBy(*key).orderBy("day")
+    until = F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), "through")
+    values = [F.last(f"step_{side}", True).over(so_far)["value"].alias(f"value_{side}") for side in _SIDES]
     spells = merged.select(*_TIMELINE, F.col("day").alias("first_day"), until.alias("last_day"), *values)
-    return spells.where(~F.col("value_then").eqNullSafe(F.col("value_now")))
+    return spells.where(~F.col("value_then").eqNullSafe(F.col("value_now"))).drop("year")
