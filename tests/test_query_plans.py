@@ -45,6 +45,11 @@ def test_finding_the_newest_snapshots_reads_three_columns(models, plan):
     assert "ReadSchema: struct<series_id:string,vintage_through:date,_ingested_at:timestamp>" in explained
 
 
+def test_finding_the_newest_snapshots_sorts_no_raw_rows(models, plan):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(newest_stamps(models.inputs["raw_observations"])), re.MULTILINE)
+    assert "Sort" not in steps[: steps.index("Exchange")]
+
+
 def test_silver_merges_copies_before_its_shuffles_and_never_shuffles_by_series(spark, small, plan):
     explained = plan(Models.of(spark, small).versions)
     assert shuffle_keys(explained) == ["series_id, observation_date, valid_from", "series_id, observation_date"]
