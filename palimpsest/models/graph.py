@@ -94,6 +94,13 @@ class Models:
             self.use_versions(stage(self.versions))
         return self.versions
 
+    def stage_gold(self) -> None:
+        """Compute the gold models once, into scratch space, except those that have been assigned or used."""
+        if "revisions" not in vars(self):
+            self.revisions = stage(self.revisions)
+        if "summary" not in vars(self):
+            self.summary = checkpoint(self.summary)
+
     def use_versions(self, table: DataFrame) -> None:
         """Derive everything further from a written silver table."""
         self.versions = table

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from palimpsest.concurrency import run_together
+from palimpsest.concurrency import Background, run_together
 from palimpsest.models.graph import Models
 from palimpsest.quality import checks, history
 from palimpsest.sources.lake import Lake
@@ -130,5 +130,8 @@ def run_suite(lake: Lake, models: Models) -> Results:
     """Run every check to its end, whatever the others find, and write the reports."""
     with models.parsing_once() as staged:
         run_together(lake.spark, [staged.stage_versions, partial(staged.prepare, "parsed", "maturity", "tracked")])
-        every_check = STRUCTURE_CHECKS | GOLD_CHECKS | INPUT_CHECKS | SILVER_CHECKS
-        return record_results(lake, run_together(lake.spark, steps(staged, every_check)))
+        with Background(lake.spark) as background:
+            tests = background.start(steps(staged, INPUT_CHECKS | SILVER_CHECKS))
+            staged.stage_gold()
+            tests = background.start(steps(staged, STRUCTURE_CHECKS | GOLD_CHECKS)) + tests
+        return record_results(lake, [test.result() for test in tests])

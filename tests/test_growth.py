@@ -4,6 +4,8 @@ import pytest
 
 from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
+from palimpsest.models.graph import Models
+from palimpsest.quality.suite import run_suite
 from tests.builders import OPEN, day, full_pull, item, measure, together, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.metering import metered
@@ -57,3 +59,10 @@ def rows_shuffled(spark, name, folder):
 
 def test_invalidated_answers_shuffle_the_older_snapshots_once(spark, archive):
     assert rows_shuffled(spark, "invalidated_answers", archive) < 2 * ARCHIVED
+
+
+def test_the_data_tests_read_gold_and_do_not_each_derive_it(spark, lake, archive, capsys):
+    results = run_suite(lake, Models.of(spark, archive))
+    for outcome in (*results.structure.values(), results.checks["check_gold_tables"]):
+        outcome.rows.explain()
+        assert outcome.passed and "Window" not in capsys.readouterr().out
