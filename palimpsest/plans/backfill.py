@@ -15,10 +15,11 @@ from palimpsest.models.graph import Models
 from palimpsest.models.staging import well_formed
 from palimpsest.operators.digest import content_digests
 from palimpsest.operators.joins import Dimension, union_all
+from palimpsest.operators.partitions import by_key
 from palimpsest.sources.inputs import Inputs
 from palimpsest.sources.lake import Lake
 from palimpsest.sources.schemas import OBSERVATIONS, VINTAGE_DATES, Dataset
-from palimpsest.sources.workspace import stage
+from palimpsest.sources.workspace import checkpoint, stage
 
 _ORIGIN = "backfill"
 _PULL = ["series_id", "as_of"]
@@ -60,12 +61,17 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     newest = well_formed(models.observations.where("in_newest"))
     history = stage(newest.select("series_id", *OBSERVATIONS.fields))
 
-    calendars = release_days(history, "series_id").select("*", _each_day(days))
-    rebuilt = {
-        VINTAGE_DATES: calendars.where(F.col("vintage_date") <= F.col("as_of_text")),
-        OBSERVATIONS: rebuild_as_of(history, days),
-    }
-    offered = store_snapshots(lake, bronze, rebuilt, _ORIGIN).where(F.col("dataset") == OBSERVATIONS.name)
+    calendars = release_days(history, "series_id").repartition("series_id")
+    calendars = stage(calendars.sortWithinPartitions("series_id", "vintage_date"))
+
+    # For the digests, rows are shuffled before they are repeated for every day.
+    dealt = _rebuilt(
+        by_key(history, len(days) * history.count(), "series_id", F.substring("date", 1, 4)),
+        by_key(calendars, len(days) * calendars.count(), "series_id"),
+        days,
+    )
+    offered = store_snapshots(lake, bronze, _rebuilt(history, calendars, days), _ORIGIN, dealt)
+    offered = offered.where(F.col("dataset") == OBSERVATIONS.name)
 
     asked = models.stamps.rows.select("series_id", _each_day(days))
     status = F.when(F.col("is_new"), "new").when(~F.col("is_new"), "unchanged").otherwise("failed")
@@ -78,37 +84,51 @@ def backfill(lake: Lake, inputs: Inputs, days: Sequence[date]) -> DataFrame:
     )
 
 
-def store_snapshots(lake: Lake, bronze: Inputs, rows: Mapping[Dataset, DataFrame], origin: str) -> DataFrame:
+def store_snapshots(
+    lake: Lake,
+    bronze: Inputs,
+    rows: Mapping[Dataset, DataFrame],
+    origin: str,
+    dealt: Mapping[Dataset, DataFrame] | None = None,
+) -> DataFrame:
     """Store raw rows as one snapshot per dataset, ``series_id`` and ``as_of``, unless ``bronze`` has it.
 
     A calendar or metadata is stored only along with new observations. Returns every snapshot that was
-    offered, with ``is_new``.
+    offered, with ``is_new``. ``dealt`` may hold the same rows, already dealt out as
+    :func:`~palimpsest.operators.digest.content_digests` asks.
     """
-    lines = union_all(snapshots.digest_lines(rows[dataset], dataset, *_PULL) for dataset in rows)
+    lines = union_all(snapshots.digest_lines((dealt or rows)[dataset], dataset, *_PULL) for dataset in rows)
     newest_release = F.max(F.col("vintage_date").cast("date")).alias("vintage_through")
-    digests = content_digests(lines, [*_PULL, "dataset"]).join(
+    digests = content_digests(lines, [*_PULL, "dataset"], dealt=bool(dealt)).join(
         rows[VINTAGE_DATES].groupBy(*_PULL).agg(newest_release), _PULL
     )
     stored = snapshots.stored_snapshots({dataset: bronze[dataset.table] for dataset in rows})
     offered = snapshots.flag_new(digests, stored, "as_of")
 
     new = offered.where("is_new")
-    wanted = new.join(new.where(F.col("dataset") == OBSERVATIONS.name), _PULL, "left_semi")
-    to_write = Dimension(wanted.select("as_of", *snapshots.IDENTITY), *_PULL)
+    wanted = checkpoint(new.join(new.where(F.col("dataset") == OBSERVATIONS.name), _PULL, "left_semi"))
+    sizes = dict(wanted.groupBy("dataset").sum("row_count").collect())
     run = {
         "run_id": F.lit(f"{origin}-{uuid.uuid4().hex[:12]}"),
         "requested_at": instant_literal(datetime.now(UTC)),
     }
 
     def new_rows(dataset: Dataset) -> DataFrame:
-        labelled = to_write.join(rows[dataset], spread_by=dataset.fields[:1]).withColumns(run)
-        return snapshots.with_lineage(labelled.where(F.col("dataset") == dataset.name), dataset, origin)
+        labels = wanted.where(F.col("dataset") == dataset.name).select(*_PULL, "vintage_through", "digest")
+        labelled = Dimension(labels, *_PULL).join(rows[dataset], spread_by=dataset.fields[:1])
+        return snapshots.with_lineage(labelled.withColumns(run), dataset, origin)
 
-    if to_write.count:
-        lake.add_snapshots({dataset: new_rows(dataset) for dataset in rows})
+    if sizes:
+        lake.add_snapshots({dataset: new_rows(dataset) for dataset in rows}, sizes)
     return offered
 
 
+def _rebuilt(history: DataFrame, calendars: DataFrame, days: Sequence[date]) -> dict[Dataset, DataFrame]:
+    """The calendar and the observations of each series as of each day."""
+    listed = calendars.select("*", _each_day(days)).where(F.col("vintage_date") <= F.col("as_of_text"))
+    return {VINTAGE_DATES: listed, OBSERVATIONS: rebuild_as_of(history, days)}
+
+
 def _each_day(days: Sequence[date]) -> Column:
     """Generates ``as_of`` and ``as_of_text`` for every distinct day."""
     each = [

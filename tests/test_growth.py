@@ -5,6 +5,7 @@ import pytest
 from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
 from palimpsest.models.graph import Models
+from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.quality.suite import run_suite
 from tests.builders import OPEN, day, full_pull, item, measure, together, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -66,3 +67,7 @@ def test_the_data_tests_read_gold_and_do_not_each_derive_it(spark, lake, archive
     for outcome in (*results.structure.values(), results.checks["check_gold_tables"]):
         outcome.rows.explain()
         assert outcome.passed and "Window" not in capsys.readouterr().out
+
+
+def test_a_backfill_shuffles_the_rebuilt_rows_only_to_store_them(spark, archive):
+    assert rows_shuffled(spark, "as_of_backfill", archive) < 2 * len(AS_OF_DAYS) * VERSIONS
