@@ -6,6 +6,7 @@ from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
 from palimpsest.models.graph import Models
 from palimpsest.pointintime.queries import AS_OF_DAYS
+from palimpsest.quality.history import history_rewrites
 from palimpsest.quality.suite import run_suite
 from tests.builders import OPEN, day, full_pull, item, measure, together, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -71,3 +72,14 @@ def test_the_data_tests_read_gold_and_do_not_each_derive_it(spark, lake, archive
 
 def test_a_backfill_shuffles_the_rebuilt_rows_only_to_store_them(spark, archive):
     assert rows_shuffled(spark, "as_of_backfill", archive) < 2 * len(AS_OF_DAYS) * VERSIONS
+
+
+def test_older_rows_are_shuffled_once_to_find_rewrites(spark, archive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    models = Models.of(session, archive)
+    oldest = models.older.where(f"snapshot_vintage_through = '{month(PERIODS + ESTIMATES - PULLS, 15)}'")
+    versions = models.stage_versions()
+    with metered(session) as work:
+        assert len(history_rewrites(oldest, versions).collect()) == SERIES
+    assert work.rows_shuffled == oldest.count() + VERSIONS
