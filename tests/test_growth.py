@@ -5,9 +5,11 @@ import pytest
 from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
 from palimpsest.models.graph import Models
+from palimpsest.plans.merge import merge_feed, merge_snapshots
 from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.quality.history import history_rewrites
 from palimpsest.quality.suite import run_suite
+from palimpsest.sources.inputs import Inputs
 from tests.builders import OPEN, day, full_pull, item, measure, together, write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.metering import metered
@@ -83,3 +85,12 @@ def test_older_rows_are_shuffled_once_to_find_rewrites(spark, archive):
     with metered(session) as work:
         assert len(history_rewrites(oldest, versions).collect()) == SERIES
     assert work.rows_shuffled == oldest.count() + VERSIONS
+
+
+def test_silver_with_the_feed_on_top_is_written_without_another_shuffle(spark, lake, archive, tmp_path):
+    message = {"message_id": 1, "series_id": "S0", "date": month(0, 1), "realtime_start": "2024-01-15", "value": "7"}
+    merge_feed(lake, Inputs(spark, write_tables(tmp_path / "feed", release_feed=[message]))["release_feed"])
+    with metered(spark) as work:
+        merge_snapshots(lake, Inputs(spark, archive)["raw_observations"])
+    assert lake.versions.read().count() == VERSIONS + 1
+    assert work.rows_shuffled < 4 * VERSIONS
