@@ -189,6 +189,11 @@ class Models:
         """Silver: every version of every observation."""
         return number_versions(one_per_start(self.newest))
 
+    @shared_property
+    def version_count(self) -> int:
+        """About how many versions there are, found without deriving them. Shuffles are sized by it."""
+        return (self.versions if self.versions_are_written else self.observations.where("in_newest")).count()
+
     @shared_property
     def unmatched_days(self) -> Dimension:
         """The days on which a series has either a release or new versions, but not both."""

@@ -89,4 +89,4 @@ def invalidated_answers(spark: SparkSession, source: Source) -> DataFrame:
 def quarterly_rollup_history(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly and monthly series as quarterly averages with a version history of their own."""
     models = Models.of(spark, source)
-    return rollups.quarterly_history(models.versions, models.catalog)
+    return rollups.quarterly_history(models.versions, models.catalog, models.version_count)

@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.operators.joins import Dimension
+from palimpsest.operators.partitions import by_key
 from palimpsest.operators.versions import known_spans, published
 
 _QUARTER = ["series_id", "quarter"]
 
 
-def quarterly_history(versions: DataFrame, catalog: DataFrame) -> DataFrame:
+def quarterly_history(versions: DataFrame, catalog: DataFrame, size: int | None = None) -> DataFrame:
     """The versions of the quarterly averages of weekly and monthly series.
 
     A version lasts as long as the same versions of the quarter's periods are known, gaps aside. The days on
     which that changes are numbered, and each period's value is repeated for the numbers that it spans. So every
     mean is taken afresh, and one misprinted figure leaves no rounding error in the later ones.
+    ``size``, about the number of versions, bounds how many of them one task has to hold.
     """
     faster = Dimension(catalog.where(F.col("frequency").isin("W", "M")).select("series_id"), "series_id")
     spans = published(known_spans(faster.join(versions, "left_semi", spread_by=["observation_date"])))
-    ends = spans.withColumn("quarter", F.trunc("observation_date", "quarter")).withColumn(
-        "day", F.explode(F.array("known_from", F.date_add("known_to", 1)))
-    )
+    filed = spans.withColumn("quarter", F.trunc("observation_date", "quarter"))
+    dealt = by_key(filed, size and 2 * size, *_QUARTER)
+    ends = dealt.withColumn("day", F.explode(F.array("known_from", F.date_add("known_to", 1))))
     numbered = ends.withColumn("run", F.dense_rank().over(Window.partitionBy(*_QUARTER).orderBy("day")))
     spanned = numbered.groupBy(*_QUARTER, "observation_date", "known_from", "known_to", "value").agg(
         F.min("run").alias("first"), F.max("run").alias("next")

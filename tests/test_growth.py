@@ -1,10 +1,14 @@
 """What keeps a large archive affordable: how often its rows are shuffled, and how many one task gets."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
 from palimpsest.models.graph import Models
+from palimpsest.operators.partitions import TASK_SETTING
 from palimpsest.plans.merge import merge_feed, merge_snapshots
 from palimpsest.pointintime.queries import AS_OF_DAYS
 from palimpsest.quality.history import history_rewrites
@@ -52,6 +56,19 @@ def archive(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("archive"), asof_lookups=lookups, **tables)
 
 
+@pytest.fixture
+def small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_SETTING, str(VERSIONS // 10))
+    return session
+
+
+def largest_share(rows):
+    """The share of the rows that the busiest task puts out."""
+    loads = Counter(task for (task, _) in rows.select(F.spark_partition_id(), F.struct("*")).collect())
+    return max(loads.values()) / loads.total()
+
+
 def rows_shuffled(spark, name, folder):
     """How many rows a query shuffles on the way to the result that its SQL defines."""
     with metered(spark) as work:
@@ -94,3 +111,9 @@ def test_silver_with_the_feed_on_top_is_written_without_another_shuffle(spark, l
         merge_snapshots(lake, Inputs(spark, archive)["raw_observations"])
     assert lake.versions.read().count() == VERSIONS + 1
     assert work.rows_shuffled < 4 * VERSIONS
+
+
+def test_quarters_are_rolled_up_in_tasks_of_a_bounded_size(small_tasks, archive):
+    history = named_queries()["quarterly_rollup_history"](small_tasks, archive)
+    assert largest_share(history) < 0.25
+    assert_same_rows(history, run_sql(definition("quarterly_rollup_history"), archive))
