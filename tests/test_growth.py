@@ -117,3 +117,7 @@ def test_quarters_are_rolled_up_in_tasks_of_a_bounded_size(small_tasks, archive)
     history = named_queries()["quarterly_rollup_history"](small_tasks, archive)
     assert largest_share(history) < 0.25
     assert_same_rows(history, run_sql(definition("quarterly_rollup_history"), archive))
+
+
+def test_compaction_shuffles_the_archive_once(spark, archive):
+    assert rows_shuffled(spark, "bronze_compaction", archive) < 1.1 * ARCHIVED
