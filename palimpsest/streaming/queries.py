@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from palimpsest.models.graph import Models, Source, inputs_of
-from palimpsest.models.publish import silver_rows
+from palimpsest.operators.versions import silver_rows
 from palimpsest.quality.queries import FRESHNESS_CHECKS
 from palimpsest.sources.lake import Lake
 from palimpsest.sources.workspace import stage

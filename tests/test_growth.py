@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
+from palimpsest.models import publish
 from palimpsest.models.graph import Models
 from palimpsest.operators.partitions import TASK_SETTING
 from palimpsest.plans.merge import merge_feed, merge_snapshots
@@ -121,3 +122,10 @@ def test_quarters_are_rolled_up_in_tasks_of_a_bounded_size(small_tasks, archive)
 
 def test_compaction_shuffles_the_archive_once(spark, archive):
     assert rows_shuffled(spark, "bronze_compaction", archive) < 1.1 * ARCHIVED
+
+
+def test_silver_is_published_in_one_shuffle(spark, lake, archive):
+    with metered(spark) as work:
+        written = publish.publish_silver(lake, Models.of(spark, archive))
+    assert written.count() == VERSIONS
+    assert work.rows_shuffled < 1.1 * VERSIONS
