@@ -129,3 +129,10 @@ def test_silver_is_published_in_one_shuffle(spark, lake, archive):
         written = publish.publish_silver(lake, Models.of(spark, archive))
     assert written.count() == VERSIONS
     assert work.rows_shuffled < 1.1 * VERSIONS
+
+
+def test_releases_are_compared_in_tasks_of_a_bounded_size(small_tasks, archive):
+    models = Models.of(small_tasks, archive)
+    for revisions in (publish.revision_rows(models), models.revisions):
+        assert largest_share(revisions) < 0.25
+        assert_same_rows(revisions, run_sql(definition("release_revisions"), archive))
