@@ -12,6 +12,7 @@ from palimpsest.functions.headline import MEASURES
 from palimpsest.models.graph import Models
 from palimpsest.models.staging import newest_observations
 from palimpsest.operators.joins import union_all
+from palimpsest.operators.partitions import by_key
 from palimpsest.operators.snapshots import flag_newest
 from palimpsest.operators.versions import in_version_order, repeats_previous
 from palimpsest.quality import rules
@@ -152,8 +153,11 @@ def table_structure(models: Models, tables: Iterable[str] = tuple(PUBLISHED_TABL
     results = []
     for name in tables:
         model, key, required = PUBLISHED_TABLES[name]
-        rows = getattr(models, model)
-        nulls = {f"{column}_filled": F.count_if(F.col(column).isNull()) for column in key + required}
+        blanks = {f"{column}_filled": F.isnull(column) for column in key + required}
+        flagged = getattr(models, model).withColumns(blanks).select(*key, *blanks)
+        # Keys are all but unique, so counting them ahead of the shuffle would only hold a whole split in memory.
+        rows = by_key(flagged, models.version_count, *key)
+        nulls = {test: F.count_if(test) for test in blanks}
         faults = {**nulls, "key_unique": F.count("*") - 1}
         per_key = rows.groupBy(*key).agg(*[count.alias(test) for test, count in faults.items()])
         totals = per_key.agg(*[F.coalesce(F.sum(test), F.lit(0)).alias(test) for test in faults])

@@ -12,6 +12,7 @@ from palimpsest.models.graph import Models
 from palimpsest.operators.partitions import TASK_SETTING
 from palimpsest.plans.merge import merge_feed, merge_snapshots
 from palimpsest.pointintime.queries import AS_OF_DAYS
+from palimpsest.quality.checks import table_structure
 from palimpsest.quality.history import history_rewrites
 from palimpsest.quality.suite import run_suite
 from palimpsest.sources.inputs import Inputs
@@ -136,3 +137,13 @@ def test_releases_are_compared_in_tasks_of_a_bounded_size(small_tasks, archive):
     for revisions in (publish.revision_rows(models), models.revisions):
         assert largest_share(revisions) < 0.25
         assert_same_rows(revisions, run_sql(definition("release_revisions"), archive))
+
+
+def test_keys_are_counted_only_after_they_are_dealt_out(small_tasks, archive, capsys):
+    models = Models.of(small_tasks, archive)
+    models.stage_versions()
+    structure = table_structure(models, ["observation_versions"])
+    structure.explain()
+    after, before = capsys.readouterr().out.split("REPARTITION_BY_NUM")
+    assert after.endswith(", 10), ") and "Aggregate" not in before
+    assert [row.violations for row in structure.collect()] == [0] * 7
