@@ -19,17 +19,20 @@ _FEW_ROWS = 25_000
 
 
 def by_key(rows: DataFrame, size: int | None, *key: str | Column) -> DataFrame:
-    """Deal rows out by a key, to enough tasks for work on about ``size`` rows. Without a size, Spark decides."""
-    return rows.repartition(*key) if size is None else rows.repartition(_tasks(rows.sparkSession, size), *key)
+    """Deal rows out by a key, to enough tasks for work on about ``size`` rows.
+
+    Without a size, or if one task could hold them all, Spark decides.
+    """
+    tasks = _tasks(rows.sparkSession, size or 0)
+    return rows.repartition(tasks, *key) if tasks else rows.repartition(*key)
 
 
 def by_range(rows: DataFrame, size: int | None, *key: str | Column) -> DataFrame:
     """Like :func:`by_key`, but each task gets a range of keys, so that sorting by them takes no other shuffle."""
-    if size is None:
-        return rows.repartitionByRange(*key)
-    return rows.repartitionByRange(_tasks(rows.sparkSession, size), *key)
+    tasks = _tasks(rows.sparkSession, size or 0)
+    return rows.repartitionByRange(tasks, *key) if tasks else rows.repartitionByRange(*key)
 
 
-def _tasks(spark: SparkSession, size: int) -> int:
+def _tasks(spark: SparkSession, size: int) -> int | None:
     needed = ceil(size / int(spark.conf.get(TASK_SETTING, str(ROWS_PER_TASK))))
-    return max(needed, min(spark.sparkContext.defaultParallelism, size // _FEW_ROWS), 2)
+    return max(needed, min(spark.sparkContext.defaultParallelism, size // _FEW_ROWS)) if needed > 1 else None
