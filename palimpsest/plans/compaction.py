@@ -15,14 +15,14 @@ from palimpsest.sources.tables import VerificationError
 _CONTENT = ["series_id", "date", "realtime_start", "realtime_end", "value"]
 
 
-def distinct_rows(observations: DataFrame, size: int | None = None) -> DataFrame:
-    """Each of about ``size`` raw rows once, malformed or not, with how often and in which snapshots it occurs.
+def distinct_rows(observations: DataFrame) -> DataFrame:
+    """Each raw row once, malformed or not, with how often and in which snapshots it occurs.
 
     One shuffle serves both counts. It keeps the rows of a series and year together, which compress well.
     """
     flagged = flag_newest(observations, OBSERVATIONS).withColumn("year", F.substring("date", 1, 4))
     per_snapshot = (
-        by_key(flagged, size, "series_id", "year")
+        by_key(flagged, observations.count(), "series_id", "year")
         .groupBy(*_CONTENT, "year", "vintage_through", "_content_sha256")
         .agg(F.count("*").alias("copies"), F.bool_or("in_newest").alias("in_newest"))
     )
@@ -39,9 +39,8 @@ def distinct_rows(observations: DataFrame, size: int | None = None) -> DataFrame
 def compact(lake: Lake, inputs: Inputs) -> DataFrame:
     """Write the compact copy beside the untouched archive, and verify that it accounts for every row."""
     observations = lake.extend(inputs)[OBSERVATIONS.table]
-    archived = observations.count()
-    copy = lake.table("bronze/compact_observations").replace(distinct_rows(observations, archived))
-    accounted = copy.agg(F.sum("occurrences")).first()[0] or 0
+    copy = lake.table("bronze/compact_observations").replace(distinct_rows(observations))
+    accounted, archived = copy.agg(F.sum("occurrences")).first()[0] or 0, observations.count()
     if accounted != archived:
         raise VerificationError(f"the compact copy accounts for {accounted} of {archived} rows")
     return copy
