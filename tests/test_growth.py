@@ -1,14 +1,17 @@
 """What keeps a large archive affordable: how often its rows are shuffled, and how many one task gets."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import MEMORY_COMMAND_NAME
 from pyspark.sql import functions as F
 
 from palimpsest.cli import named_queries
 from palimpsest.definitions import definition
 from palimpsest.models import publish
 from palimpsest.models.graph import Models
+from palimpsest.operators.joins import Dimension
 from palimpsest.operators.partitions import TASK_SETTING
 from palimpsest.plans.merge import merge_feed, merge_snapshots
 from palimpsest.pointintime.queries import AS_OF_DAYS
@@ -147,3 +150,19 @@ def test_keys_are_counted_only_after_they_are_dealt_out(small_tasks, archive, ca
     after, before = capsys.readouterr().out.split("REPARTITION_BY_NUM")
     assert after.endswith(", 10), ") and "Aggregate" not in before
     assert [row.violations for row in structure.collect()] == [0] * 7
+
+
+def test_listing_keys_takes_no_call_to_the_jvm_for_each(spark, monkeypatch):
+    keys = Dimension(spark.range(2000).selectExpr("concat('S', id) as series_id"), "series_id")
+    client = spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(client, "send_command", send := Mock(wraps=client.send_command))
+    keys.narrow(keys.rows)
+    releases = [call for call in send.call_args_list if call.args[0].startswith(MEMORY_COMMAND_NAME)]
+    assert send.call_count - len(releases) < keys.count
+
+
+def test_listed_keys_match_exactly_whatever_their_characters(spark):
+    wanted = ["", " a", "007", "it's", 'a"b', "a\\n", "a\nb", "${env:HOME}", "é😀", "a--b"]
+    rows = spark.createDataFrame([(name,) for name in (*wanted, "a", "7", "its", "a\n", None)], "series_id string")
+    keys = Dimension(rows.where(F.col("series_id").isin(wanted)), "series_id")
+    assert sorted(name for (name,) in keys.narrow(rows).collect()) == sorted(wanted)
