@@ -24,7 +24,7 @@ SALT_SETTING = "spark.palimpsest.rowsPerSalt"
 _HOTTEST_KEYS = 10_000
 
 # Bounds the values that a scan is told to look for. More than this, scattered, leave hardly a row group unread.
-_LISTED_VALUES = 20_000
+_LISTED_VALUES = 4_000
 
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 8
@@ -67,13 +67,17 @@ class Dimension:
 
     @cached_property
     def _may_match(self) -> dict[str, Column]:
-        """For each key its lowest values by name, and those that the list has no room for as one range."""
+        """For each key its lowest values by name, and those that the list has no room for as one range.
+
+        Every plan, task and row group pays for a list. So there is none if most values would be in the range anyway.
+        """
         filters = {}
         for key in self.keys:
             values = self.rows.select(key).dropna().distinct()
-            listed = [value for (value,) in values.orderBy(key).take(_LISTED_VALUES)]
+            lowest = [value for (value,) in values.orderBy(key).take(2 * _LISTED_VALUES)]
+            listed = lowest[: _LISTED_VALUES if len(lowest) < 2 * _LISTED_VALUES else 1]
             filters[key] = _is_among(key, listed, values.schema[key].dataType)
-            if len(listed) == _LISTED_VALUES:
+            if len(listed) < len(lowest):
                 filters[key] |= F.col(key).between(listed[-1], values.agg(F.max(key)).first()[0])
         return filters
 

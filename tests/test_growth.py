@@ -166,3 +166,9 @@ def test_listed_keys_match_exactly_whatever_their_characters(spark):
     rows = spark.createDataFrame([(name,) for name in (*wanted, "a", "7", "its", "a\n", None)], "series_id string")
     keys = Dimension(rows.where(F.col("series_id").isin(wanted)), "series_id")
     assert sorted(name for (name,) in keys.narrow(rows).collect()) == sorted(wanted)
+
+
+def test_very_many_keys_are_looked_for_as_one_range(spark):
+    keys = Dimension(spark.range(10, 100_010, 2), "id")
+    narrowed = keys.narrow(spark.range(200_000))
+    assert narrowed.agg(F.min("id"), F.max("id"), F.count("*")).first() == (10, 100_008, 99_999)
